@@ -21,7 +21,7 @@ def _col(c: str | Column) -> Column:
 def parse_day_first_date(text: str | Column) -> Column:
     """Parse 'd-M-yyyy' text; impossible dates such as 31-02-2024 give null."""
     t = _col(text)
-    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(t, F.lit("d-M-yyyy")))
+    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(t, "d-M-yyyy"))
 
 
 def parse_decimal_text(text: str | Column) -> Column:
