@@ -78,52 +78,60 @@ def _exact_sum(n: int) -> str:
     )
 
 
-def _clean(indicador: str | None = None) -> str:
+def _clean(indicador: str | None = None, source: str = "observations") -> str:
     where = CLEAN if indicador is None else f"indicador = '{indicador}' AND {CLEAN}"
-    return f"SELECT {DOWNLOAD}, fecha, valor FROM observations WHERE {where}"
+    return f"SELECT {DOWNLOAD}, fecha, valor FROM {source} WHERE {where}"
 
 
 _YM = "CAST(year(fecha) AS BIGINT) AS anio, CAST(month(fecha) AS BIGINT) AS mes"
 
-TABLE_IPC_SQL = f"""
+def curated_rows_sql(indicador: str, source: str = "observations") -> str:
+    """SQL of an indicator's transform over every download of a source relation."""
+    if indicador == "ipc_variacion_mensual":
+        return f"""
 WITH w AS (
   SELECT *, {_exact_sum(12)} AS s, row_number() OVER w AS rn
-  FROM ({_clean('ipc_variacion_mensual')}) WINDOW w AS ({_WIN}))
+  FROM ({_clean(indicador, source)}) WINDOW w AS ({_WIN}))
 SELECT {DOWNLOAD}, fecha, {_YM}, {month_name('fecha')} AS mes_nombre,
   valor AS variacion_mensual,
   CASE WHEN rn >= 12 THEN {round_even('s', 2)} END AS variacion_anual
 FROM w
 """
-
-TABLE_UF_SQL = f"""
+    if indicador == "uf_diario":
+        return f"""
 WITH w AS (
   SELECT *, lag(valor) OVER w AS prev, lead(fecha) OVER w AS nxt
-  FROM ({_clean('uf_diario')}) WINDOW w AS ({_WIN}))
+  FROM ({_clean(indicador, source)}) WINDOW w AS ({_WIN}))
 SELECT {DOWNLOAD}, fecha, {_YM}, valor AS valor_uf,
   {pct('valor', 'prev', 4)} AS variacion_diaria_pct,
   (nxt IS NULL OR date_trunc('month', nxt) <> date_trunc('month', fecha)) AS es_fin_de_mes
 FROM w
 """
-
-TABLE_DOLAR_SQL = f"""
+    if indicador == "dolar_observado":
+        return f"""
 WITH w AS (
   SELECT *, lag(valor) OVER w AS prev, {_exact_sum(30)} AS s, row_number() OVER w AS rn
-  FROM ({_clean('dolar_observado')}) WINDOW w AS ({_WIN}))
+  FROM ({_clean(indicador, source)}) WINDOW w AS ({_WIN}))
 SELECT {DOWNLOAD}, fecha, {_YM}, valor AS valor_dolar,
   {pct('valor', 'prev', 4)} AS variacion_diaria_pct,
   CASE WHEN rn >= 30 THEN {round_even('s / 30.0', 2)} END AS promedio_30d
 FROM w
 """
-
-TABLE_IMACEC_SQL = f"""
+    return f"""
 WITH w AS (
   SELECT *, lag(valor, 12) OVER w AS prev
-  FROM ({_clean('imacec_mensual')}) WINDOW w AS ({_WIN}))
+  FROM ({_clean(indicador, source)}) WINDOW w AS ({_WIN}))
 SELECT {DOWNLOAD}, fecha, {_YM}, {month_name('fecha')} AS mes_nombre,
   valor AS indice_imacec, {pct('valor', 'prev', 2)} AS variacion_anual_pct
 FROM w
 """
 
+
+TABLE_IPC_SQL = curated_rows_sql("ipc_variacion_mensual")
+TABLE_UF_SQL = curated_rows_sql("uf_diario")
+TABLE_DOLAR_SQL = curated_rows_sql("dolar_observado")
+TABLE_IMACEC_SQL = curated_rows_sql("imacec_mensual")
+
 ROLLING_SUM_SQL = f"""
 WITH w AS (
   SELECT *, {_exact_sum(12)} AS s, row_number() OVER w AS rn
