@@ -156,3 +156,37 @@ def test_write_replay_resumes_without_duplicates(spark, sf001, workdir):
     written = load_jobs.write_replay(spark, sf001, target)
     assert written == {**{t: 0 for t in CURATED_TABLES}, **{r.tabla: r["count"] for r in expected}}
     assert all(n == 0 for n in load_jobs.write_replay(spark, sf001, target).values())
+
+
+def test_two_loads_keep_both_month_end_flags(spark):
+    """A mid-month load flags its last day; the next load flags the real month end too."""
+    from tsindicators.operators import views
+
+    catalog = _catalog(spark, [("U1", "uf_diario", "T1")])
+    spec = INDICATORS["uf_diario"]
+
+    def download(start, end, when, run):
+        days = [start + dt.timedelta(i) for i in range((end - start).days + 1)]
+        rows = [("U1", f, 100.0 + i, when, "uf_diario", run) for i, f in enumerate(days)]
+        return spark.createDataFrame(rows, OBSERVATIONS)
+
+    stored = _uf_stored(spark, [])
+    first = load.incremental_delta(
+        download(dt.date(2024, 1, 30), dt.date(2024, 2, 5), dt.datetime(2024, 2, 5, 12), 1), catalog, stored, spec
+    )
+    assert first.count() == 7
+    stored = stored.unionByName(first)
+    second = load.incremental_delta(
+        download(dt.date(2024, 1, 30), dt.date(2024, 3, 5), dt.datetime(2024, 3, 5, 12), 2), catalog, stored, spec
+    )
+    assert second.count() == 29
+    stored = stored.unionByName(second)
+    flags = sorted(r.fecha for r in stored.where("es_fin_de_mes").collect())
+    assert flags == [dt.date(2024, 1, 31), dt.date(2024, 2, 5), dt.date(2024, 2, 29), dt.date(2024, 3, 5)]
+    ipc = spark.createDataFrame(
+        [("T1", dt.date(2024, 2, 1), 2024, 2, "February", 0.1, None)], "territorio string, fecha date, anio bigint, mes bigint, mes_nombre string, variacion_mensual double, variacion_anual double"
+    )
+    empty_imacec = spark.createDataFrame([], "territorio string, fecha date, anio bigint, mes bigint, mes_nombre string, indice_imacec double, variacion_anual_pct double")
+    empty_dolar = spark.createDataFrame([], "territorio string, fecha date, anio bigint, mes bigint, valor_dolar double, variacion_diaria_pct double, promedio_30d double")
+    rows = views.monthly_summary(ipc, empty_imacec, stored, empty_dolar).collect()
+    assert len(rows) == 2
