@@ -229,7 +229,7 @@ def execute_refresh(
         accepted = report.where(F.col("status").isin("loaded", "no_new_rows")).select(
             "request_id", "indicador"
         )
-        parsed = resp.parse_observations(_run_requests(requests, run_id), responses)
+        parsed = resp.parse_observations(_run_requests(requests, run_id), responses).persist()
         for table in CURATED_TABLES:
             spec = SPECS_BY_TABLE[table]
             rows = parsed.join(

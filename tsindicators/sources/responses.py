@@ -105,12 +105,11 @@ def response_items(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_observations(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Typed observations of every item whose date and value parse, with request lineage."""
+def observations_from_items(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """Typed observations of parsed items whose date and value both parse."""
     req = requests.select("request_id", "run_id", "serie_id")
     return (
-        response_items(responses)
-        .where(F.col("fecha").isNotNull() & F.col("valor").isNotNull())
+        items.where(F.col("fecha").isNotNull() & F.col("valor").isNotNull())
         .join(req, "request_id")
         .select(
             "request_id",
@@ -123,8 +122,8 @@ def parse_observations(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def rejected_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Items of 'ok' responses whose date or value does not parse, with the reason."""
+def rejected_from_items(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """Parsed items whose date or value does not parse, with the reason."""
     bad_date, bad_value = F.col("fecha").isNull(), F.col("valor").isNull()
     reason = (
         F.when(bad_date & bad_value, F.lit("bad_both"))
@@ -132,13 +131,22 @@ def rejected_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .otherwise(F.lit("bad_value"))
     )
     return (
-        response_items(responses)
-        .where(bad_date | bad_value)
+        items.where(bad_date | bad_value)
         .join(requests.select("request_id", "serie_id"), "request_id")
         .select("request_id", "serie_id", "date_text", "value_text", reason.alias("reason"))
     )
 
 
+def parse_observations(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Typed observations of every item whose date and value parse, with request lineage."""
+    return observations_from_items(response_items(responses), requests)
+
+
+def rejected_items(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Items of 'ok' responses whose date or value does not parse, with the reason."""
+    return rejected_from_items(response_items(responses), requests)
+
+
 def items_outside_request_range(parsed: DataFrame, requests: DataFrame) -> DataFrame:
     """Parsed rows dated outside their request's inclusive range ('before' wins)."""
     rng = requests.select("request_id", "date_start", "date_end")

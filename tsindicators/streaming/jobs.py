@@ -103,8 +103,12 @@ def parse_response_stream(
     stream = _source(spark, landing, RESPONSES, max_files).dropDuplicates(["request_id"])
 
     def writer(batch: DataFrame, batch_id: int) -> None:
-        write_batch(resp.parse_observations(requests, batch), out_dir, "observations", batch_id)
-        write_batch(resp.rejected_items(requests, batch), out_dir, "rejected", batch_id)
+        items = resp.response_items(batch).persist()
+        try:
+            write_batch(resp.observations_from_items(items, requests), out_dir, "observations", batch_id)
+            write_batch(resp.rejected_from_items(items, requests), out_dir, "rejected", batch_id)
+        finally:
+            items.unpersist()
 
     run_until_caught_up(stream, writer, checkpoint)
 
@@ -295,8 +299,13 @@ def refresh_stream(
     def writer(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, out_dir, "rows", APPENDED_SCHEMA, before=batch_id)
         appended_marks = earlier.groupBy("tabla", "territorio").agg(F.max("fecha").alias("done"))
-        parsed = resp.parse_observations(requests, batch).join(cat, "serie_id")
-        parsed = parsed.withColumn("tabla", table_of("indicador")).where(F.col("tabla").isNotNull())
+        parsed = (
+            resp.parse_observations(requests, batch)
+            .join(cat, "serie_id")
+            .withColumn("tabla", table_of("indicador"))
+            .where(F.col("tabla").isNotNull())
+            .persist()
+        )
         summary = (
             parsed.groupBy("request_id", "tabla", "territorio", "descargado_en")
             .agg(F.max("fecha").alias("max_fecha"))
@@ -318,7 +327,11 @@ def refresh_stream(
         )
         rows = rows.checkpoint(eager=True)
         write_batch(rows.select(*APPENDED_SCHEMA.fieldNames()), out_dir, "rows", batch_id)
+        # at most four table names come back to the driver
+        touched = {r.tabla for r in rows.select("tabla").distinct().collect()}
         for table in CURATED_TABLES:
+            if table not in touched:
+                continue
             spec = SPECS_BY_TABLE[table]
             mine = rows.where(F.col("tabla") == table)
             accepted = parsed.join(mine.select("request_id").distinct(), "request_id", "left_semi")
@@ -327,6 +340,7 @@ def refresh_stream(
                 mine.select("request_id", "fecha").distinct(), ["request_id", "fecha"], "left_semi"
             )
             write_batch(new.select(*spec.columns), out_dir, f"appended/{table}", batch_id)
+        parsed.unpersist()
 
     run_until_caught_up(stream, writer, checkpoint)
 
