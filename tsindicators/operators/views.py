@@ -249,3 +249,32 @@ def publish(df: DataFrame, name: str) -> DataFrame:
 def publish_catalog_view(spark: SparkSession, name: str, sql: str) -> None:
     """Publish a permanent view over catalog tables, replacing any earlier one."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+
+
+def cross_territory_spread(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per indicator and month, the spread of month-end values across territories.
+
+    Each territory contributes the value on its greatest stored date of the
+    month (greatest value on ties); the result gives the number of
+    territories, the least and greatest value and their difference, to spot
+    territories that drift from the rest.
+    """
+    parts = []
+    for name, df in tables.items():
+        indicador, value = TABLE_VALUES[name]
+        last = last_value_per_month(
+            df.withColumn("__m", month_start("fecha")), value, "v", ("territorio", "__m")
+        )
+        parts.append(last.select(F.lit(indicador).alias("indicador"), "__m", "territorio", "v"))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return (
+        stacked.groupBy("indicador", F.col("__m").alias("mes_inicio"))
+        .agg(
+            F.count(F.lit(1)).alias("n_territorios"),
+            F.min("v").alias("min_valor"),
+            F.max("v").alias("max_valor"),
+        )
+        .withColumn("spread", F.col("max_valor") - F.col("min_valor"))
+    )

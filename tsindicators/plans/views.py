@@ -84,6 +84,11 @@ def dolar_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.month_over_month(views.dolar_monthly(dolar))
 
 
+def cross_territory_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per indicator and month, the spread of month-end values across territories."""
+    return views.cross_territory_spread(curated(spark, base_dir))
+
+
 def kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     """One KPI row per territory with its latest values."""
     return views.publish(views.kpi_cards(curated(spark, base_dir)), "vw_kpi_cards")
@@ -185,3 +190,19 @@ WHERE fecha >= CAST(date_trunc('month', (SELECT max(fecha) FROM ipc_mensual))
   - INTERVAL 12 MONTH AS DATE)
 ORDER BY fecha DESC, territorio
 """
+
+CROSS_TERRITORY_SPREAD_SQL = """
+WITH u AS (
+  SELECT territorio, 'ipc_variacion_mensual' AS indicador, fecha, variacion_mensual AS valor
+  FROM ipc_mensual
+  UNION ALL SELECT territorio, 'uf_diario', fecha, valor_uf FROM uf_diario
+  UNION ALL SELECT territorio, 'dolar_observado', fecha, valor_dolar FROM dolar_diario
+  UNION ALL SELECT territorio, 'imacec_mensual', fecha, indice_imacec FROM imacec_mensual),
+l AS (
+  SELECT indicador, CAST(date_trunc('month', fecha) AS DATE) AS mes_inicio, territorio,
+    arg_max(valor, (fecha, valor)) AS v
+  FROM u GROUP BY ALL)
+SELECT indicador, mes_inicio, count(*) AS n_territorios, min(v) AS min_valor,
+  max(v) AS max_valor, max(v) - min(v) AS spread
+FROM l GROUP BY ALL
+"""
