@@ -17,6 +17,7 @@ JOBS = [
     "append_imacec",
     "append_with_lookback",
     "replay_history_load",
+    "refresh_run",
 ]
 
 

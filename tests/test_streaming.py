@@ -19,9 +19,10 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_matches_batch_sql(spark, sf001, name):
+def test_stream_matches_batch_sql(spark, sf001, odd, name):
     sql = getattr(streams, name.upper() + "_SQL")
-    assert_same_rows(getattr(streams, name)(spark, sf001), sf001, sql)
+    for base in (sf001, odd):
+        assert_same_rows(getattr(streams, name)(spark, base), base, sql)
 
 
 def _land(df, landing, chunks, order_col, only=None):

@@ -12,6 +12,7 @@ from tsindicators.functions.calendar import utc_date
 from tsindicators.operators import indicators, load
 from tsindicators.operators.indicators import INDICATORS, SPECS_BY_TABLE, table_of
 from tsindicators.operators.stored import high_water_mark
+from tsindicators.plans import ingest as ingest_sql
 from tsindicators.plans.sqlparts import CLEAN, DOWNLOAD, utc_day
 from tsindicators.plans.transforms import curated_rows_sql
 from tsindicators.plans.views import curated
@@ -371,3 +372,39 @@ FROM observations o JOIN m USING (serie_id, run_id, descargado_en)
 WHERE o.fecha IS NOT NULL AND o.valor IS NOT NULL AND NOT isnan(o.valor)
   AND (m.mark IS NULL OR o.fecha > m.mark)
 """
+
+REFRESH_RUN_SQL = f"""
+WITH run AS (
+  SELECT * FROM fetch_requests
+  WHERE run_id = (SELECT arg_max(run_id, (requested_at, run_id)) FROM fetch_requests)),
+st AS (
+  SELECT 'ipc_mensual' AS tabla, territorio, max(fecha) AS hwm FROM ipc_mensual GROUP BY ALL
+  UNION ALL SELECT 'uf_diario', territorio, max(fecha) FROM uf_diario GROUP BY ALL
+  UNION ALL SELECT 'dolar_diario', territorio, max(fecha) FROM dolar_diario GROUP BY ALL
+  UNION ALL SELECT 'imacec_mensual', territorio, max(fecha) FROM imacec_mensual GROUP BY ALL),
+s AS (SELECT * FROM ({ingest_sql.RESPONSE_STATUS_SQL}) WHERE request_id IN (SELECT request_id FROM run)),
+i AS (
+  SELECT s.request_id, s.serie_id, s.status, c.indicador, c.territorio,
+    CASE c.indicador WHEN 'ipc_variacion_mensual' THEN 'ipc_mensual'
+      WHEN 'uf_diario' THEN 'uf_diario' WHEN 'dolar_observado' THEN 'dolar_diario'
+      WHEN 'imacec_mensual' THEN 'imacec_mensual' END AS tabla
+  FROM s LEFT JOIN series_catalog c USING (serie_id)),
+j AS (SELECT i.*, st.hwm FROM i LEFT JOIN st USING (tabla, territorio)),
+p AS (
+  SELECT p.request_id, count(*) AS n_parsed, max(p.fecha) AS max_fecha,
+    max(p.descargado_en) AS received_at,
+    count(*) FILTER (WHERE j.hwm IS NULL OR p.fecha > j.hwm) AS n_new
+  FROM ({ingest_sql.PARSE_OBSERVATIONS_SQL}) p JOIN j USING (request_id) GROUP BY 1),
+o AS (
+  SELECT j.request_id, j.serie_id, j.indicador, j.tabla,
+    CASE WHEN j.status <> 'ok' THEN j.status
+         WHEN j.indicador IS NULL THEN 'unknown_series'
+         WHEN j.tabla IS NULL THEN 'unrouted'
+         WHEN coalesce(p.n_parsed, 0) = 0 OR p.max_fecha > {utc_day('p.received_at')} THEN 'rejected'
+         WHEN p.n_new > 0 THEN 'loaded' ELSE 'no_new_rows' END AS status,
+    coalesce(p.n_parsed, 0) AS n_parsed, p.n_new
+  FROM j LEFT JOIN p USING (request_id))
+SELECT request_id, serie_id, indicador, tabla, status, n_parsed,
+  CAST(CASE WHEN status = 'loaded' THEN n_new ELSE 0 END AS BIGINT) AS n_appended
+FROM o
+"""

@@ -7,14 +7,14 @@ the transport object, never in DataFrame columns, plans or error text.
 
 from __future__ import annotations
 
-import glob
 import json
-import os
 import urllib.error
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass, field
 
+import pyarrow.fs as pafs
+
 Answer = tuple[int | None, str | None, str | None]
 
 
@@ -65,17 +65,23 @@ class RecordedTransport:
     """Replay answers recorded earlier, one folder per request id.
 
     Layout: ``<directory>/request_id=<id>/*.json`` holding one JSON object
-    with ``http_status``, ``body`` and ``error``. A request with no recording
-    gets a transport error, as an unreachable provider would give.
+    with ``http_status``, ``body`` and ``error``; ``directory`` may be any
+    URI Arrow can open (local, HDFS, S3, GCS), so every executor reads the
+    same recordings. A request with no recording gets a transport error, as
+    an unreachable provider would give.
     """
 
     directory: str
 
     def __call__(self, request: dict) -> Answer:
-        pattern = os.path.join(self.directory, f"request_id={request['request_id']}", "*.json")
-        for path in sorted(glob.glob(pattern)):
-            with open(path, encoding="utf-8") as fh:
-                for line in fh:
+        fs, root = pafs.FileSystem.from_uri(self.directory)
+        folder = f"{root.rstrip('/')}/request_id={request['request_id']}"
+        infos = fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+        for info in sorted(infos, key=lambda i: i.path):
+            if info.type != pafs.FileType.File or not info.path.endswith(".json"):
+                continue
+            with fs.open_input_stream(info.path) as fh:
+                for line in fh.read().decode("utf-8").splitlines():
                     if line.strip():
                         rec = json.loads(line)
                         return rec.get("http_status"), rec.get("body"), rec.get("error")
