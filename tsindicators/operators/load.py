@@ -83,23 +83,28 @@ def dolar_with_lookback(obs: DataFrame, catalog: DataFrame, stored: DataFrame) -
     """New dollar rows whose change and 30-row mean continue the stored history.
 
     Only the last 29 distinct stored rows of each loaded territory are read
-    back, a per-territory top-k that Spark limits before the shuffle. A new
-    row sits at position 30 or later of the kept sequence exactly when it does
-    so in the full history, so the warm-up rule is unchanged.
+    back. Ranking stored rows densely over all their columns gives identical
+    copies one rank, so a top-29 filter keeps the 29 latest distinct rows;
+    Spark applies it on each executor before the shuffle, so the history is
+    scanned (only its columns) but never shuffled whole. A new row sits at position 30 or later of the kept
+    sequence exactly when it does so in the full history, so the warm-up rule
+    is unchanged.
     """
     spec = INDICATORS["dolar_observado"]
     window = 30
     new = after_mark(
         with_territory(gated_batch(obs, spec), catalog), territory_marks(stored)
     ).select("territorio", "fecha", "valor", F.lit(False).alias("__hist"))
-    recent = Window.partitionBy("territorio").orderBy(F.col("fecha").desc(), F.col("valor").desc())
+    latest_first = Window.partitionBy("territorio").orderBy(
+        *[F.col(c).desc() for c in ("fecha", "valor_dolar", "anio", "mes", "variacion_diaria_pct", "promedio_30d")]
+    )
     tail = (
-        stored.join(new.select("territorio").distinct(), "territorio", "left_semi")
-        .distinct()
-        .select("territorio", "fecha", F.col("valor_dolar").alias("valor"))
-        .withColumn("__k", F.row_number().over(recent))
+        stored.withColumn("__k", F.dense_rank().over(latest_first))
         .where(F.col("__k") <= window - 1)
-        .select("territorio", "fecha", "valor", F.lit(True).alias("__hist"))
+        .drop("__k")
+        .distinct()
+        .join(new.select("territorio").distinct(), "territorio", "left_semi")
+        .select("territorio", "fecha", F.col("valor_dolar").alias("valor"), F.lit(True).alias("__hist"))
     )
     w = Window.partitionBy("territorio").orderBy("fecha", "valor")
     seq = with_exact_rolling_sum(tail.unionByName(new), w, window, "valor", "__sum")
