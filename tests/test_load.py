@@ -191,3 +191,25 @@ def test_two_loads_keep_both_month_end_flags(spark):
     empty_dolar = spark.createDataFrame([], "territorio string, fecha date, anio bigint, mes bigint, valor_dolar double, variacion_diaria_pct double, promedio_30d double")
     rows = views.monthly_summary(ipc, empty_imacec, stored, empty_dolar).collect()
     assert len(rows) == 2
+
+
+def test_split_loads_equal_one_load_except_flags(spark):
+    """Loading a history in two steps gives the rows of one load; only month-end flags differ."""
+    catalog = _catalog(spark, [("U1", "uf_diario", "T1")])
+    spec = INDICATORS["uf_diario"]
+
+    def download(end, when, run):
+        days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range((end - dt.date(2024, 1, 1)).days + 1)]
+        return spark.createDataFrame(
+            [("U1", f, 50.0 + (i % 7), when, "uf_diario", run) for i, f in enumerate(days)], OBSERVATIONS
+        )
+
+    full = download(dt.date(2024, 4, 5), dt.datetime(2024, 4, 5, 12), 2)
+    one = load.incremental_delta(full, catalog, _uf_stored(spark, []), spec)
+    first = load.incremental_delta(download(dt.date(2024, 2, 14), dt.datetime(2024, 2, 14, 12), 1), catalog, _uf_stored(spark, []), spec)
+    second = load.incremental_delta(full, catalog, first, spec)
+    two = first.unionByName(second)
+    cols = ["territorio", "fecha", "anio", "mes", "valor_uf", "variacion_diaria_pct"]
+    assert sorted(one.select(cols).collect()) == sorted(two.select(cols).collect())
+    extra = sorted(r.fecha for r in two.where("es_fin_de_mes").exceptAll(one.where("es_fin_de_mes")).collect())
+    assert extra == [dt.date(2024, 2, 14)]

@@ -7,11 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (coalescing
-# small shuffles, splitting skewed partitions) and Arrow for pandas transfer.
+# small shuffles toward a target size, splitting skewed join partitions) and
+# Arrow for pandas transfer. The shuffle partition count itself belongs to
+# the deployment: set it high for large clusters and let adaptive execution
+# coalesce it.
 ENGINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
