@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tsindicators.sources import requests as req
 from tsindicators.sources import responses as resp
+from tsindicators.sources import sinks
 from tsindicators.sources.tables import read_table
 
 
@@ -65,6 +66,32 @@ def extract_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return resp.extract_status(requests, responses, catalog)
 
 
+def write_response_status(spark: SparkSession, base_dir: str, target_dir: str) -> str:
+    """Write the status of every request's landed answer as the ``response_status`` table."""
+    return sinks.write_table(response_status(spark, base_dir), target_dir, "response_status")
+
+
+def land_observations(spark: SparkSession, base_dir: str, target_dir: str) -> dict[str, str]:
+    """Write the typed observations and the quarantined items of the landed responses.
+
+    Bodies are parsed once: the parsed items are kept for both outputs, so
+    every item lands in exactly one of the two tables.
+    """
+    requests, responses = _tables(spark, base_dir, "fetch_requests", "responses")
+    items = resp.response_items(responses).persist()
+    try:
+        return {
+            "parsed_observations": sinks.write_table(
+                resp.observations_from_items(items, requests), target_dir, "parsed_observations"
+            ),
+            "rejected_items": sinks.write_table(
+                resp.rejected_from_items(items, requests), target_dir, "rejected_items"
+            ),
+        }
+    finally:
+        items.unpersist()
+
+
 def failed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests to send again because no usable answer landed."""
     return resp.failed_requests(*_tables(spark, base_dir, "fetch_requests", "responses"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tsindicators.operators import quality
 from tsindicators.plans.sqlparts import CLEAN, DOWNLOAD, utc_day
+from tsindicators.sources import sinks
 from tsindicators.sources.tables import read_table
 
 
@@ -21,6 +22,11 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def write_quality_report(spark: SparkSession, base_dir: str, target_dir: str) -> str:
+    """Write the failure report of every download as the ``quality_report`` table."""
+    return sinks.write_table(quality_report(spark, base_dir), target_dir, "quality_report")
+
+
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean rows of the downloads that pass the gate."""
     obs = read_table(spark, base_dir, "observations")

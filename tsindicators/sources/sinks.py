@@ -85,3 +85,33 @@ def json_snapshot(df: DataFrame, root: str, indicador: str, run_time: dt.datetim
 def table_exists(spark: SparkSession, warehouse: str, table: str) -> bool:
     """Whether a curated table has been created under the warehouse."""
     return _exists(spark, table_path(warehouse, table))
+
+
+def write_table(
+    df: DataFrame,
+    warehouse: str,
+    table: str,
+    cluster_by: tuple[str, ...] = (),
+    sort_by: tuple[str, ...] = (),
+    mode: str = "overwrite",
+) -> str:
+    """Write a result table under the warehouse; return its path.
+
+    With ``cluster_by`` rows are hash-partitioned on those keys, so each key
+    lives in one file; ``sort_by`` orders rows inside each file, so Parquet
+    min/max statistics let lookups by key and date skip the rest.
+    """
+    ensure_namespace(spark_of(df), warehouse)
+    out = df
+    if cluster_by:
+        out = out.repartition(*cluster_by)
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    path = table_path(warehouse, table)
+    out.write.mode(mode).parquet(path)
+    return path
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    """The session a DataFrame belongs to."""
+    return df.sparkSession
