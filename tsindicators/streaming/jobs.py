@@ -273,6 +273,32 @@ APPENDED_SCHEMA = T.StructType(
 )
 
 
+MARKS_SCHEMA = T.StructType(
+    [
+        T.StructField("tabla", T.StringType()),
+        T.StructField("territorio", T.StringType()),
+        T.StructField("mark", T.DateType()),
+    ]
+)
+
+
+def latest_batch_before(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> int | None:
+    """Greatest micro-batch id below ``batch_id`` that wrote ``name``, from the folder listing."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    if not _exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith("batch=")
+    ]
+    earlier = [i for i in ids if i < batch_id]
+    return max(earlier) if earlier else None
+
+
 def refresh_stream(
     spark: SparkSession,
     landing: str,
@@ -286,19 +312,25 @@ def refresh_stream(
     """Keep the curated tables current as responses land.
 
     Each micro-batch parses its (de-duplicated) responses; every response is
-    one series, routed, gated and transformed alone. Marks start from the
-    stored tables plus what earlier micro-batches appended; inside a batch a
-    running maximum over responses in (received_at, request_id) order plays
-    the role of applying them one at a time. Appended rows go to
-    ``appended/<table>/batch=<id>`` with the table's full schema.
+    one series, routed, gated and transformed alone. The marks a batch starts
+    from are a small table (one row per table and territory) written by the
+    previous batch, or the stored tables' marks for the first one; inside a
+    batch a running maximum over responses in (received_at, request_id) order
+    plays the role of applying them one at a time. Appended rows go to
+    ``appended/<table>/batch=<id>`` with the table's full schema, the new
+    marks to ``marks/batch=<id>``; a replayed batch rewrites both from the
+    same previous marks.
     """
     stream = _source(spark, landing, RESPONSES, max_files).dropDuplicates(["request_id"])
-    base_marks = high_water_mark(stored).select("tabla", "territorio", F.col("hwm").alias("base"))
+    base_marks = high_water_mark(stored).select("tabla", "territorio", F.col("hwm").alias("mark"))
     cat = catalog.select("serie_id", "territorio", "indicador")
 
     def writer(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, out_dir, "rows", APPENDED_SCHEMA, before=batch_id)
-        appended_marks = earlier.groupBy("tabla", "territorio").agg(F.max("fecha").alias("done"))
+        previous = latest_batch_before(spark, out_dir, "marks", batch_id)
+        if previous is None:
+            start = base_marks
+        else:
+            start = spark.read.schema(MARKS_SCHEMA).parquet(batch_dir(out_dir, "marks", previous))
         parsed = (
             resp.parse_observations(requests, batch)
             .join(cat, "serie_id")
@@ -318,15 +350,19 @@ def refresh_stream(
         )
         marks = (
             summary.withColumn("__prev", F.max("max_fecha").over(before))
-            .join(base_marks, ["tabla", "territorio"], "left")
-            .join(appended_marks, ["tabla", "territorio"], "left")
-            .select("request_id", F.greatest("__prev", "base", "done").alias("mark"))
+            .join(start.withColumnRenamed("mark", "__start"), ["tabla", "territorio"], "left")
+            .select("request_id", F.greatest("__prev", "__start").alias("mark"))
         )
         rows = parsed.join(marks, "request_id").where(
             F.col("mark").isNull() | (F.col("fecha") > F.col("mark"))
         )
         rows = rows.checkpoint(eager=True)
         write_batch(rows.select(*APPENDED_SCHEMA.fieldNames()), out_dir, "rows", batch_id)
+        reached = rows.groupBy("tabla", "territorio").agg(F.max("fecha").alias("mark"))
+        new_marks = (
+            start.unionByName(reached).groupBy("tabla", "territorio").agg(F.max("mark").alias("mark"))
+        )
+        write_batch(new_marks, out_dir, "marks", batch_id)
         # at most four table names come back to the driver
         touched = {r.tabla for r in rows.select("tabla").distinct().collect()}
         for table in CURATED_TABLES:
