@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tsindicators.plans import ingest, quality, vintage
-from tsindicators.plans.sqlparts import utc_day
+from tsindicators.plans.sqlparts import CLEAN, utc_day
 from tsindicators.plans.views import curated
 from tsindicators.session import scratch_path
 from tsindicators.sources.tables import read_table
@@ -76,10 +76,15 @@ def streaming_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 STREAM_PARSE_RESPONSES_SQL = ingest.PARSE_OBSERVATIONS_SQL
 STREAM_LATEST_VINTAGE_SQL = vintage.LATEST_VINTAGE_SQL
 STREAM_QUALITY_ALERTS_SQL = quality.FUTURE_DATED_DOWNLOADS_SQL
-STREAM_RUN_COUNTS_SQL = quality.RUN_REPORT_SQL.replace(
-    f",\n  count(*) FILTER (WHERE n_clean > 0 AND max_clean <= {utc_day('descargado_en')}) AS n_passed",
-    "",
-)
+STREAM_RUN_COUNTS_SQL = f"""
+WITH d AS (
+  SELECT run_id, serie_id, descargado_en, count(*) AS n_rows,
+    count(*) FILTER (WHERE {CLEAN}) AS n_clean
+  FROM observations GROUP BY ALL)
+SELECT run_id, count(*) AS n_downloads, count(DISTINCT serie_id) AS n_series,
+  CAST(sum(n_rows) AS BIGINT) AS n_rows, CAST(sum(n_clean) AS BIGINT) AS n_clean_rows
+FROM d GROUP BY run_id
+"""
 
 STREAMING_REFRESH_SQL = f"""
 WITH p AS (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tsindicators.session import shared_dir
-from tsindicators.sources.tables import _exists, table_path
+from tsindicators.sources.tables import table_path
 
 
 def ensure_namespace(spark: SparkSession, warehouse: str) -> str:
@@ -54,7 +54,7 @@ def incremental_load(
     fixed = conform(delta, schema).checkpoint(eager=True)
     n = fixed.count()
     if n:
-        fixed.write.mode("append").parquet(table_path(warehouse, table))
+        typed_append(fixed, warehouse, table, schema)
     return n
 
 
@@ -82,11 +82,6 @@ def json_snapshot(df: DataFrame, root: str, indicador: str, run_time: dt.datetim
     return path
 
 
-def table_exists(spark: SparkSession, warehouse: str, table: str) -> bool:
-    """Whether a curated table has been created under the warehouse."""
-    return _exists(spark, table_path(warehouse, table))
-
-
 def write_table(
     df: DataFrame,
     warehouse: str,

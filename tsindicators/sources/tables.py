@@ -14,7 +14,7 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path or path.startswith("file:"):
         return os.path.exists(path.removeprefix("file:"))
     jvm = spark.sparkContext._jvm
@@ -33,6 +33,6 @@ def read_table(
     """
     schema = TABLE_SCHEMAS[name]
     path = table_path(base_dir, name)
-    if missing_ok and not _exists(spark, path):
+    if missing_ok and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

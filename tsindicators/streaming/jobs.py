@@ -15,7 +15,7 @@ from tsindicators.operators.indicators import SPECS_BY_TABLE, table_of
 from tsindicators.operators.stored import high_water_mark
 from tsindicators.schemas import CURATED_TABLES, DOWNLOAD_KEYS, OBSERVATIONS, RESPONSES
 from tsindicators.sources import responses as resp
-from tsindicators.sources.tables import _exists
+from tsindicators.sources.tables import path_exists
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -35,7 +35,7 @@ def read_batches(
     """All micro-batch outputs of one stream, optionally only those before a batch id."""
     path = f"{out_dir.rstrip('/')}/{name}"
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType(), True)])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     return df if before is None else df.where(F.col("batch") < F.lit(before))
@@ -285,7 +285,7 @@ MARKS_SCHEMA = T.StructType(
 def latest_batch_before(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> int | None:
     """Greatest micro-batch id below ``batch_id`` that wrote ``name``, from the folder listing."""
     path = f"{out_dir.rstrip('/')}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
