@@ -81,3 +81,17 @@ def test_refresh_stream_split_in_time_order_matches_one_batch(spark, sf001, work
     appended = jobs.read_batches(spark, out, "appended/dolar_diario", read_table(spark, sf001, "dolar_diario").schema)
     n_rows = jobs.read_refresh_rows(spark, out).where("tabla = 'dolar_diario'").count()
     assert appended.count() == n_rows
+
+
+def test_compaction_between_triggers_keeps_the_table(spark, sf001, workdir):
+    landing = f"{workdir}/obs"
+    obs = read_table(spark, sf001, "observations")
+    _land(obs, landing, 4, "descargado_en", only=[1, 2])
+    out, ck = f"{workdir}/cv", f"{workdir}/cvck"
+    jobs.current_values_stream(spark, landing, out, ck, max_files=1)
+    assert jobs.compact_current_values(spark, out) is not None
+    _land(obs, landing, 4, "descargado_en", only=[3, 4])
+    jobs.current_values_stream(spark, landing, out, ck, max_files=1)
+    assert_same_rows(jobs.read_current_values(spark, out), sf001, streams.STREAM_LATEST_VINTAGE_SQL)
+    jobs.compact_current_values(spark, out)
+    assert_same_rows(jobs.read_current_values(spark, out), sf001, streams.STREAM_LATEST_VINTAGE_SQL)

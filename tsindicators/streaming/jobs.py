@@ -145,12 +145,42 @@ def current_values_stream(
     run_until_caught_up(stream, writer, checkpoint)
 
 
-def read_current_values(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current-values table keyed by (serie_id, fecha), merged from every micro-batch."""
-    rows = read_batches(spark, out_dir, "download_dates", DOWNLOAD_DATE_SCHEMA).drop("batch")
-    per_download = rows.groupBy("serie_id", "fecha", "run_id", "descargado_en").agg(
+def _download_date_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Download-date rows of the latest compacted snapshot plus every later micro-batch."""
+    upto = latest_batch_before(spark, out_dir, "compacted", 2**62)
+    rows = read_batches(spark, out_dir, "download_dates", DOWNLOAD_DATE_SCHEMA)
+    if upto is None:
+        return rows.drop("batch")
+    snapshot = spark.read.schema(DOWNLOAD_DATE_SCHEMA).parquet(batch_dir(out_dir, "compacted", upto))
+    return snapshot.unionByName(rows.where(F.col("batch") > F.lit(upto)).drop("batch"))
+
+
+def _merge_download_dates(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("serie_id", "fecha", "run_id", "descargado_en").agg(
         F.max("valor").alias("valor"), F.max("indicador").alias("indicador")
     )
+
+
+def compact_current_values(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold every micro-batch written so far into one snapshot; return the last batch folded.
+
+    Reads then combine the snapshot with later batches only, so their cost
+    follows the table, not the number of micro-batches. Run it between
+    triggers; a compaction interrupted midway leaves the previous snapshot
+    in use.
+    """
+    last = latest_batch_before(spark, out_dir, "download_dates", 2**62)
+    if last is None:
+        return None
+    merged = _merge_download_dates(_download_date_rows(spark, out_dir))
+    merged = merged.checkpoint(eager=True)
+    write_batch(merged.select(*DOWNLOAD_DATE_SCHEMA.fieldNames()), out_dir, "compacted", last)
+    return last
+
+
+def read_current_values(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current-values table keyed by (serie_id, fecha), merged from every micro-batch."""
+    per_download = _merge_download_dates(_download_date_rows(spark, out_dir))
     newest = F.max(F.struct("descargado_en", "run_id", "valor", "indicador")).alias("n")
     return per_download.groupBy("serie_id", "fecha").agg(
         newest, F.count(F.lit(1)).alias("n_downloads")
