@@ -16,6 +16,7 @@ JOBS = [
     "failed_requests",
     "unrequested_series",
     "plan_requests",
+    "extract_status",
 ]
 
 

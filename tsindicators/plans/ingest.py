@@ -203,3 +203,9 @@ SELECT serie_id, indicador, DATE '2015-01-01' AS date_start,
   CAST(timezone('UTC', now()) AS DATE) AS date_end
 FROM series_catalog WHERE activa
 """
+
+EXTRACT_STATUS_SQL = f"""
+SELECT s.request_id, s.serie_id,
+  CASE WHEN c.serie_id IS NULL THEN 'unknown_series' ELSE s.status END AS status, s.n_items
+FROM ({RESPONSE_STATUS_SQL}) s LEFT JOIN series_catalog c USING (serie_id)
+"""

@@ -21,6 +21,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def batch_dir(out_dir: str, name: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output of one stream."""
     return f"{out_dir.rstrip('/')}/{name}/batch={batch_id}"
 
 
