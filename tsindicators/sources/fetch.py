@@ -39,16 +39,15 @@ def _fetcher(transport: Transport):
 def fetch_series(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
     """One response row per request: the provider's answer or its transport error.
 
-    Requests are spread over ``partitions`` tasks (default: one per request
-    up to the current partition count) and sent with the transport inside
-    each task; Python runs here only for the network I/O. The result must be
-    landed (written) before anything else reads it, or each action would call
-    the provider again.
+    Requests are hash-spread over ``partitions`` tasks (default: the
+    cluster's default parallelism) and sent with the transport inside each
+    task; Python runs here only for the network I/O. The result must be
+    landed (written) before anything else reads it, or each action would
+    call the provider again.
     """
+    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     req = requests.select("request_id", "serie_id", "date_start", "date_end")
-    if partitions:
-        req = req.repartition(partitions, "request_id")
-    return req.mapInPandas(_fetcher(transport), RESPONSES)
+    return req.repartition(n, "request_id").mapInPandas(_fetcher(transport), RESPONSES)
 
 
 def land_responses(responses: DataFrame, path: str) -> None:
