@@ -213,3 +213,36 @@ def test_split_loads_equal_one_load_except_flags(spark):
     assert sorted(one.select(cols).collect()) == sorted(two.select(cols).collect())
     extra = sorted(r.fecha for r in two.where("es_fin_de_mes").exceptAll(one.where("es_fin_de_mes")).collect())
     assert extra == [dt.date(2024, 2, 14)]
+
+
+def test_json_snapshot_round_trips_every_row(spark, sf001, workdir):
+    """Snapshot records read back under the declared schema equal the transformed rows."""
+    from tests.oracle import spark_rows
+    from tsindicators.operators import indicators
+    from tsindicators.sources import sinks
+
+    obs = read_table(spark, sf001, "observations")
+    _, curated_rows = indicators.dispatch(obs)
+    rows = curated_rows["uf_diario"]
+    path = sinks.json_snapshot(rows, workdir, "uf_diario", dt.datetime(2026, 11, 5, 11, 30, tzinfo=dt.timezone.utc))
+    assert path.endswith("/raw/uf_diario/20261105_113000")
+    back = spark.read.schema(rows.schema).json(path)
+    assert sorted(spark_rows(back), key=str) == sorted(spark_rows(rows), key=str)
+    # null fields are written, not dropped, and text stays unescaped UTF-8 (row made up for the test)
+    made_up = spark.createDataFrame([("Año ñirelo", None)], "titulo string, valor double")
+    p2 = sinks.json_snapshot(made_up, workdir, "texto", dt.datetime(2026, 1, 1))
+    assert spark.read.text(p2).first()[0] == '{"titulo":"Año ñirelo","valor":null}'
+
+
+def test_json_snapshot_job_reports_what_it_wrote(spark, sf001):
+    got = {r.indicador: r.n_records for r in load_jobs.json_snapshot(spark, sf001).collect()}
+    from tsindicators.operators import indicators
+
+    obs = read_table(spark, sf001, "observations")
+    run = obs.agg(F.max(F.struct("descargado_en", "run_id")).alias("r")).first()["r"]["run_id"]
+    _, curated_rows = indicators.dispatch(obs.where(F.col("run_id") == run))
+    want = {INDICATORS_BY_TABLE[t]: df.count() for t, df in curated_rows.items()}
+    assert got == want
+
+
+INDICATORS_BY_TABLE = {spec.table: name for name, spec in INDICATORS.items()}
