@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsindicators.functions.parsing import parse_day_first_date, parse_decimal_text
+from tsindicators.sources.tables import spread_for_cpu_work
 
 OK, EMPTY, ERROR, MISSING = "ok", "empty", "error", "missing"
 
@@ -40,7 +41,8 @@ def classify(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit(ERROR))
     )
     return (
-        responses.select("request_id", "received_at", status.alias("status"), items.alias("__i"))
+        spread_for_cpu_work(responses)
+        .select("request_id", "received_at", status.alias("status"), items.alias("__i"))
         .select(
             "request_id",
             "received_at",
@@ -72,7 +74,8 @@ def response_items(responses: DataFrame) -> DataFrame:
     only strings are parsed as values.
     """
     items = F.try_variant_get(_obs_variant(F.col("body")), "$", "array<variant>")
-    exploded = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull()).select(
+    usable = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    exploded = spread_for_cpu_work(usable).select(
         "request_id", "received_at", F.posexplode(items).alias("pos", "item")
     )
     value = F.try_variant_get("item", "$.value", "variant")
@@ -94,8 +97,12 @@ def response_items(responses: DataFrame) -> DataFrame:
         value_text.alias("value_text"),
         is_string.alias("__is_string"),
     )
+    # Copies of a landed response are identical, so (request_id, pos) fixes
+    # every other column: a plain distinct drops the copies with a hash
+    # aggregation on each executor before the shuffle, while items repeated
+    # inside one response stay apart by their position.
     return (
-        parsed.dropDuplicates(["request_id", "pos"])
+        parsed.distinct()
         .withColumn("fecha", parse_day_first_date("date_text"))
         .withColumn(
             "valor",
