@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Decimal type used for exact sums. Observed values carry at most a few
-# decimals; 10 decimal places keep every double that is a short decimal exact
-# while 28 integer digits leave room for long running sums.
+# Decimal type used for exact sums. A double becomes its shortest decimal
+# text rounded to 10 places; 28 integer digits leave room for long running
+# sums. Rolling sums subtract two running totals, which Spark's decimal rules
+# round to 9 places, so they are exact for values with up to 9 decimals
+# (provider values carry 2).
 EXACT_TYPE = T.DecimalType(38, 10)
 
 

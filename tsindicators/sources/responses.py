@@ -2,9 +2,10 @@
 
 Each body is parsed once into Spark's binary VARIANT, so telling a JSON null
 ``Obs`` from an absent one, or a string value from a bare number, needs no
-second parse and no Python. A response landed twice counts once: item rows
-are de-duplicated on (request_id, position) after parsing, so raw bodies
-are never shuffled; a bad body only ever affects its own request.
+second parse and no Python. A response landed twice counts once: its copies
+give identical item rows (an item is fixed by its request and position),
+which are dropped after parsing, so raw bodies are never shuffled. A bad
+body only ever affects its own request.
 """
 
 from __future__ import annotations
