@@ -138,3 +138,15 @@ def test_stale_flags_and_stored_duplicates(spark):
     assert stale[0].last_fecha == d(2024, 2, 29)
     dups = stored.duplicate_stored_rows({"uf_diario": uf}).collect()
     assert [(r.fecha, r.n_rows, r.n_distinct) for r in dups] == [(d(2024, 2, 5), 2, 1)]
+
+
+def test_published_views_answer_sql(spark, sf001):
+    from tsindicators.plans import views as view_jobs
+
+    names = view_jobs.publish_reporting_views(spark, sf001)
+    for name in names:
+        assert spark.catalog.tableExists(name)
+    n = spark.sql("SELECT count(*) FROM vw_resumen_mensual").first()[0]
+    assert n == view_jobs.monthly_summary(spark, sf001).count()
+    newest = spark.sql("SELECT max(fecha) FROM vw_ultimos_13_meses").first()[0]
+    assert newest == spark.sql("SELECT max(fecha) FROM vw_resumen_mensual").first()[0]

@@ -157,3 +157,41 @@ def run_report(obs: DataFrame) -> DataFrame:
         F.sum("n_clean_rows").alias("n_clean_rows"),
         F.count_if(passed).alias("n_passed"),
     )
+
+
+def series_freshness(
+    catalog: DataFrame,
+    obs: DataFrame,
+    as_of,
+    daily_grace_days: int = 7,
+    monthly_grace_days: int = 62,
+) -> DataFrame:
+    """How current every active catalog series is on ``as_of``.
+
+    ``last_fecha`` is the greatest usable date any download delivered and
+    ``last_download`` the newest download instant. A series is stale when it
+    never delivered a usable date, or when its last date lies further back
+    than the grace period of its frequency (daily 'D' or monthly 'M').
+    """
+    per_series = obs.groupBy("serie_id").agg(
+        F.max("descargado_en").alias("last_download"),
+        F.max(F.when(is_clean_value("fecha", "valor"), F.col("fecha"))).alias("last_fecha"),
+    )
+    days = F.datediff(F.lit(as_of).cast("date"), F.col("last_fecha"))
+    grace = F.when(F.col("frecuencia") == "D", F.lit(daily_grace_days)).otherwise(
+        F.lit(monthly_grace_days)
+    )
+    return (
+        catalog.where(F.col("activa"))
+        .join(per_series, "serie_id", "left")
+        .select(
+            "serie_id",
+            "indicador",
+            "territorio",
+            "frecuencia",
+            "last_download",
+            "last_fecha",
+            days.alias("days_since_last"),
+            (F.col("last_fecha").isNull() | (days > grace)).alias("stale"),
+        )
+    )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tsindicators.functions.calendar import utc_date
 from tsindicators.operators import quality
 from tsindicators.plans.sqlparts import CLEAN, DOWNLOAD, utc_day
 from tsindicators.sources import sinks
@@ -52,6 +54,14 @@ def empty_catalog_series(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def series_freshness(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """How current every active catalog series is, as of the newest download day by default."""
+    obs = read_table(spark, base_dir, "observations")
+    if as_of is None:
+        as_of = obs.agg(utc_date(F.max("descargado_en"))).first()[0]
+    return quality.series_freshness(read_table(spark, base_dir, "series_catalog"), obs, as_of)
+
+
 def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed run: downloads, series, rows, clean rows and passing downloads."""
     return quality.run_report(read_table(spark, base_dir, "observations"))
@@ -123,3 +133,17 @@ SELECT run_id, count(*) AS n_downloads, count(DISTINCT serie_id) AS n_series,
   count(*) FILTER (WHERE n_clean > 0 AND max_clean <= {utc_day('descargado_en')}) AS n_passed
 FROM d GROUP BY run_id
 """
+
+SERIES_FRESHNESS_SQL = f"""
+WITH s AS (
+  SELECT serie_id, max(descargado_en) AS last_download,
+    max(fecha) FILTER (WHERE {CLEAN}) AS last_fecha
+  FROM observations GROUP BY 1),
+a AS (SELECT {utc_day('max(descargado_en)')} AS as_of FROM observations)
+SELECT c.serie_id, c.indicador, c.territorio, c.frecuencia, s.last_download, s.last_fecha,
+  CAST(a.as_of - s.last_fecha AS INTEGER) AS days_since_last,
+  s.last_fecha IS NULL OR (a.as_of - s.last_fecha) > CASE WHEN c.frecuencia = 'D' THEN 7 ELSE 62 END
+    AS stale
+FROM series_catalog c LEFT JOIN s USING (serie_id) CROSS JOIN a
+WHERE c.activa
+"""
