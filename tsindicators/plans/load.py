@@ -264,7 +264,9 @@ def json_snapshot(spark: SparkSession, base_dir: str, run_id: int | None = None)
         newest = obs.agg(F.max(F.struct("descargado_en", "run_id")).alias("r")).first()["r"]
         run_id = newest["run_id"] if newest else -1
     run = obs.where(F.col("run_id") == F.lit(run_id))
-    started = run.agg(F.min("descargado_en")).first()[0] or dt.datetime(1970, 1, 1)
+    # epoch microseconds, so the folder names the UTC instant whatever the time zones
+    micros = run.agg(F.unix_micros(F.min("descargado_en"))).first()[0] or 0
+    started = dt.datetime.fromtimestamp(micros / 1_000_000, dt.timezone.utc)
     _, curated_rows = indicators.dispatch(run)
     root = scratch_path(spark, "snapshots")
     parts = []
