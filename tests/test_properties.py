@@ -95,3 +95,59 @@ def test_transforms_match_brute_force_in_any_order(spark, panels, parts):
         )
         for g, w in zip(got_u, _brute_uf(s)):
             assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+downloads = st.lists(
+    st.tuples(
+        st.sampled_from(["A", "B"]),
+        st.integers(0, 4),  # download time slot
+        st.integers(1, 3),  # run id
+        st.lists(st.tuples(st.integers(0, 6), st.sampled_from([1.0, 2.0, 2.5, 3.0])), min_size=1, max_size=8),
+    ),
+    min_size=1,
+    max_size=6,
+)
+
+
+def _brute_vintage(rows):
+    """Expected current values and revisions from the rules, one series and date at a time."""
+    by_download = {}
+    for s, f, v, t, run in rows:
+        key = (s, run, t)
+        by_download.setdefault(key, {}).setdefault(f, []).append(v)
+    values = {k: {f: max(vs) for f, vs in d.items()} for k, d in by_download.items()}
+    current, revisions = {}, set()
+    for s in {k[0] for k in values}:
+        order = sorted((k for k in values if k[0] == s), key=lambda k: (k[2], k[1]))
+        for f in {f for k in order for f in values[k]}:
+            holding = [k for k in order if f in values[k]]
+            newest = holding[-1]
+            current[(s, f)] = (values[newest][f], newest[2], newest[1], len(holding))
+        for prev, cur in zip(order, order[1:]):
+            for f, v in values[cur].items():
+                if f in values[prev] and values[prev][f] != v:
+                    revisions.add((s, f, cur[2], cur[1], prev[2], v, values[prev][f]))
+    return current, revisions
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(downloads)
+def test_current_values_and_revisions_match_brute_force(spark, dls):
+    from tsindicators.operators import vintage
+
+    rows = []
+    for s, slot, run, obs in dls:
+        t = T0 + dt.timedelta(hours=slot)
+        rows += [(s, dt.date(2024, 1, 1) + dt.timedelta(days=d), v, t, "uf_diario", run) for d, v in obs]
+    df = spark.createDataFrame(rows, OBSERVATIONS)
+    want_current, want_revisions = _brute_vintage([(s, f, v, t, run) for s, f, v, t, _, run in rows])
+    got_current = {
+        (r.serie_id, r.fecha): (r.valor, r.descargado_en, r.run_id, r.n_downloads)
+        for r in vintage.latest_vintage(df).collect()
+    }
+    assert got_current == want_current
+    got_revisions = {
+        (r.serie_id, r.fecha, r.descargado_en, r.run_id, r.prev_descargado_en, r.valor, r.prev_valor)
+        for r in vintage.vintage_revisions(df).collect()
+    }
+    assert got_revisions == want_revisions
