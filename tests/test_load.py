@@ -246,3 +246,56 @@ def test_json_snapshot_job_reports_what_it_wrote(spark, sf001):
 
 
 INDICATORS_BY_TABLE = {spec.table: name for name, spec in INDICATORS.items()}
+
+
+@pytest.mark.parametrize("indicador", sorted(INDICATORS))
+def test_lookback_equals_transforming_the_whole_history(spark, indicador):
+    """Reading back only the last rows gives what transforming all stored rows would."""
+    from pyspark.sql import Window
+
+    spec = INDICATORS[indicador]
+    monthly = spec.table in ("ipc_mensual", "imacec_mensual")
+    step = 31 if monthly else 1
+
+    def day(i):
+        d = dt.date(2022, 1, 1) + dt.timedelta(days=i * step)
+        return d.replace(day=1) if monthly else d
+
+    catalog = _catalog(spark, [("S1", indicador, "T1"), ("S2", indicador, "T2")])
+    when = dt.datetime(2030, 1, 5, 12)  # after every date, so the gate passes
+    # stored history: T1 long (with a copied row), T2 shorter than any window
+    hist_rows = [("T1", day(i), 100.0 + (i % 5)) for i in range(40)] + [("T1", day(39), 104.0)]
+    hist_rows += [("T2", day(i), 50.0 + i) for i in range(3)]
+    history = spark.createDataFrame(
+        [(t, "S1" if t == "T1" else "S2", f, v, when, indicador, 0) for t, f, v in hist_rows],
+        "territorio string, serie_id string, fecha date, valor double, descargado_en timestamp, indicador string, run_id bigint",
+    )
+    full_stored = spec.transform(history.drop("territorio"), ("serie_id",)).join(
+        catalog.select("serie_id", "territorio"), "serie_id"
+    ).select(*spec.columns)
+    stored = full_stored.unionByName(full_stored.where(F.col("fecha") == day(39)))  # a copied load
+    new_obs = spark.createDataFrame(
+        [(s, day(i), 90.0 + i, when, indicador, 7) for s, rng in (("S1", range(35, 50)), ("S2", range(0, 8))) for i in rng],
+        OBSERVATIONS,
+    )
+    got = load.incremental_delta_with_lookback(new_obs, catalog, stored, spec)
+    # whole history: every distinct stored row, then the new rows past the mark
+    marks = stored.groupBy("territorio").agg(F.max("fecha").alias("hwm"))
+    seq = (
+        stored.distinct().select("territorio", "fecha", F.col(spec.value_column).alias("valor"))
+        .unionByName(
+            new_obs.join(catalog.select("serie_id", "territorio"), "serie_id")
+            .join(marks, "territorio")
+            .where(F.col("fecha") > F.col("hwm"))
+            .select("territorio", "fecha", "valor")
+        )
+    )
+    want = spec.transform(seq, ("territorio",)).join(marks, "territorio").where(F.col("fecha") > F.col("hwm"))
+    assert sorted(spark_rows_of(got)) == sorted(spark_rows_of(want.select(*spec.columns)))
+    assert got.count() == 10 + 5
+
+
+def spark_rows_of(df):
+    from tests.oracle import spark_rows
+
+    return [tuple(str(x) for x in r) for r in spark_rows(df)]

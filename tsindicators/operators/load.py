@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsindicators.functions.calendar import utc_date, year_month_columns
-from tsindicators.functions.numeric import is_clean_value, round_half_even
+from tsindicators.functions.calendar import utc_date
+from tsindicators.functions.numeric import is_clean_value
 from tsindicators.operators.indicators import (
     INDICATORS,
     IndicatorSpec,
@@ -23,11 +23,7 @@ from tsindicators.operators.indicators import (
     table_of,
 )
 from tsindicators.operators.quality import passing_downloads
-from tsindicators.operators.windows import (
-    change_column,
-    clean_observations,
-    with_exact_rolling_sum,
-)
+from tsindicators.operators.windows import clean_observations
 from tsindicators.schemas import DOWNLOAD_KEYS
 
 
@@ -79,47 +75,44 @@ def incremental_delta(
     return after_mark(tagged, territory_marks(stored)).select(*spec.columns)
 
 
-def dolar_with_lookback(obs: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
-    """New dollar rows whose change and 30-row mean continue the stored history.
-
-    Only the last 29 distinct stored rows of each loaded territory are read
-    back. Ranking stored rows densely over all their columns gives identical
-    copies one rank, so a top-29 filter keeps the 29 latest distinct rows;
-    Spark applies it on each executor before the shuffle, so the history is
-    scanned (only its columns) but never shuffled whole. A new row sits at position 30 or later of the kept
-    sequence exactly when it does so in the full history, so the warm-up rule
-    is unchanged.
+def incremental_delta_with_lookback(
+    obs: DataFrame, catalog: DataFrame, stored: DataFrame, spec: IndicatorSpec
+) -> DataFrame:
+    """New rows whose metrics continue the stored history instead of restarting.
+
+    The stored history of each loaded territory (identical copies counted
+    once) is followed by the batch's new rows, ordered by date then value,
+    and the indicator's transform runs over that sequence; only rows past the
+    mark are kept. Only the last ``spec.lookback`` distinct stored rows can
+    reach a new row's windows, so only those are read back: ranking stored
+    rows densely over all their columns gives copies one rank, and Spark
+    applies the top-k filter on each executor before the shuffle. A new row
+    then sits far enough into the kept sequence exactly when it does in the
+    full history, so the warm-up rule is unchanged.
     """
-    spec = INDICATORS["dolar_observado"]
-    window = 30
-    new = after_mark(
-        with_territory(gated_batch(obs, spec), catalog), territory_marks(stored)
-    ).select("territorio", "fecha", "valor", F.lit(False).alias("__hist"))
+    marks = territory_marks(stored)
+    new = after_mark(with_territory(gated_batch(obs, spec), catalog), marks).select(
+        "territorio", "fecha", "valor"
+    )
+    others = [c for c in spec.columns if c not in ("territorio", "fecha", spec.value_column)]
     latest_first = Window.partitionBy("territorio").orderBy(
-        *[F.col(c).desc() for c in ("fecha", "valor_dolar", "anio", "mes", "variacion_diaria_pct", "promedio_30d")]
+        *[F.col(c).desc() for c in ("fecha", spec.value_column, *others)]
     )
     tail = (
         stored.withColumn("__k", F.dense_rank().over(latest_first))
-        .where(F.col("__k") <= window - 1)
+        .where(F.col("__k") <= spec.lookback)
         .drop("__k")
         .distinct()
         .join(new.select("territorio").distinct(), "territorio", "left_semi")
-        .select("territorio", "fecha", F.col("valor_dolar").alias("valor"), F.lit(True).alias("__hist"))
+        .select("territorio", "fecha", F.col(spec.value_column).alias("valor"))
     )
-    w = Window.partitionBy("territorio").orderBy("fecha", "valor")
-    seq = with_exact_rolling_sum(tail.unionByName(new), w, window, "valor", "__sum")
-    ym = year_month_columns("fecha")
-    out = seq.select(
-        "territorio",
-        "fecha",
-        ym["anio"].alias("anio"),
-        ym["mes"].alias("mes"),
-        F.col("valor").alias("valor_dolar"),
-        change_column("valor", w, 1, 4).alias("variacion_diaria_pct"),
-        round_half_even(F.col("__sum") / F.lit(float(window)), 2).alias("promedio_30d"),
-        "__hist",
-    )
-    return out.where(~F.col("__hist")).drop("__hist")
+    continued = spec.transform(tail.unionByName(new), ("territorio",))
+    return after_mark(continued, marks).select(*spec.columns)
+
+
+def dolar_with_lookback(obs: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
+    """New dollar rows whose change and 30-row mean continue the stored history."""
+    return incremental_delta_with_lookback(obs, catalog, stored, INDICATORS["dolar_observado"])
 
 
 def download_marks(obs: DataFrame, catalog: DataFrame, stored_marks: DataFrame) -> DataFrame:

@@ -68,14 +68,15 @@ def load_indicator(
     """Append one indicator's delta to its table under ``target_dir``; return rows appended.
 
     Observations and the catalog come from ``base_dir``; marks come from the
-    target table itself, so a rerun after the append adds nothing.
+    target table itself, so a rerun after the append adds nothing. With
+    ``lookback`` the new rows' metrics continue the stored history.
     """
     spec = INDICATORS[indicador]
     stored = read_table(spark, target_dir, spec.table, missing_ok=True)
     obs = read_table(spark, base_dir, "observations")
     catalog = read_table(spark, base_dir, "series_catalog")
-    if lookback and indicador == "dolar_observado":
-        delta = load.dolar_with_lookback(obs, catalog, stored)
+    if lookback:
+        delta = load.incremental_delta_with_lookback(obs, catalog, stored, spec)
     else:
         delta = load.incremental_delta(obs, catalog, stored, spec)
     return sinks.incremental_load(spark, delta, target_dir, spec.table, spec.schema)
