@@ -126,3 +126,24 @@ def test_dispatch_gate_rejects_future_and_unrouted(spark):
     status = {r.serie_id: r.status for r in gate.collect()}
     assert status == {"A": "passed", "B": "rejected", "C": "unrouted", "D": "rejected"}
     assert [r.serie_id for r in curated["uf_diario"].collect()] == ["A"]
+
+
+def test_rolling_sum_with_infinities_follows_ieee(spark):
+    inf = float("inf")
+    vals = [1.0, inf, 2.0, 3.0, -inf, 4.0, 5.0, 6.0]
+    rows = [(dt.date(2024, 1, i + 1), v) for i, v in enumerate(vals)]
+    got = [r.rolling_sum for r in windows.rolling_sum(_obs(spark, rows), n=3).orderBy("fecha").collect()]
+    want = [None, None] + [sum(vals[i - 2 : i + 1]) for i in range(2, len(vals))]
+    assert [str(x) for x in got] == [str(x) for x in want]
+
+
+def test_group_sums_with_infinities_follow_ieee(spark):
+    from tsindicators.functions import exact_total
+
+    inf = float("inf")
+    df = spark.createDataFrame(
+        [("a", 1.0), ("a", 2.5), ("b", inf), ("b", 1.0), ("c", inf), ("c", -inf), ("d", None)],
+        "k string, v double",
+    )
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_total("v").alias("s")).collect()}
+    assert got["a"] == 3.5 and got["b"] == inf and got["c"] != got["c"] and got["d"] is None

@@ -12,7 +12,9 @@ from tsindicators.functions.calendar import (
 )
 from tsindicators.functions.numeric import (
     exact,
+    exact_total,
     ieee_ratio,
+    ieee_total,
     is_clean_value,
     percent_change,
     round_half_even,
@@ -22,7 +24,9 @@ from tsindicators.functions.parsing import parse_day_first_date, parse_decimal_t
 __all__ = [
     "MONTH_NAMES",
     "exact",
+    "exact_total",
     "ieee_ratio",
+    "ieee_total",
     "is_clean_value",
     "month_name",
     "month_start",

@@ -18,9 +18,41 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+POS_INF, NEG_INF = float("inf"), float("-inf")
+
+
 def exact(c: str | Column, dtype: T.DecimalType = EXACT_TYPE) -> Column:
-    """Cast a double to a decimal so that sums of it are exact."""
-    return _col(c).cast(dtype)
+    """A finite double as a decimal, so that sums of it are exact; infinities give 0.
+
+    Infinities cannot be decimals; callers account for them with
+    ``ieee_total``, which restores IEEE results from their counts.
+    """
+    x = _col(c)
+    return F.when((x == F.lit(POS_INF)) | (x == F.lit(NEG_INF)), F.lit(0).cast(dtype)).otherwise(
+        x.cast(dtype)
+    )
+
+
+def ieee_total(exact_sum: Column, n_pos_inf: Column, n_neg_inf: Column) -> Column:
+    """A double sum with IEEE semantics from the exact sum of the finite values.
+
+    Any +Infinity makes +Infinity, any -Infinity makes -Infinity, both make
+    NaN; otherwise the exact sum rounded once to a double.
+    """
+    return (
+        F.when((n_pos_inf > 0) & (n_neg_inf > 0), F.lit(float("nan")))
+        .when(n_pos_inf > 0, F.lit(POS_INF))
+        .when(n_neg_inf > 0, F.lit(NEG_INF))
+        .otherwise(exact_sum.cast("double"))
+    )
+
+
+def exact_total(c: str | Column) -> Column:
+    """Aggregate: exact sum of a double column, with IEEE results for infinities."""
+    x = _col(c)
+    return ieee_total(
+        F.sum(exact(x)), F.count_if(x == F.lit(POS_INF)), F.count_if(x == F.lit(NEG_INF))
+    )
 
 
 def round_half_even(c: str | Column, places: int) -> Column:

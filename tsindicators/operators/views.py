@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import month_start
-from tsindicators.functions.numeric import exact
+from tsindicators.functions.numeric import exact, exact_total, ieee_total
 
 SUMMARY_COLUMNS = [
     "territorio",
@@ -39,7 +39,7 @@ TABLE_VALUES = {
 
 
 def _exact_mean(c: str) -> Column:
-    return F.sum(exact(c)).cast("double") / F.count(F.lit(1))
+    return exact_total(c) / F.count(F.lit(1))
 
 
 def last_value_per_month(
@@ -119,9 +119,11 @@ def ipc_yearly_inflation(ipc: DataFrame) -> DataFrame:
     return (
         ipc.groupBy("territorio", "anio")
         .agg(
-            F.round(F.sum(exact("variacion_mensual")), 2)
-            .cast("double")
-            .alias("inflacion_anual_pct"),
+            ieee_total(
+                F.round(F.sum(exact("variacion_mensual")), 2),
+                F.count_if(F.col("variacion_mensual") == F.lit(float("inf"))),
+                F.count_if(F.col("variacion_mensual") == F.lit(float("-inf"))),
+            ).alias("inflacion_anual_pct"),
             F.count(F.lit(1)).alias("meses_con_dato"),
         )
         .orderBy("territorio", "anio")

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from tsindicators.functions.calendar import month_name, month_start, year_month_columns
 from tsindicators.functions.numeric import (
     EXACT_TYPE,
+    NEG_INF,
+    POS_INF,
     exact,
+    ieee_total,
     is_clean_value,
     percent_change,
     round_half_even,
@@ -44,22 +47,29 @@ def with_exact_rolling_sum(
     Null while fewer than ``n`` rows are available. The sum is a running decimal
     total minus the running total ``n`` rows back, which is exact and linear in
     the series length, instead of re-adding a sliding frame for every row.
+    Infinite values are counted the same way and give IEEE results.
     """
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum, pos = f"__{out}_cum", f"__{out}_pos"
-    return (
-        df.withColumn(cum, F.sum(exact(value)).over(running))
-        .withColumn(pos, F.row_number().over(w))
-        .withColumn(
-            out,
-            F.when(
-                F.col(pos) >= n,
-                (F.col(cum) - F.coalesce(F.lag(cum, n).over(w), F.lit(0).cast(EXACT_TYPE)))
-                .cast("double"),
-            ),
-        )
-        .drop(cum, pos)
+    x = F.col(value)
+    parts = {
+        "cum": F.sum(exact(value)),
+        "pos": F.count_if(x == F.lit(POS_INF)),
+        "neg": F.count_if(x == F.lit(NEG_INF)),
+    }
+    names = {k: f"__{out}_{k}" for k in (*parts, "rn")}
+    for k, agg in parts.items():
+        df = df.withColumn(names[k], agg.over(running))
+    df = df.withColumn(names["rn"], F.row_number().over(w))
+
+    def in_frame(k: str, zero: Column) -> Column:
+        return F.col(names[k]) - F.coalesce(F.lag(names[k], n).over(w), zero)
+
+    total = ieee_total(
+        in_frame("cum", F.lit(0).cast(EXACT_TYPE)),
+        in_frame("pos", F.lit(0).cast("bigint")),
+        in_frame("neg", F.lit(0).cast("bigint")),
     )
+    return df.withColumn(out, F.when(F.col(names["rn"]) >= n, total)).drop(*names.values())
 
 
 def change_column(value: str, w: WindowSpec, k: int, places: int) -> Column:
