@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tsindicators.functions.calendar import year_month_columns
 from tsindicators.functions.numeric import round_half_even
 from tsindicators.operators.indicators import table_of
-from tsindicators.operators.views import TABLE_VALUES, last_value_per_month
+from tsindicators.operators.views import TABLE_VALUES
 from tsindicators.operators.windows import (
     change_column,
     month_end_column,
@@ -166,39 +166,50 @@ def rebuild_uf(current: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
 def summary_from_current(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly cross-indicator summary of every territory straight from current values.
 
-    Each series' windows run over its current values (one row per date);
-    several series of one indicator in a territory multiply rows.
+    One window pass over every series' current values (one row per date)
+    computes the 12-row sum, the 12-row change and the month-end flag for all
+    rows; the four indicator branches are filters after it, so they share
+    one shuffle. Several series of one indicator in a territory multiply rows.
     """
     cat = catalog.select("serie_id", "territorio", F.col("indicador").alias("__ind"))
     cur = current.drop("indicador").join(cat, "serie_id").withColumnRenamed("__ind", "indicador")
     w = series_window(("serie_id",))
     ym = year_month_columns("fecha")
-
-    ipc = with_exact_rolling_sum(
-        cur.where(F.col("indicador") == "ipc_variacion_mensual"), w, 12, "valor", "__s12"
-    ).select(
+    metrics = with_exact_rolling_sum(cur, w, 12, "valor", "__s12").select(
+        "serie_id",
         "territorio",
+        "indicador",
         "fecha",
         ym["anio"].alias("anio"),
         ym["mes"].alias("mes"),
+        "valor",
+        round_half_even("__s12", 2).alias("__sum12"),
+        change_column("valor", w, 12, 2).alias("__chg12"),
+        month_end_column(w).alias("__last"),
+    )
+
+    def of(indicador: str) -> DataFrame:
+        return metrics.where(F.col("indicador") == indicador)
+
+    ipc = of("ipc_variacion_mensual").select(
+        "territorio",
+        "fecha",
+        "anio",
+        "mes",
         F.col("valor").alias("ipc_variacion_mensual"),
-        round_half_even("__s12", 2).alias("ipc_variacion_anual"),
+        F.col("__sum12").alias("ipc_variacion_anual"),
     )
-    imacec = cur.where(F.col("indicador") == "imacec_mensual").select(
+    imacec = of("imacec_mensual").select(
         "territorio",
         "fecha",
         F.col("valor").alias("indice_imacec"),
-        change_column("valor", w, 12, 2).alias("imacec_variacion_anual"),
+        F.col("__chg12").alias("imacec_variacion_anual"),
     )
-    months = ("serie_id", "territorio", "anio", "mes")
+    keys = ["territorio", "anio", "mes"]
 
     def month_end(indicador: str, out: str) -> DataFrame:
-        rows = cur.where(F.col("indicador") == indicador).select(
-            "serie_id", "territorio", "fecha", "valor", ym["anio"].alias("anio"), ym["mes"].alias("mes")
-        )
-        return last_value_per_month(rows, "valor", out, months).drop("serie_id")
+        return of(indicador).where(F.col("__last")).select(*keys, F.col("valor").alias(out))
 
-    keys = ["territorio", "anio", "mes"]
     return (
         ipc.join(imacec, ["territorio", "fecha"], "left")
         .join(month_end("uf_diario", "uf_fin_mes"), keys, "left")
