@@ -150,3 +150,12 @@ def test_published_views_answer_sql(spark, sf001):
     assert n == view_jobs.monthly_summary(spark, sf001).count()
     newest = spark.sql("SELECT max(fecha) FROM vw_ultimos_13_meses").first()[0]
     assert newest == spark.sql("SELECT max(fecha) FROM vw_resumen_mensual").first()[0]
+
+
+def test_command_line_writes_a_job_result(spark, sf001, workdir):
+    from tsindicators.__main__ import main
+
+    main(["uf_month_end", sf001, "--output", f"{workdir}/out"])
+    assert spark.read.parquet(f"{workdir}/out").count() == spark.read.parquet(f"{sf001}/uf_diario.parquet").selectExpr(
+        "territorio", "trunc(fecha, 'MM')"
+    ).distinct().count()
