@@ -95,3 +95,25 @@ def test_compaction_between_triggers_keeps_the_table(spark, sf001, workdir):
     assert_same_rows(jobs.read_current_values(spark, out), sf001, streams.STREAM_LATEST_VINTAGE_SQL)
     jobs.compact_current_values(spark, out)
     assert_same_rows(jobs.read_current_values(spark, out), sf001, streams.STREAM_LATEST_VINTAGE_SQL)
+
+
+def test_refreshed_tables_grow_by_exactly_the_appended_rows(spark, sf001, workdir):
+    out, ck = f"{workdir}/rf2", f"{workdir}/rf2ck"
+    stored = views.curated(spark, sf001)
+    jobs.refresh_stream(
+        spark,
+        streams.landing_glob(sf001, "responses"),
+        read_table(spark, sf001, "fetch_requests"),
+        read_table(spark, sf001, "series_catalog"),
+        stored,
+        out,
+        ck,
+    )
+    rows = jobs.read_refresh_rows(spark, out)
+    for table, df in stored.items():
+        refreshed = jobs.read_refreshed_table(spark, df, out, table)
+        assert refreshed.count() == df.count() + rows.where(F.col("tabla") == table).count()
+        # nothing appended lies at or before the territory's stored mark
+        marks = df.groupBy("territorio").agg(F.max("fecha").alias("hwm"))
+        late = refreshed.exceptAll(df.select(*refreshed.columns)).join(marks, "territorio").where("fecha <= hwm")
+        assert late.count() == 0

@@ -415,3 +415,12 @@ def refresh_stream(
 def read_refresh_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every row the streaming refresh appended, with the request that brought it."""
     return read_batches(spark, out_dir, "rows", APPENDED_SCHEMA).drop("batch")
+
+
+def read_refreshed_table(
+    spark: SparkSession, stored: DataFrame, out_dir: str, table: str
+) -> DataFrame:
+    """A curated table as the streaming refresh keeps it: stored rows plus every append."""
+    spec = SPECS_BY_TABLE[table]
+    appended = read_batches(spark, out_dir, f"appended/{table}", spec.schema).drop("batch")
+    return stored.select(*spec.columns).unionByName(appended)
