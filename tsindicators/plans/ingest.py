@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsindicators.sources import requests as req
@@ -97,17 +97,19 @@ def failed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return resp.failed_requests(*_tables(spark, base_dir, "fetch_requests", "responses"))
 
 
-def latest_run(spark: SparkSession, base_dir: str) -> int | None:
-    """Greatest run id among the requests: the default run of per-run jobs."""
-    return read_table(spark, base_dir, "fetch_requests").agg(F.max("run_id")).first()[0]
+def latest_run(spark: SparkSession, base_dir: str) -> Column:
+    """Greatest run id among the requests, as a scalar subquery: the default run."""
+    return read_table(spark, base_dir, "fetch_requests").agg(F.max("run_id")).scalar()
 
 
-def unrequested_series(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+def unrequested_series(
+    spark: SparkSession, base_dir: str, run_id: int | Column | None = None
+) -> DataFrame:
     """Active catalog series a run (default: the latest) never requested exactly."""
     catalog, requests = _tables(spark, base_dir, "series_catalog", "fetch_requests")
     if run_id is None:
         run_id = latest_run(spark, base_dir)
-    return req.unrequested_series(catalog, requests, -1 if run_id is None else run_id)
+    return req.unrequested_series(catalog, requests, run_id)
 
 
 # Distinct landed answers, and the 'Series.Obs' member of the valid ones.

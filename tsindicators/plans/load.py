@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import utc_date
@@ -118,7 +118,7 @@ def write_replay(spark: SparkSession, base_dir: str, target_dir: str) -> dict[st
     return written
 
 
-def _run_requests(requests: DataFrame, run_id: int) -> DataFrame:
+def _run_requests(requests: DataFrame, run_id: int | Column) -> DataFrame:
     return requests.where(F.col("run_id") == F.lit(run_id))
 
 
@@ -127,7 +127,7 @@ def refresh_report(
     responses: DataFrame,
     catalog: DataFrame,
     stored: dict[str, DataFrame],
-    run_id: int,
+    run_id: int | Column,
 ) -> DataFrame:
     """Outcome of every request of a run, judged against the marks before the run.
 
@@ -179,17 +179,13 @@ def refresh_report(
     )
 
 
-def latest_request_run(spark: SparkSession, base_dir: str) -> int | None:
-    """Run id of the newest request: the default run of a refresh."""
-    row = (
-        read_table(spark, base_dir, "fetch_requests")
-        .agg(F.max(F.struct("requested_at", "run_id")).alias("r"))
-        .first()
-    )
-    return row["r"]["run_id"] if row and row["r"] else None
+def latest_request_run(spark: SparkSession, base_dir: str) -> Column:
+    """Run id of the newest request, as a scalar subquery: the default run of a refresh."""
+    newest = F.max(F.struct("requested_at", "run_id"))["run_id"]
+    return read_table(spark, base_dir, "fetch_requests").agg(newest).scalar()
 
 
-def refresh_run(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+def refresh_run(spark: SparkSession, base_dir: str, run_id: int | Column | None = None) -> DataFrame:
     """Report of a whole refresh of one run (default: the newest), without writing."""
     if run_id is None:
         run_id = latest_request_run(spark, base_dir)
@@ -198,7 +194,7 @@ def refresh_run(spark: SparkSession, base_dir: str, run_id: int | None = None) -
         read_table(spark, base_dir, "responses"),
         read_table(spark, base_dir, "series_catalog"),
         curated(spark, base_dir),
-        -1 if run_id is None else run_id,
+        run_id,
     )
 
 

@@ -58,7 +58,7 @@ def series_freshness(spark: SparkSession, base_dir: str, as_of=None) -> DataFram
     """How current every active catalog series is, as of the newest download day by default."""
     obs = read_table(spark, base_dir, "observations")
     if as_of is None:
-        as_of = obs.agg(utc_date(F.max("descargado_en"))).first()[0]
+        as_of = obs.agg(utc_date(F.max("descargado_en"))).scalar()
     return quality.series_freshness(read_table(spark, base_dir, "series_catalog"), obs, as_of)
 
 

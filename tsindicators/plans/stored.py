@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import utc_date
@@ -52,18 +52,18 @@ def stored_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def latest_download_day(spark: SparkSession, base_dir: str) -> dt.date | None:
-    """UTC date of the newest download: the default 'as of' of rebuilds."""
+def latest_download_day(spark: SparkSession, base_dir: str) -> Column:
+    """UTC date of the newest download, as a scalar subquery: the default 'as of' of rebuilds."""
     obs = read_table(spark, base_dir, "observations")
-    return obs.agg(utc_date(F.max("descargado_en"))).first()[0]
+    return obs.agg(utc_date(F.max("descargado_en"))).scalar()
 
 
 def rebuild_uf_from_vintage(
-    spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None
+    spark: SparkSession, base_dir: str, as_of: dt.date | str | Column | None = None
 ) -> DataFrame:
     """Each territory's UF table restated from current values up to ``as_of``."""
     if as_of is None:
-        as_of = latest_download_day(spark, base_dir) or dt.date(1970, 1, 1)
+        as_of = latest_download_day(spark, base_dir)
     return stored.rebuild_uf(_current(spark, base_dir), _catalog(spark, base_dir), as_of)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsindicators.operators import views
@@ -29,22 +29,22 @@ def monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.publish(_summary(spark, base_dir), "vw_resumen_mensual")
 
 
-def latest_report_month(spark: SparkSession, base_dir: str) -> dt.date | None:
-    """Greatest stored consumer-price date: the default 'as of' of trailing reports."""
-    row = read_table(spark, base_dir, "ipc_mensual", missing_ok=True).agg(F.max("fecha")).first()
-    return row[0] if row else None
+def latest_report_month(spark: SparkSession, base_dir: str) -> Column:
+    """Greatest stored consumer-price date, as a scalar subquery: the default 'as of'."""
+    return read_table(spark, base_dir, "ipc_mensual", missing_ok=True).agg(F.max("fecha")).scalar()
 
 
 def trailing_13_months(
-    spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None
+    spark: SparkSession, base_dir: str, as_of: dt.date | str | Column | None = None
 ) -> DataFrame:
     """The monthly summary of the last 13 calendar months before ``as_of``, newest first.
 
     ``as_of`` defaults to the latest stored consumer-price month, never the
-    machine clock, so a report is reproducible from the tables alone.
+    machine clock, so a report is reproducible from the tables alone; the
+    default is a scalar subquery, so building the report runs no job.
     """
     if as_of is None:
-        as_of = latest_report_month(spark, base_dir) or dt.date(1970, 1, 1)
+        as_of = latest_report_month(spark, base_dir)
     out = views.trailing_months(_summary(spark, base_dir, sort=False), as_of)
     return views.publish(out, "vw_ultimos_13_meses")
 
