@@ -20,17 +20,18 @@ def _col(c: str | Column) -> Column:
 
 POS_INF, NEG_INF = float("inf"), float("-inf")
 
+# Magnitude from which a double no longer fits the exact decimal (28 integer
+# digits); such a value makes its sum NaN rather than a silently wrong number.
+EXACT_LIMIT = 1e27
+
 
 def exact(c: str | Column, dtype: T.DecimalType = EXACT_TYPE) -> Column:
-    """A finite double as a decimal, so that sums of it are exact; infinities give 0.
+    """A finite double as a decimal, so that sums of it are exact; infinities give null.
 
-    Infinities cannot be decimals; callers account for them with
-    ``ieee_total``, which restores IEEE results from their counts.
+    Infinities (and values beyond ``EXACT_LIMIT``) cannot be these decimals,
+    so sums skip them; callers account for them with ``ieee_total``.
     """
-    x = _col(c)
-    return F.when((x == F.lit(POS_INF)) | (x == F.lit(NEG_INF)), F.lit(0).cast(dtype)).otherwise(
-        x.cast(dtype)
-    )
+    return _col(c).try_cast(dtype)
 
 
 def ieee_total(exact_sum: Column, n_pos_inf: Column, n_neg_inf: Column) -> Column:
@@ -48,10 +49,17 @@ def ieee_total(exact_sum: Column, n_pos_inf: Column, n_neg_inf: Column) -> Colum
 
 
 def exact_total(c: str | Column) -> Column:
-    """Aggregate: exact sum of a double column, with IEEE results for infinities."""
+    """Aggregate: exact sum of a double column, with IEEE results for infinities.
+
+    A finite value too large for the exact decimal counts as both infinities,
+    so the sum is NaN instead of silently leaving it out.
+    """
     x = _col(c)
+    huge = F.count_if((F.abs(x) >= F.lit(EXACT_LIMIT)) & (F.abs(x) < F.lit(POS_INF)))
     return ieee_total(
-        F.sum(exact(x)), F.count_if(x == F.lit(POS_INF)), F.count_if(x == F.lit(NEG_INF))
+        F.sum(exact(x)),
+        F.count_if(x == F.lit(POS_INF)) + huge,
+        F.count_if(x == F.lit(NEG_INF)) + huge,
     )
 
 
