@@ -34,7 +34,17 @@ def find_job(name: str):
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
             return job
-    raise SystemExit(f"unknown job: {name}")
+    known = sorted(
+        {
+            n
+            for mod in MODULES
+            for n, f in vars(importlib.import_module(f"tsindicators.plans.{mod}")).items()
+            if callable(f)
+            and getattr(f, "__module__", "") == f"tsindicators.plans.{mod}"
+            and not n.startswith("_")
+        }
+    )
+    raise SystemExit(f"unknown job: {name}; jobs: {', '.join(known)}")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,9 @@ from tsindicators.sources.tables import path_exists
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Upper bound for "the latest micro-batch so far" lookups.
+ANY_BATCH = sys.maxsize
+
 
 def batch_dir(out_dir: str, name: str, batch_id: int) -> str:
     """Folder of one micro-batch's output of one stream."""
@@ -148,7 +152,7 @@ def current_values_stream(
 
 def _download_date_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Download-date rows of the latest compacted snapshot plus every later micro-batch."""
-    upto = latest_batch_before(spark, out_dir, "compacted", 2**62)
+    upto = latest_batch_before(spark, out_dir, "compacted", ANY_BATCH)
     rows = read_batches(spark, out_dir, "download_dates", DOWNLOAD_DATE_SCHEMA)
     if upto is None:
         return rows.drop("batch")
@@ -170,7 +174,7 @@ def compact_current_values(spark: SparkSession, out_dir: str) -> int | None:
     triggers; a compaction interrupted midway leaves the previous snapshot
     in use.
     """
-    last = latest_batch_before(spark, out_dir, "download_dates", 2**62)
+    last = latest_batch_before(spark, out_dir, "download_dates", ANY_BATCH)
     if last is None:
         return None
     merged = _merge_download_dates(_download_date_rows(spark, out_dir))
