@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_64_intdigest
 
@@ -65,3 +66,10 @@ def slices(batches: Iterator, rows: int) -> Iterator:
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows]
+
+
+def folder(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of a folder and the folder's path in it."""
+    if uri.startswith("file:"):
+        uri = "/" + uri[5:].lstrip("/")
+    return FileSystem.from_uri(uri)

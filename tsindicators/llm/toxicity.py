@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pandas as pd
@@ -26,33 +26,23 @@ from tsindicators.session import shared_dir
 STEMS = (4, 5)
 
 
-class Features(dict):
-    """The features of each token: its word without punctuation and the stems shorter than it.
+def features(token: str) -> tuple[str, ...]:
+    """The word of a token without punctuation, and the stems that are shorter than it."""
+    word = token if token.isalpha() else "".join(c for c in token if c.isalpha())
+    return (word, *[word[:n] + "*" for n in STEMS if len(word) > n]) if word else ()
 
-    Up to ``limit`` tokens are remembered.
-    """
-
-    limit = 300_000
 
-    def __missing__(self, token: str) -> tuple[str, ...]:
-        if len(self) >= self.limit:
-            self.clear()
-        word = "".join(filter(str.isalpha, token))
-        found = (word, *(word[:n] + "*" for n in STEMS if len(word) > n)) if word else ()
-        self[token] = found
-        return found
+class Remembered(dict):
+    """Results of a function of one token, kept for up to ``limit`` tokens."""
 
-
-class Scores(Features):
-    """Log-odds of each token: the highest of its features, 0 for unmarked ones."""
-
-    def __init__(self, odds: dict[str, float]):
+    def __init__(self, function: Callable[[str], object], limit: int = 300_000):
         super().__init__()
-        self.odds = odds
+        self.function, self.limit = function, limit
 
-    def __missing__(self, token: str) -> float:
-        found = max((self.odds.get(f, 0.0) for f in super().__missing__(token)), default=0.0)
-        self[token] = found
+    def __missing__(self, token: str) -> object:
+        if len(self) >= self.limit:
+            self.clear()
+        found = self[token] = self.function(token)
         return found
 
 
@@ -60,12 +50,12 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
     """How many toxic and other texts hold each feature, and in the row '' how many there are."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features = Features()
+        known = Remembered(features)
         sums = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 tokens = set((text or "").lower().split())
-                sums[int(toxic)].update({"", *chain.from_iterable(map(features.__getitem__, tokens))})
+                sums[int(toxic)].update({"", *chain.from_iterable(map(known.__getitem__, tokens))})
                 if len(sums[0]) + len(sums[1]) > 1_000_000:
                     yield table(sums)
                     sums = (Counter(), Counter())
@@ -137,7 +127,8 @@ def passages(docs: DataFrame, words: dict[str, float], gap: float = 0.05) -> Dat
     sent = docs.sparkSession.sparkContext.broadcast(words)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scores = Scores(sent.value)
+        odds = sent.value
+        scores = Remembered(lambda token: max([odds[f] for f in features(token) if f in odds], default=0.0))
         for batch in batches:
             rows = []
             for text in batch["text"]:
