@@ -24,7 +24,8 @@ from tsindicators.llm.corpus import MIX, mix, read_corpus
 
 ANCHOR = 24
 CHUNK_BYTES = 4_000_000
-RUN = ["bucket", "shared", "rest", "left", "docs", "keys", "at", "doc_id", "row", "spans"]
+CHUNK_ROWS = 60_000
+RUN = ["bucket", "shared", "rest", "left", "owners", "at", "ranks", "keys", "row", "spans"]
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -80,19 +81,19 @@ def in_chunks(batches: Iterator[pd.DataFrame], span: int) -> Iterator[tuple[pd.D
     """Rows of the batches with their texts, about ``CHUNK_BYTES`` at a time."""
     for batch in batches:
         texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
-        ends = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+        ends = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES + np.arange(len(texts)) // CHUNK_ROWS
         for part in np.unique(ends):
             rows = np.flatnonzero(ends == part)
             yield batch.iloc[rows], Chunk(texts[rows[0] : rows[-1] + 1], span)
 
 
-def _by_document(docs: np.ndarray, rows: np.ndarray, values: np.ndarray, name: str) -> pd.DataFrame:
+def _by_document(keys: np.ndarray, values: np.ndarray, name: str) -> pd.DataFrame:
     """One row per document with its values packed."""
-    order = np.lexsort((rows, docs))
-    docs, rows, values = docs[order], rows[order], values[order]
-    new = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1) | np.diff(rows, prepend=rows[:1] - 1))
-    packed = [v.tobytes() for v in np.split(values, new[1:])] if len(docs) else []
-    return pd.DataFrame({"doc_id": docs[new], "row": rows[new], name: packed})
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    new = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    packed = [v.tobytes() for v in np.split(values, new[1:])] if len(keys) else []
+    return pd.DataFrame({"row": keys[new], name: packed})
 
 
 def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame:
@@ -107,10 +108,9 @@ def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame
     fresh = (np.diff(grams, prepend=grams[:1] ^ np.uint64(1)) != 0) | (np.diff(owners, prepend=-1) != 0)
     grams, owners = grams[fresh], owners[fresh]
     first = np.diff(grams, prepend=grams[:1] ^ np.uint64(1)) != 0
-    shared = np.zeros(len(grams), bool)
-    if len(grams):
-        shared = np.repeat(np.diff(np.append(np.flatnonzero(first), len(grams))) > 1, np.diff(np.append(np.flatnonzero(first), len(grams))))
-    docs, keys = rows["doc_id"].to_numpy(np.int64), rows["row"].to_numpy(np.int64)
+    counts = np.diff(np.append(np.flatnonzero(first), len(grams)))
+    shared = np.repeat(counts > 1, counts)
+    keys = rows["row"].to_numpy(np.int64)
     found = []
     for known, mask in ((False, first), (True, shared)):
         bucket = (grams[mask] % np.uint64(buckets)).astype(np.int64)
@@ -121,32 +121,26 @@ def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame
             part = slice(ends[b], ends[b + 1])
             held, index = np.unique(kept_owners[part], return_inverse=True)
             packed = kept_grams[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-            found.append((b, known, docs[held].tobytes(), keys[held].tobytes(), index.astype(np.uint32).tobytes(), packed))
-    return pd.DataFrame(found, columns=["bucket", "known", "docs", "keys", "owners", "grams"])
+            found.append((b, known, keys[held].tobytes(), index.astype(np.uint16).tobytes(), packed))
+    return pd.DataFrame(found, columns=["bucket", "known", "keys", "owners", "grams"])
 
 
 def repeated_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
     """The anchors of a bucket that at least two documents hold, by document."""
-    owners, docs, keys, grams, known = [], [], [], [], []
-    base = 0
+    holders, grams, known = [], [], []
     for row in bucket.itertuples():
-        held = np.frombuffer(row.docs, np.int64)
-        docs.append(held)
-        keys.append(np.frombuffer(row.keys, np.int64))
-        owners.append(np.frombuffer(row.owners, np.uint32).astype(np.int64) + base)
-        wide = np.zeros((len(owners[-1]), 8), np.uint8)
+        holders.append(np.frombuffer(row.keys, np.int64)[np.frombuffer(row.owners, np.uint16)])
+        wide = np.zeros((len(holders[-1]), 8), np.uint8)
         wide[:, :6] = np.frombuffer(row.grams, np.uint8).reshape(-1, 6)
         grams.append(wide.view("<u8").ravel())
         known.append(np.full(len(wide), row.known))
-        base += len(held)
-    owner, gram, sure = np.concatenate(owners), np.concatenate(grams), np.concatenate(known)
+    owner, gram, sure = np.concatenate(holders), np.concatenate(grams), np.concatenate(known)
     order = np.argsort(gram, kind="stable")
     owner, gram, sure = owner[order], gram[order], sure[order]
     new = np.flatnonzero(np.diff(gram, prepend=gram[:1] ^ np.uint64(1)))
     counts = np.add.reduceat((~sure).astype(np.int64), new)
     chosen = sure | np.repeat(counts > 1, np.diff(np.append(new, len(gram))))
-    owner, gram = owner[chosen], gram[chosen]
-    return _by_document(np.concatenate(docs)[owner], np.concatenate(keys)[owner], gram, "grams")
+    return _by_document(owner[chosen], gram[chosen], "grams")
 
 
 def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> Iterator[pd.DataFrame]:
@@ -166,12 +160,12 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
     here = np.isin(mark(chunk.grams, chunk.owners), mark(wanted, owner))
     places, grams, owners = chunk.places[here], chunk.grams[here], chunk.owners[here]
     text = sliding_window_view(chunk.data, before + span)[places - before]
-    docs, keys = rows["doc_id"].to_numpy(np.int64)[owners], rows["row"].to_numpy(np.int64)[owners]
+    ranks, keys = rows["rank"].to_numpy(np.int64), rows["row"].to_numpy(np.int64)
     at = places - chunk.starts[owners]
     whole = np.ascontiguousarray(np.concatenate([text[:, before:], text[:, before - 1 :: -1] if before else text[:, :0]], axis=1))
     bucket = (grams % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((docs, whole.view(f"S{before + span}").ravel(), bucket))
-    whole, docs, keys, at, bucket = whole[order], docs[order], keys[order], at[order], bucket[order]
+    order = np.lexsort((ranks[owners], whole.view(f"S{before + span}").ravel(), bucket))
+    whole, owners, at, bucket = whole[order], owners[order], at[order], bucket[order]
     if not len(whole):
         return
     same = np.ones((len(whole), before + span), bool)
@@ -180,14 +174,14 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
     common = np.where(same.all(1), before + span, np.argmin(same, axis=1))
     leader = (common < before + span) | (np.diff(bucket, prepend=-1) != 0)
     lead = np.maximum.accumulate(np.where(leader, np.arange(len(whole)), 0))
-    later = docs > docs[lead]
+    later = ranks[owners] > ranks[owners[lead]]
     if later.any():
         left = np.minimum(before, at[later])
         right = np.count_nonzero(whole[later][:, :span], axis=1)
         spans = np.stack([at[later] - left, at[later] + right], axis=1)
-        known = _by_document(docs[later], keys[later], spans, "spans")
+        known = _by_document(keys[owners[later]], spans, "spans")
         yield known.assign(bucket=-1 - known["row"] % buckets)
-    whole, docs, keys, at, bucket = whole[leader], docs[leader], keys[leader], at[leader], bucket[leader]
+    whole, owners, at, bucket = whole[leader], owners[leader], at[leader], bucket[leader]
     common = np.minimum(common[leader], span)
     ends = np.searchsorted(bucket, np.arange(buckets + 1))
     columns = np.arange(span)
@@ -197,11 +191,10 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
         shared = common[part].copy()
         shared[0] = 0
         rest = whole[part, :span][columns >= shared[:, None]]
-        found.append(
-            (b, shared.astype(np.uint8).tobytes(), rest.tobytes(), whole[part, span:].tobytes(), docs[part].tobytes(),
-             keys[part].tobytes(), at[part].tobytes())
-        )
-    yield pd.DataFrame(found, columns=["bucket", "shared", "rest", "left", "docs", "keys", "at"])
+        held, index = np.unique(owners[part], return_inverse=True)
+        coded = (shared.astype(np.uint8), rest, whole[part, span:], index.astype(np.uint16), at[part].astype(np.uint32))
+        found.append((b, *(c.tobytes() for c in (*coded, ranks[held], keys[held]))))
+    yield pd.DataFrame(found, columns=RUN[:8])
 
 
 def merge(runs: list[list[int]], shared: list[list[int]], size: int) -> tuple[list[int], list[int], list[int]]:
@@ -277,9 +270,13 @@ def earlier_passages(bucket: pd.DataFrame, span: int) -> pd.DataFrame:
     from_run, from_place, common = merge(runs, shares, span)
     firsts = np.concatenate([[0], np.cumsum([len(r) for r in runs])])
     order = firsts[np.array(from_run)] + np.array(from_place)
-    column = lambda name, kind: np.frombuffer(b"".join(bucket[name]), kind)
-    left = column("left", np.uint8).reshape(-1, before)[order]
-    docs, keys, at = column("docs", np.int64)[order], column("keys", np.int64)[order], column("at", np.int64)[order]
+    left = np.frombuffer(b"".join(bucket["left"]), np.uint8).reshape(-1, before)[order]
+    at = np.frombuffer(b"".join(bucket["at"]), np.uint32).astype(np.int64)[order]
+    owners = [np.frombuffer(o, np.uint16) for o in bucket["owners"]]
+    docs, keys = (
+        np.concatenate([np.frombuffer(t, np.int64)[o] for t, o in zip(bucket[name], owners, strict=True)])[order]
+        for name in ("ranks", "keys")
+    )
     common = np.array(common)
     # Bytes from the anchor to the end of the document, up to span.
     right = np.array([span - _zeros_at_end(runs[r][p]) for r, p in zip(from_run, from_place, strict=True)])
@@ -301,7 +298,7 @@ def earlier_passages(bucket: pd.DataFrame, span: int) -> pd.DataFrame:
         high[hit] = back
     found = low >= 0
     spans = np.stack([at - high, at + span - low], axis=1)[found]
-    return _by_document(docs[found], keys[found], spans, "spans")
+    return _by_document(keys[found], spans, "spans")
 
 
 def _zeros_at_end(number: int) -> int:
@@ -314,14 +311,17 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     A byte is removed if it lies in ``span`` bytes that also occur in a document
     with a smaller ``doc_id``, in the documents as given. Texts are UTF-8; null
     counts as empty. One row per input row. Rows of one ``doc_id`` do not remove
-    anything from each other; rows without one neither lose nor remove anything.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    anything from each other; rows without one come after all others. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    usable = texts.where("doc_id is not null")
+    doc_id, text = F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))
+    # Keys without nulls need no filter, so both joins read one exchange of the texts.
+    texts = docs.select(
+        doc_id.alias("doc_id"),
+        text.alias("text"),
+        F.coalesce(doc_id, F.lit(2**63 - 1)).alias("rank"),
+        F.xxhash64(doc_id, text).alias("row"),
+    )
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, chunk in in_chunks(batches, span):
@@ -334,7 +334,7 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
 
     def merged(bucket: pd.DataFrame) -> pd.DataFrame:
         if bucket["bucket"].iloc[0] < 0:
-            return bucket[["doc_id", "row", "spans"]]
+            return bucket[["row", "spans"]]
         return earlier_passages(bucket, span)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -346,23 +346,21 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    held = usable.mapInPandas(
-        anchored, "bucket int, known boolean, docs binary, keys binary, owners binary, grams binary"
-    )
+    held = texts.mapInPandas(anchored, "bucket int, known boolean, keys binary, owners binary, grams binary")
     repeated = (
         held.groupBy("bucket")
-        .applyInPandas(repeated_anchors, "doc_id long, row long, grams binary")
-        .groupBy("doc_id", "row")
+        .applyInPandas(repeated_anchors, "row long, grams binary")
+        .groupBy("row")
         .agg(F.collect_list("grams").alias("grams"))
     )
-    runs = texts.join(repeated, ["doc_id", "row"]).mapInPandas(
+    runs = texts.join(repeated, "row").mapInPandas(
         coded,
-        "bucket long, shared binary, rest binary, left binary, docs binary, keys binary, at binary, "
-        "doc_id long, row long, spans binary",
+        "bucket long, shared binary, rest binary, left binary, owners binary, at binary, ranks binary, keys binary, "
+        "row long, spans binary",
     )
-    spans = runs.groupBy("bucket").applyInPandas(merged, "doc_id long, row long, spans binary")
-    spans = spans.groupBy("doc_id", "row").agg(F.collect_list("spans").alias("spans"))
-    return texts.join(spans, ["doc_id", "row"], "left").mapInPandas(
+    spans = runs.groupBy("bucket").applyInPandas(merged, "row long, spans binary")
+    spans = spans.groupBy("row").agg(F.collect_list("spans").alias("spans"))
+    return texts.join(spans, "row", "left").mapInPandas(
         finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
