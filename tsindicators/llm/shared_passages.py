@@ -20,6 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zstandard import compress, decompress
+
 from tsindicators.llm.corpus import MIX, mix, read_corpus
 
 ANCHOR = 24
@@ -28,6 +30,19 @@ CHUNK_ROWS = 60_000
 RUN = ["bucket", "shared", "rest", "left", "owners", "at", "ranks", "keys", "row", "spans"]
 
 
+def packed(values: np.ndarray | bytes) -> bytes:
+    """Compressed bytes of an array, those of equal weight side by side."""
+    if isinstance(values, np.ndarray):
+        values = values.view(np.uint8).reshape(len(values), -1).T.tobytes() if values.ndim == 1 else values.tobytes()
+    return compress(values, 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The one-dimensional array that was packed."""
+    planes = np.frombuffer(decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     """Smallest or largest of each ``size`` neighbours."""
     width = 1
@@ -92,8 +107,8 @@ def _by_document(keys: np.ndarray, values: np.ndarray, name: str) -> pd.DataFram
     order = np.argsort(keys, kind="stable")
     keys, values = keys[order], values[order]
     new = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-    packed = [v.tobytes() for v in np.split(values, new[1:])] if len(keys) else []
-    return pd.DataFrame({"row": keys[new], name: packed})
+    parts = [v.tobytes() for v in np.split(values, new[1:])] if len(keys) else []
+    return pd.DataFrame({"row": keys[new], name: parts})
 
 
 def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame:
@@ -120,8 +135,7 @@ def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame
         for b in np.flatnonzero(np.diff(ends)):
             part = slice(ends[b], ends[b + 1])
             held, index = np.unique(kept_owners[part], return_inverse=True)
-            packed = kept_grams[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-            found.append((b, known, keys[held].tobytes(), index.astype(np.uint16).tobytes(), packed))
+            found.append((b, known, packed(keys[held]), packed(index.astype(np.uint16)), packed(kept_grams[part])))
     return pd.DataFrame(found, columns=["bucket", "known", "keys", "owners", "grams"])
 
 
@@ -129,11 +143,9 @@ def repeated_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
     """The anchors of a bucket that at least two documents hold, by document."""
     holders, grams, known = [], [], []
     for row in bucket.itertuples():
-        holders.append(np.frombuffer(row.keys, np.int64)[np.frombuffer(row.owners, np.uint16)])
-        wide = np.zeros((len(holders[-1]), 8), np.uint8)
-        wide[:, :6] = np.frombuffer(row.grams, np.uint8).reshape(-1, 6)
-        grams.append(wide.view("<u8").ravel())
-        known.append(np.full(len(wide), row.known))
+        holders.append(unpacked(row.keys, np.int64)[unpacked(row.owners, np.uint16)])
+        grams.append(unpacked(row.grams, np.uint64))
+        known.append(np.full(len(grams[-1]), row.known))
     owner, gram, sure = np.concatenate(holders), np.concatenate(grams), np.concatenate(known)
     order = np.argsort(gram, kind="stable")
     owner, gram, sure = owner[order], gram[order], sure[order]
@@ -193,7 +205,7 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
         rest = whole[part, :span][columns >= shared[:, None]]
         held, index = np.unique(owners[part], return_inverse=True)
         coded = (shared.astype(np.uint8), rest, whole[part, span:], index.astype(np.uint16), at[part].astype(np.uint32))
-        found.append((b, *(c.tobytes() for c in (*coded, ranks[held], keys[held]))))
+        found.append((b, *map(packed, (*coded, ranks[held], keys[held]))))
     yield pd.DataFrame(found, columns=RUN[:8])
 
 
@@ -261,20 +273,21 @@ def earlier_passages(bucket: pd.DataFrame, span: int) -> pd.DataFrame:
     runs, shares = [], []
     for row in bucket.itertuples():
         run, at, last = [], 0, b""
-        for share in row.shared:
-            last = last[:share] + row.rest[at : at + span - share]
+        shared, rest = unpacked(row.shared, np.uint8).tolist(), decompress(row.rest)
+        for share in shared:
+            last = last[:share] + rest[at : at + span - share]
             at += span - share
             run.append(int.from_bytes(last, "big"))
         runs.append(run)
-        shares.append(list(row.shared))
+        shares.append(shared)
     from_run, from_place, common = merge(runs, shares, span)
     firsts = np.concatenate([[0], np.cumsum([len(r) for r in runs])])
     order = firsts[np.array(from_run)] + np.array(from_place)
-    left = np.frombuffer(b"".join(bucket["left"]), np.uint8).reshape(-1, before)[order]
-    at = np.frombuffer(b"".join(bucket["at"]), np.uint32).astype(np.int64)[order]
-    owners = [np.frombuffer(o, np.uint16) for o in bucket["owners"]]
+    left = np.frombuffer(b"".join(map(decompress, bucket["left"])), np.uint8).reshape(-1, before)[order]
+    at = np.concatenate([unpacked(a, np.uint32) for a in bucket["at"]]).astype(np.int64)[order]
+    owners = [unpacked(o, np.uint16) for o in bucket["owners"]]
     docs, keys = (
-        np.concatenate([np.frombuffer(t, np.int64)[o] for t, o in zip(bucket[name], owners, strict=True)])[order]
+        np.concatenate([unpacked(t, np.int64)[o] for t, o in zip(bucket[name], owners, strict=True)])[order]
         for name in ("ranks", "keys")
     )
     common = np.array(common)
@@ -365,10 +378,10 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     )
 
 
-def without(text: bytes, packed: list[bytes] | None) -> tuple[int, int, int, str]:
+def without(text: bytes, removed: list[bytes] | None) -> tuple[int, int, int, str]:
     """Size of a text, bytes and stretches removed, and digest of the rest."""
     parts, at, cut, count, end = [], 0, 0, 0, -1
-    spans = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2).tolist() if packed is not None else []
+    spans = np.frombuffer(b"".join(removed), np.int64).reshape(-1, 2).tolist() if removed is not None else []
     for a, b in sorted(spans):
         count += a > end
         if b > at:
