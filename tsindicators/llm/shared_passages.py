@@ -27,7 +27,7 @@ from tsindicators.llm.corpus import MIX, mix, read_corpus
 ANCHOR = 24
 CHUNK_BYTES = 4_000_000
 CHUNK_ROWS = 60_000
-RUN = ["bucket", "shared", "rest", "left", "owners", "at", "ranks", "keys", "row", "spans"]
+RUN = ["bucket", "shared", "rest", "left", "owners", "at", "ranks", "keys", "values"]
 
 
 def packed(values: np.ndarray | bytes) -> bytes:
@@ -102,13 +102,25 @@ def in_chunks(batches: Iterator[pd.DataFrame], span: int) -> Iterator[tuple[pd.D
             yield batch.iloc[rows], Chunk(texts[rows[0] : rows[-1] + 1], span)
 
 
-def _by_document(keys: np.ndarray, values: np.ndarray, name: str) -> pd.DataFrame:
-    """One row per document with its values packed."""
+def shelved(keys: np.ndarray, values: np.ndarray, shelves: int) -> pd.DataFrame:
+    """Values of documents on their way back to them: one row for each shelf of documents."""
+    shelf = keys % shelves
+    order = np.lexsort((keys, shelf))
+    keys, values = keys[order], values[order]
+    ends = np.searchsorted(shelf[order], np.arange(shelves + 1))
+    parts = [(b, slice(ends[b], ends[b + 1])) for b in np.flatnonzero(np.diff(ends))]
+    rows = [(b, packed(keys[part]), packed(values[part].ravel())) for b, part in parts]
+    return pd.DataFrame(rows, columns=["shelf", "keys", "values"])
+
+
+def by_document(shelf: pd.DataFrame) -> pd.DataFrame:
+    """The values of each document of a shelf, packed in one row."""
+    keys = np.concatenate([unpacked(k, np.int64) for k in shelf["keys"]])
+    values = np.concatenate([unpacked(v, np.int64) for v in shelf["values"]]).reshape(len(keys), -1)
     order = np.argsort(keys, kind="stable")
     keys, values = keys[order], values[order]
-    new = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-    parts = [v.tobytes() for v in np.split(values, new[1:])] if len(keys) else []
-    return pd.DataFrame({"row": keys[new], name: parts})
+    new = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ 1))
+    return pd.DataFrame({"row": keys[new], "values": [v.tobytes() for v in np.split(values, new[1:])]})
 
 
 def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame:
@@ -139,8 +151,8 @@ def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame
     return pd.DataFrame(found, columns=["bucket", "known", "keys", "owners", "grams"])
 
 
-def repeated_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
-    """The anchors of a bucket that at least two documents hold, by document."""
+def repeated_anchors(bucket: pd.DataFrame, shelves: int) -> pd.DataFrame:
+    """The anchors of a bucket that at least two documents hold, for these documents."""
     holders, grams, known = [], [], []
     for row in bucket.itertuples():
         holders.append(unpacked(row.keys, np.int64)[unpacked(row.owners, np.uint16)])
@@ -152,7 +164,7 @@ def repeated_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
     new = np.flatnonzero(np.diff(gram, prepend=gram[:1] ^ np.uint64(1)))
     counts = np.add.reduceat((~sure).astype(np.int64), new)
     chosen = sure | np.repeat(counts > 1, np.diff(np.append(new, len(gram))))
-    return _by_document(owner[chosen], gram[chosen], "grams")
+    return shelved(owner[chosen], gram[chosen], shelves)
 
 
 def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> Iterator[pd.DataFrame]:
@@ -164,9 +176,8 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
     others' bytes occurred before.
     """
     before = span - ANCHOR
-    listed = [np.frombuffer(b"".join(g), np.uint64) for g in rows["grams"]]
-    wanted = np.concatenate([np.unique(g) for g in listed])
-    owner = np.repeat(np.arange(len(listed)), [len(np.unique(g)) for g in listed])
+    listed = [np.frombuffer(g, np.uint64) for g in rows["values"]]
+    wanted, owner = np.concatenate(listed), np.repeat(np.arange(len(listed)), [len(g) for g in listed])
     # One number for a document and an anchor, to look up pairs.
     mark = lambda grams, owners: mix(grams + owners.astype(np.uint64) * MIX)
     here = np.isin(mark(chunk.grams, chunk.owners), mark(wanted, owner))
@@ -191,8 +202,8 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
         left = np.minimum(before, at[later])
         right = np.count_nonzero(whole[later][:, :span], axis=1)
         spans = np.stack([at[later] - left, at[later] + right], axis=1)
-        known = _by_document(keys[owners[later]], spans, "spans")
-        yield known.assign(bucket=-1 - known["row"] % buckets)
+        known = shelved(keys[owners[later]], spans, buckets)
+        yield known.assign(bucket=-1 - known["shelf"])
     whole, owners, at, bucket = whole[leader], owners[leader], at[leader], bucket[leader]
     common = np.minimum(common[leader], span)
     ends = np.searchsorted(bucket, np.arange(buckets + 1))
@@ -206,7 +217,7 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
         held, index = np.unique(owners[part], return_inverse=True)
         coded = (shared.astype(np.uint8), rest, whole[part, span:], index.astype(np.uint16), at[part].astype(np.uint32))
         found.append((b, *map(packed, (*coded, ranks[held], keys[held]))))
-    yield pd.DataFrame(found, columns=RUN[:8])
+    yield pd.DataFrame(found, columns=RUN[:-1])
 
 
 def merge(runs: list[list[int]], shared: list[list[int]], size: int) -> tuple[list[int], list[int], list[int]]:
@@ -267,7 +278,7 @@ def merge(runs: list[list[int]], shared: list[list[int]], size: int) -> tuple[li
     return from_run, from_place, common
 
 
-def earlier_passages(bucket: pd.DataFrame, span: int) -> pd.DataFrame:
+def earlier_passages(bucket: pd.DataFrame, span: int, shelves: int) -> pd.DataFrame:
     """Stretches of the suffixes of a bucket that occurred in a document with a smaller id."""
     before = span - ANCHOR
     runs, shares = [], []
@@ -311,7 +322,7 @@ def earlier_passages(bucket: pd.DataFrame, span: int) -> pd.DataFrame:
         high[hit] = back
     found = low >= 0
     spans = np.stack([at - high, at + span - low], axis=1)[found]
-    return _by_document(keys[found], spans, "spans")
+    return shelved(keys[found], spans, shelves)
 
 
 def _zeros_at_end(number: int) -> int:
@@ -347,41 +358,38 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
 
     def merged(bucket: pd.DataFrame) -> pd.DataFrame:
         if bucket["bucket"].iloc[0] < 0:
-            return bucket[["row", "spans"]]
-        return earlier_passages(bucket, span)
+            return bucket[["keys", "values"]].assign(shelf=-1 - bucket["bucket"])
+        return earlier_passages(bucket, span, buckets)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = pd.DataFrame(
-                [without(t.encode("utf-8", "surrogatepass"), s) for t, s in zip(batch["text"], batch["spans"], strict=True)],
+                [without(t.encode("utf-8", "surrogatepass"), s) for t, s in zip(batch["text"], batch["values"], strict=True)],
                 columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
     held = texts.mapInPandas(anchored, "bucket int, known boolean, keys binary, owners binary, grams binary")
-    repeated = (
-        held.groupBy("bucket")
-        .applyInPandas(repeated_anchors, "row long, grams binary")
-        .groupBy("row")
-        .agg(F.collect_list("grams").alias("grams"))
-    )
+    back = "shelf long, keys binary, values binary"
+    repeated = held.groupBy("bucket").applyInPandas(lambda b: repeated_anchors(b, buckets), back)
+    repeated = repeated.groupBy("shelf").applyInPandas(by_document, "row long, values binary")
     runs = texts.join(repeated, "row").mapInPandas(
         coded,
         "bucket long, shared binary, rest binary, left binary, owners binary, at binary, ranks binary, keys binary, "
-        "row long, spans binary",
+        "values binary",
     )
-    spans = runs.groupBy("bucket").applyInPandas(merged, "row long, spans binary")
-    spans = spans.groupBy("row").agg(F.collect_list("spans").alias("spans"))
+    spans = runs.groupBy("bucket").applyInPandas(merged, back)
+    spans = spans.groupBy("shelf").applyInPandas(by_document, "row long, values binary")
     return texts.join(spans, "row", "left").mapInPandas(
         finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
 
-def without(text: bytes, removed: list[bytes] | None) -> tuple[int, int, int, str]:
+def without(text: bytes, removed: bytes | None) -> tuple[int, int, int, str]:
     """Size of a text, bytes and stretches removed, and digest of the rest."""
     parts, at, cut, count, end = [], 0, 0, 0, -1
-    spans = np.frombuffer(b"".join(removed), np.int64).reshape(-1, 2).tolist() if removed is not None else []
+    spans = np.frombuffer(removed, np.int64).reshape(-1, 2).tolist() if removed is not None else []
     for a, b in sorted(spans):
         count += a > end
         if b > at:
