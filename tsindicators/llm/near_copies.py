@@ -2,15 +2,17 @@
 
 Equal sets are compared once. Two sets that overlap enough share one of the
 rarest n-grams of either, so only sets under a common rare n-gram meet. All of
-them gather at the smallest such document, in blocks, and are described by how
-they differ from one of them: how much two sets share then follows from two
-short differences instead of two long sets.
+them gather at the smallest such document, in blocks. Counts of their n-grams by hash already tell
+most sets apart. The rest are described by how they differ from one of them: how
+much two sets share then follows from two short differences instead of two long
+sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -60,6 +62,35 @@ def rarest(grams: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     return grams[order[:needed]]
 
 
+def profile(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams of a set have each first byte, 255 at most.
+
+    Two sets differ in at least as many n-grams as their profiles add up to.
+    """
+    return np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8)
+
+
+def promising(sizes: np.ndarray, profiles: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, judged by their profiles."""
+    found = np.zeros(len(sizes), bool)
+    order = np.argsort(sizes, kind="stable")
+    sizes, profiles = sizes[order], profiles[order].astype(np.int16)
+    for k in range(1, len(sizes)):
+        first = np.searchsorted(sizes, -(-percent * sizes[k] // 100))
+        apart = np.abs(profiles[first:k] - profiles[k]).sum(1, dtype=np.int64)
+        near = (100 + percent) * apart <= (100 - percent) * (sizes[first:k] + sizes[k])
+        found[first:k] |= near
+        found[k] |= near.any()
+    return order[found]
+
+
+def by_key(batches: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple[str, list[tuple]]]:
+    """Each key of rows sorted by ``key`` with the rows' values; keys may span batches."""
+    rows = chain.from_iterable(zip(b["key"], *(b[c] for c in columns), strict=True) for b in batches)
+    for key, group in groupby(rows, key=itemgetter(0)):
+        yield key, [row[1:] for row in group]
+
+
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs (k, first of its group) for similar sets among those given; sets are sorted arrays."""
     sizes = np.array([len(s) for s in sets])
@@ -121,7 +152,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _meeting(classes: DataFrame, block: int) -> DataFrame:
-    """Where sets meet: node and the hub and pair of blocks in which it is compared."""
+    """Where sets meet: each node with the keys, of a hub and a pair of blocks, under which it is compared."""
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches, 2000):
@@ -135,7 +166,7 @@ def _meeting(classes: DataFrame, block: int) -> DataFrame:
     counts = pairs.groupBy("hub").agg(F.ceil((F.count("*") + 1) / block).cast("int").alias("blocks"))
     members = pairs.unionAll(counts.select(F.col("hub").alias("node"), "hub")).join(counts, "hub")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return members.withColumn("own", own).select(
+    pairs = members.withColumn("own", own).select(
         "node",
         "hub",
         F.explode(
@@ -145,6 +176,7 @@ def _meeting(classes: DataFrame, block: int) -> DataFrame:
             )
         ).alias("pair"),
     )
+    return pairs.select("node", F.concat_ws(":", "hub", "pair.low", "pair.high").alias("key"))
 
 
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
@@ -172,35 +204,37 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: i
                     "n_shingles": [len(s) for s in found],
                     "content": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in found],
                     "rare": [rarest(s, levels.value, percent).tobytes() for s in found],
+                    "profile": [profile(s).tobytes() for s in found],
                 }
             )
 
-    sets = texts.mapInPandas(describe, "doc_id long, n_shingles long, content binary, rare binary").checkpoint()
+    sets = texts.mapInPandas(describe, "doc_id long, n_shingles long, content binary, rare binary, profile binary")
+    sets = sets.checkpoint()
     classes = (
         sets.where("content is not null and doc_id is not null")
         .groupBy("content")
-        .agg(F.min("doc_id").alias("node"), F.any_value("rare").alias("rare"))
+        .agg(F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("n_shingles", "rare", "profile")))
     )
     classes = classes.checkpoint()
-    places = _meeting(classes, block)
+
+    def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, group in by_key(batches, "node", "n_shingles", "profile"):
+            nodes, sizes, profiles = zip(*group, strict=True)
+            table = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, 256)
+            kept = promising(np.array(sizes), table, percent)
+            if len(kept):
+                yield pd.DataFrame({"key": key, "node": np.array(nodes)[kept]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        rows = chain.from_iterable(zip(b["key"], b["node"], b["text"], strict=True) for b in batches)
-        last, nodes, found = None, [], []
-        for key, node, text in chain(rows, [(None, None, None)]):
-            if key != last:
-                if len(found) > 1:
-                    pairs = linked(found, percent)
-                    yield pd.DataFrame({"a": [nodes[k] for k, _ in pairs], "b": [nodes[r] for _, r in pairs]})
-                last, nodes, found = key, [], []
-            if key is not None:
-                nodes.append(node)
-                found.append(shingles(byte_words(text), hashes, size))
-
-    gathered = places.join(texts.withColumnRenamed("doc_id", "node"), "node").select(
-        F.concat_ws(":", "hub", "pair.low", "pair.high").alias("key"), "node", "text"
-    )
+        for _, group in by_key(batches, "node", "text"):
+            nodes = [node for node, _ in group]
+            pairs = linked([shingles(byte_words(text), hashes, size) for _, text in group], percent)
+            yield pd.DataFrame({"a": [nodes[k] for k, _ in pairs], "b": [nodes[r] for _, r in pairs]})
+
+    places = _meeting(classes, block).join(classes.select("node", "n_shingles", "profile"), "node")
+    sifted = places.repartition("key").sortWithinPartitions("key").mapInPandas(sift, "key string, node long")
+    gathered = sifted.join(texts.withColumnRenamed("doc_id", "node"), "node")
     links = gathered.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "a long, b long")
     groups = components(links)
     known = classes.select("content", "node").join(groups, "node", "left")
