@@ -26,6 +26,9 @@ from tsindicators.session import shared_dir
 # Cells of the table that counts n-grams approximately; its size is fixed.
 CELLS = 1 << 24
 
+# Up to so many ids are sent to all tasks at once.
+MAX_SENT = 2_000_000
+
 
 def frequent_cells(docs: DataFrame, size: int, at_least: int = 32) -> np.ndarray:
     """How frequent the n-grams of each cell are: 0, or one more for every doubling from ``at_least``.
@@ -215,7 +218,6 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: i
         .groupBy("content")
         .agg(F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("n_shingles", "rare", "profile")))
     )
-    classes = classes.checkpoint()
 
     def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, group in by_key(batches, "node", "n_shingles", "profile"):
@@ -234,7 +236,11 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: i
 
     places = _meeting(classes, block).join(classes.select("node", "n_shingles", "profile"), "node")
     sifted = places.repartition("key").sortWithinPartitions("key").mapInPandas(sift, "key string, node long")
-    gathered = sifted.join(texts.withColumnRenamed("doc_id", "node"), "node")
+    sifted = sifted.checkpoint()
+    nodes, texts = sifted.select("node").distinct(), texts.withColumnRenamed("doc_id", "node")
+    if nodes.count() <= MAX_SENT:  # else the join below moves all texts
+        texts = texts.join(F.broadcast(nodes), "node", "left_semi")
+    gathered = sifted.join(texts, "node")
     links = gathered.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "a long, b long")
     groups = components(links)
     known = classes.select("content", "node").join(groups, "node", "left")
