@@ -96,6 +96,9 @@ def by_key(batches: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple[str
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs (k, first of its group) for similar sets among those given; sets are sorted arrays."""
+    if len(sets) == 2:
+        shared = len(np.intersect1d(*sets, assume_unique=True))
+        return [(1, 0)] if 100 * shared >= percent * (len(sets[0]) + len(sets[1]) - shared) else []
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     parent = list(range(len(sets)))
@@ -182,6 +185,13 @@ def _meeting(classes: DataFrame, block: int) -> DataFrame:
     return pairs.select("node", F.concat_ws(":", "hub", "pair.low", "pair.high").alias("key"))
 
 
+def _without_repeats(places: DataFrame) -> DataFrame:
+    """Leave out keys whose nodes all meet under one other key as well."""
+    first = F.min("key").over(Window.partitionBy("node"))
+    ranges = places.withColumn("first", first).groupBy("key").agg(F.min("first").alias("a"), F.max("first").alias("b"))
+    return places.join(ranges.where("a != b or a = key").select("key"), "key")
+
+
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
     """Set size and group of every document.
 
@@ -236,7 +246,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: i
 
     places = _meeting(classes, block).join(classes.select("node", "n_shingles", "profile"), "node")
     sifted = places.repartition("key").sortWithinPartitions("key").mapInPandas(sift, "key string, node long")
-    sifted = sifted.checkpoint()
+    sifted = _without_repeats(sifted.checkpoint()).checkpoint()
     nodes, texts = sifted.select("node").distinct(), texts.withColumnRenamed("doc_id", "node")
     if nodes.count() <= MAX_SENT:  # else the join below moves all texts
         texts = texts.join(F.broadcast(nodes), "node", "left_semi")
