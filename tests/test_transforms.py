@@ -149,12 +149,13 @@ def test_group_sums_with_infinities_follow_ieee(spark):
     assert got["a"] == 3.5 and got["b"] == inf and got["c"] != got["c"] and got["d"] is None
 
 
-def test_values_too_large_for_exact_sums_give_nan(spark):
+def test_no_value_is_left_out_of_a_sum(spark):
     from tsindicators.functions import exact_total
 
     rows = [(dt.date(2024, 1, i + 1), v) for i, v in enumerate([1.0, 2e30, 3.0, 4.0, 5.0])]
     got = [r.rolling_sum for r in windows.rolling_sum(_obs(spark, rows), n=2).orderBy("fecha").collect()]
-    assert got[0] is None and got[1] != got[1] and got[2] != got[2] and got[3] == 7.0 and got[4] == 9.0
-    df = spark.createDataFrame([("a", 1.0), ("a", -3e29)], "k string, v double")
-    total = df.groupBy("k").agg(exact_total("v").alias("s")).first().s
-    assert total != total
+    assert got == [None, 2e30, 2e30, 7.0, 9.0]
+    rows = [("huge", 1.0), ("huge", -3e29), ("tiny", 1e-25), ("tiny", 2e-25), ("one", 127.13000000000001)]
+    df = spark.createDataFrame(rows + [("tenths", 0.1)] * 10, "k string, v double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_total("v").alias("s")).collect()}
+    assert got == {"huge": -3e29, "tiny": 1e-25 + 2e-25, "one": 127.13000000000001, "tenths": 1.0}

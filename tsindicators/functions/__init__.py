@@ -11,10 +11,8 @@ from tsindicators.functions.calendar import (
     year_month_columns,
 )
 from tsindicators.functions.numeric import (
-    exact,
     exact_total,
     ieee_ratio,
-    ieee_total,
     is_clean_value,
     percent_change,
     round_half_even,
@@ -23,10 +21,8 @@ from tsindicators.functions.parsing import parse_day_first_date, parse_decimal_t
 
 __all__ = [
     "MONTH_NAMES",
-    "exact",
     "exact_total",
     "ieee_ratio",
-    "ieee_total",
     "is_clean_value",
     "month_name",
     "month_start",

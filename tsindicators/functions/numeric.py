@@ -2,65 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Decimal type used for exact sums. A double becomes its shortest decimal
-# text rounded to 10 places; 28 integer digits leave room for long running
-# sums. Rolling sums subtract two running totals, which Spark's decimal rules
-# round to 9 places, so they are exact for values with up to 9 decimals
-# (provider values carry 2).
-EXACT_TYPE = T.DecimalType(38, 10)
+# Decimal type used for exact sums: 20 digits before the point and 18 after it.
+# Values that it cannot hold exactly are summed as doubles.
+EXACT_TYPE = T.DecimalType(38, 18)
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-POS_INF, NEG_INF = float("inf"), float("-inf")
+def exact_total(
+    c: str | Column, over: WindowSpec | None = None, places: int | None = None
+) -> Column:
+    """Sum of a double column, per group or over a window frame, optionally rounded half up.
 
-# Magnitude from which a double no longer fits the exact decimal (28 integer
-# digits); such a value makes its sum NaN rather than a silently wrong number.
-EXACT_LIMIT = 1e27
-
-
-def exact(c: str | Column, dtype: T.DecimalType = EXACT_TYPE) -> Column:
-    """A finite double as a decimal, so that sums of it are exact; infinities give null.
-
-    Infinities (and values beyond ``EXACT_LIMIT``) cannot be these decimals,
-    so sums skip them; callers account for them with ``ieee_total``.
-    """
-    return _col(c).try_cast(dtype)
-
-
-def ieee_total(exact_sum: Column, n_pos_inf: Column, n_neg_inf: Column) -> Column:
-    """A double sum with IEEE semantics from the exact sum of the finite values.
-
-    Any +Infinity makes +Infinity, any -Infinity makes -Infinity, both make
-    NaN; otherwise the exact sum rounded once to a double.
-    """
-    return (
-        F.when((n_pos_inf > 0) & (n_neg_inf > 0), F.lit(float("nan")))
-        .when(n_pos_inf > 0, F.lit(POS_INF))
-        .when(n_neg_inf > 0, F.lit(NEG_INF))
-        .otherwise(exact_sum.cast("double"))
-    )
-
-
-def exact_total(c: str | Column) -> Column:
-    """Aggregate: exact sum of a double column, with IEEE results for infinities.
-
-    A finite value too large for the exact decimal counts as both infinities,
-    so the sum is NaN instead of silently leaving it out.
+    The sum is exact, in decimals, and rounded to a double once. If a value or
+    the total does not fit the decimal (infinite, very large or very small
+    values), the values are added as doubles, so none is left out.
     """
     x = _col(c)
-    huge = F.count_if((F.abs(x) >= F.lit(EXACT_LIMIT)) & (F.abs(x) < F.lit(POS_INF)))
-    return ieee_total(
-        F.sum(exact(x)),
-        F.count_if(x == F.lit(POS_INF)) + huge,
-        F.count_if(x == F.lit(NEG_INF)) + huge,
-    )
+    number = x.try_cast(EXACT_TYPE)
+    fits = F.coalesce(number.cast("double") == x, x.isNull())
+    spread = (lambda agg: agg.over(over)) if over is not None else (lambda agg: agg)
+    exact, plain = spread(F.try_sum(number)), spread(F.sum(x))
+    if places is not None:
+        exact, plain = F.round(exact, places), F.round(plain, places)
+    return F.coalesce(F.when(spread(F.bool_and(fits)), exact.cast("double")), plain)
 
 
 def round_half_even(c: str | Column, places: int) -> Column:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # Day-first date with '-' separators: day and month of one or two digits and a
 # four-digit year, e.g. '2-1-2024' or '02-01-2024'.
-DATE_TEXT_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DATE_TEXT_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 
 # Number after ',' has been replaced by '.': optional sign, digits, and at most
 # one '.' followed by digits.
-NUMBER_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

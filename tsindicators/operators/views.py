@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import month_start
-from tsindicators.functions.numeric import exact, exact_total, ieee_total
+from tsindicators.functions.numeric import exact_total
 
 SUMMARY_COLUMNS = [
     "territorio",
@@ -119,11 +119,7 @@ def ipc_yearly_inflation(ipc: DataFrame) -> DataFrame:
     return (
         ipc.groupBy("territorio", "anio")
         .agg(
-            ieee_total(
-                F.round(F.sum(exact("variacion_mensual")), 2),
-                F.count_if(F.col("variacion_mensual") == F.lit(float("inf"))),
-                F.count_if(F.col("variacion_mensual") == F.lit(float("-inf"))),
-            ).alias("inflacion_anual_pct"),
+            exact_total("variacion_mensual", places=2).alias("inflacion_anual_pct"),
             F.count(F.lit(1)).alias("meses_con_dato"),
         )
         .orderBy("territorio", "anio")

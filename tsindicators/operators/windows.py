@@ -17,12 +17,7 @@ from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import month_name, month_start, year_month_columns
 from tsindicators.functions.numeric import (
-    EXACT_LIMIT,
-    EXACT_TYPE,
-    NEG_INF,
-    POS_INF,
-    exact,
-    ieee_total,
+    exact_total,
     is_clean_value,
     percent_change,
     round_half_even,
@@ -40,43 +35,16 @@ def clean_observations(obs: DataFrame, value: str = "valor") -> DataFrame:
     return obs.where(is_clean_value("fecha", value))
 
 
-# Infinite values are counted in one running sum: +Infinity adds 1 and
-# -Infinity adds 2^32, so one window aggregate carries both counts; a finite
-# value too large for the exact decimal adds both, which makes its frames NaN.
-_NEG_INF_UNIT = 1 << 32
-
-
 def with_exact_rolling_sum(
     df: DataFrame, w: WindowSpec, n: int, value: str, out: str
 ) -> DataFrame:
     """Add ``out``: exact sum of ``value`` over this row and the ``n - 1`` before it.
 
-    Null while fewer than ``n`` rows are available. The sum is a running decimal
-    total minus the running total ``n`` rows back, which is exact and linear in
-    the series length, instead of re-adding a sliding frame for every row.
-    Infinite values are counted the same way and give IEEE results.
+    Null while fewer than ``n`` rows are available.
     """
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = F.col(value)
-    code = (
-        F.when(x == F.lit(POS_INF), F.lit(1))
-        .when(x == F.lit(NEG_INF), F.lit(_NEG_INF_UNIT))
-        .when(F.abs(x) >= F.lit(EXACT_LIMIT), F.lit(_NEG_INF_UNIT + 1))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-    )
-    cum, inf, rn = f"__{out}_cum", f"__{out}_inf", f"__{out}_rn"
-    df = (
-        df.withColumn(cum, F.sum(exact(value)).over(running))
-        .withColumn(inf, F.sum(code).over(running))
-        .withColumn(rn, F.row_number().over(w))
-    )
-    total_in_frame = F.col(cum) - F.coalesce(F.lag(cum, n).over(w), F.lit(0).cast(EXACT_TYPE))
-    inf_in_frame = F.col(inf) - F.coalesce(F.lag(inf, n).over(w), F.lit(0).cast("bigint"))
-    total = ieee_total(
-        total_in_frame, inf_in_frame % _NEG_INF_UNIT, F.floor(inf_in_frame / _NEG_INF_UNIT)
-    )
-    return df.withColumn(out, F.when(F.col(rn) >= n, total)).drop(cum, inf, rn)
+    frame = w.rowsBetween(1 - n, Window.currentRow)
+    full = F.row_number().over(w) >= n
+    return df.withColumn(out, F.when(full, exact_total(value, frame)))
 
 
 def change_column(value: str, w: WindowSpec, k: int, places: int) -> Column:

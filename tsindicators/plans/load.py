@@ -329,7 +329,7 @@ s AS (
   UNION ALL SELECT territorio, fecha, valor, FALSE FROM n),
 w AS (
   SELECT *, lag(valor) OVER w AS prev, row_number() OVER w AS rn,
-    CAST(sum(CAST(valor AS DECIMAL(38,10))) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+    CAST(sum(CAST(valor::VARCHAR AS DECIMAL(38,18))) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
       AS DOUBLE) AS s
   FROM s WINDOW w AS (PARTITION BY territorio ORDER BY fecha, valor))
 SELECT territorio, fecha, CAST(year(fecha) AS BIGINT) AS anio, CAST(month(fecha) AS BIGINT) AS mes,

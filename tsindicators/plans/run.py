@@ -33,7 +33,8 @@ def scheduled_run(
     series; the requests are appended to ``fetch_requests``, sent from Spark
     tasks through ``transport`` and their answers appended to ``responses``
     before anything reads them (the provider is called exactly once per
-    request). The landed run is then parsed, gated, snapshotted and appended
+    request). A run that is started again after a failure records no request twice
+    and sends only those without a landed answer. The landed run is then parsed, gated, snapshotted and appended
     to the tables under ``warehouse``. Returns the refresh result with its
     per-request report.
     """
@@ -48,10 +49,18 @@ def scheduled_run(
         "date_end",
         F.lit(now).cast("timestamp").alias("requested_at"),
     )
-    conform(requests, FETCH_REQUESTS).write.mode("append").parquet(
+    recorded = read_table(spark, landing_dir, "fetch_requests", missing_ok=True).select("request_id")
+    new = conform(requests, FETCH_REQUESTS).join(recorded, "request_id", "left_anti")
+    conform(new, FETCH_REQUESTS).checkpoint().write.mode("append").parquet(
         table_path(landing_dir, "fetch_requests")
     )
-    sent = read_table(spark, landing_dir, "fetch_requests").where(F.col("run_id") == run_id)
+    answered = read_table(spark, landing_dir, "responses", missing_ok=True).select("request_id")
+    sent = (
+        read_table(spark, landing_dir, "fetch_requests")
+        .where(F.col("run_id") == run_id)
+        .join(answered, "request_id", "left_anti")
+        .checkpoint()
+    )
     land_responses(fetch_series(sent, transport, partitions), table_path(landing_dir, "responses"))
     return execute_refresh(
         spark, landing_dir, warehouse, run_id, snapshot_root=snapshot_root, run_time=now

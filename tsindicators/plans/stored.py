@@ -152,7 +152,7 @@ WITH v AS (
     CAST(year(x.fecha) AS BIGINT) AS anio, CAST(month(x.fecha) AS BIGINT) AS mes
   FROM ({CURRENT_VALUES_SQL}) x JOIN series_catalog c USING (serie_id)),
 ipc AS (
-  SELECT *, CAST(sum(CAST(valor AS DECIMAL(38,10))) OVER (w ROWS BETWEEN 11 PRECEDING
+  SELECT *, CAST(sum(CAST(valor::VARCHAR AS DECIMAL(38,18))) OVER (w ROWS BETWEEN 11 PRECEDING
       AND CURRENT ROW) AS DOUBLE) AS s, row_number() OVER w AS rn
   FROM v WHERE indicador = 'ipc_variacion_mensual'
   WINDOW w AS (PARTITION BY serie_id ORDER BY fecha)),

@@ -73,7 +73,7 @@ _WIN = f"PARTITION BY {DOWNLOAD} ORDER BY fecha, valor"
 
 def _exact_sum(n: int) -> str:
     return (
-        f"CAST(sum(CAST(valor AS DECIMAL(38,10))) OVER (w ROWS BETWEEN {n - 1} PRECEDING "
+        f"CAST(sum(CAST(valor::VARCHAR AS DECIMAL(38,18))) OVER (w ROWS BETWEEN {n - 1} PRECEDING "
         "AND CURRENT ROW) AS DOUBLE)"
     )
 

@@ -1,6 +1,6 @@
 """Landed provider responses: classification, typed observations and quarantine.
 
-Each body is parsed once into Spark's binary VARIANT, so telling a JSON null
+Each body is parsed into Spark's binary VARIANT, so telling a JSON null
 ``Obs`` from an absent one, or a string value from a bare number, needs no
 second parse and no Python. A response landed twice counts once: its copies
 give identical item rows (an item is fixed by its request and position),
@@ -14,14 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsindicators.functions.parsing import parse_day_first_date, parse_decimal_text
-from tsindicators.sources.tables import spread_for_cpu_work
 
 OK, EMPTY, ERROR, MISSING = "ok", "empty", "error", "missing"
 
 
 def _obs_variant(body: Column) -> Column:
-    """``Series.Obs`` of a body as a variant: SQL null unless Series is an object holding Obs."""
-    return F.try_variant_get(F.try_parse_json(body), "$.Series.Obs", "variant")
+    """``Series.Obs`` of a body as a variant: SQL null unless Series is an object holding Obs.
+
+    The parser stops after the first value. With the body as a member of another
+    object, anything that follows it in the text keeps that object from ending.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')))
+    ended = F.try_variant_get(whole, "$.end", "boolean")
+    return F.when(ended, F.try_variant_get(whole, "$.body.Series.Obs", "variant"))
 
 
 def classify(responses: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def classify(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit(ERROR))
     )
     return (
-        spread_for_cpu_work(responses)
+        responses
         .select("request_id", "received_at", status.alias("status"), items.alias("__i"))
         .select(
             "request_id",
@@ -76,7 +81,7 @@ def response_items(responses: DataFrame) -> DataFrame:
     """
     items = F.try_variant_get(_obs_variant(F.col("body")), "$", "array<variant>")
     usable = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    exploded = spread_for_cpu_work(usable).select(
+    exploded = usable.select(
         "request_id", "received_at", F.posexplode(items).alias("pos", "item")
     )
     value = F.try_variant_get("item", "$.value", "variant")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tsindicators.schemas import TABLE_SCHEMAS
@@ -15,8 +13,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
+    """Whether a path exists in the file system that Spark reads it from."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,17 +33,3 @@ def read_table(
     if missing_ok and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
-
-
-def spread_for_cpu_work(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits than cores.
-
-    Parsing landed bodies is CPU-heavy; a small landing (one file, one row
-    group) would otherwise be parsed by a single task. A large landing
-    already has more splits than cores and is left as it is, so its raw
-    bodies are never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

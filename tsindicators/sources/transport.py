@@ -48,6 +48,8 @@ class HttpTransport:
             "lastdate": str(request["date_end"]),
             "timeseries": request["serie_id"],
             "function": "GetSeries",
+            "cbFunctionType": "GetSeries",
+            "format": "json",
         }
         target = f"{self.url}?{urllib.parse.urlencode(params)}"
         secrets = (self.user, self.password)
