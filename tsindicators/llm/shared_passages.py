@@ -120,7 +120,7 @@ def by_document(shelf: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(keys, kind="stable")
     keys, values = keys[order], values[order]
     new = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ 1))
-    return pd.DataFrame({"row": keys[new], "values": [v.tobytes() for v in np.split(values, new[1:])]})
+    return pd.DataFrame({"row": keys[new], "values": [packed(v.ravel()) for v in np.split(values, new[1:])]})
 
 
 def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame:
@@ -176,7 +176,7 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
     others' bytes occurred before.
     """
     before = span - ANCHOR
-    listed = [np.frombuffer(g, np.uint64) for g in rows["values"]]
+    listed = [unpacked(g, np.uint64) for g in rows["values"]]
     wanted, owner = np.concatenate(listed), np.repeat(np.arange(len(listed)), [len(g) for g in listed])
     # One number for a document and an anchor, to look up pairs.
     mark = lambda grams, owners: mix(grams + owners.astype(np.uint64) * MIX)
@@ -389,7 +389,7 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
 def without(text: bytes, removed: bytes | None) -> tuple[int, int, int, str]:
     """Size of a text, bytes and stretches removed, and digest of the rest."""
     parts, at, cut, count, end = [], 0, 0, 0, -1
-    spans = np.frombuffer(removed, np.int64).reshape(-1, 2).tolist() if removed is not None else []
+    spans = unpacked(removed, np.int64).reshape(-1, 2).tolist() if removed is not None else []
     for a, b in sorted(spans):
         count += a > end
         if b > at:
