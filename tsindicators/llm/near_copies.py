@@ -65,26 +65,39 @@ def rarest(grams: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     return grams[order[:needed]]
 
 
-def profile(grams: np.ndarray) -> np.ndarray:
-    """How many n-grams of a set have each first byte, 255 at most.
+def profile(grams: np.ndarray, bits: int = 8) -> np.ndarray:
+    """How many n-grams of a set have each value of their first ``bits`` bits, 255 at most.
 
     Two sets differ in at least as many n-grams as their profiles add up to.
     """
-    return np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8)
+    counts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8)
 
 
-def promising(sizes: np.ndarray, profiles: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets may be similar to another one, judged by their profiles."""
+def promising(sizes: np.ndarray, profiles: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, judged by their profiles.
+
+    Larger sets may have profiles twice as long; these are added up in pairs
+    where they are compared with a shorter one.
+    """
     found = np.zeros(len(sizes), bool)
     order = np.argsort(sizes, kind="stable")
-    sizes, profiles = sizes[order], profiles[order].astype(np.int16)
-    for k in range(1, len(sizes)):
-        first = np.searchsorted(sizes, -(-percent * sizes[k] // 100))
-        apart = np.abs(profiles[first:k] - profiles[k]).sum(1, dtype=np.int64)
-        near = (100 + percent) * apart <= (100 - percent) * (sizes[first:k] + sizes[k])
-        found[first:k] |= near
-        found[k] |= near.any()
-    return order[found]
+    lengths = np.array([len(p) for p in profiles])[order]
+    for length in np.unique(lengths):
+        rows = order[(lengths == length) | (lengths == 2 * length)]
+        own = np.count_nonzero(lengths == length)
+        size = sizes[rows]
+        table = np.stack([profiles[r] if len(profiles[r]) == length else profiles[r].reshape(length, 2).sum(1) for r in rows])
+        table, hit = table.astype(np.int16), np.zeros(len(rows), bool)
+        for k in range(1, len(rows)):
+            first, last = np.searchsorted(size, -(-percent * size[k] // 100)), min(k, own)
+            if first < last:
+                apart = np.abs(table[first:last] - table[k]).sum(1, dtype=np.int64)
+                near = (100 + percent) * apart <= (100 - percent) * (size[first:last] + size[k])
+                hit[first:last] |= near
+                hit[k] |= near.any()
+        found[rows] |= hit
+    return np.flatnonzero(found)
 
 
 def by_key(batches: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple[str, list[tuple]]]:
@@ -218,11 +231,13 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: i
                     "content": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in found],
                     "rare": [rarest(s, levels.value, percent).tobytes() for s in found],
                     "profile": [profile(s).tobytes() for s in found],
+                    # About three n-grams a cell tell large sets apart that have much in common.
+                    "detail": [profile(s, len(s).bit_length() - 2).tobytes() if len(s) >= 1024 else None for s in found],
                 }
             )
 
-    sets = texts.mapInPandas(describe, "doc_id long, n_shingles long, content binary, rare binary, profile binary")
-    sets = sets.checkpoint()
+    schema = "doc_id long, n_shingles long, content binary, rare binary, profile binary, detail binary"
+    sets = texts.mapInPandas(describe, schema).checkpoint()
     classes = (
         sets.where("content is not null and doc_id is not null")
         .groupBy("content")
@@ -232,8 +247,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: i
     def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, group in by_key(batches, "node", "n_shingles", "profile"):
             nodes, sizes, profiles = zip(*group, strict=True)
-            table = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, 256)
-            kept = promising(np.array(sizes), table, percent)
+            kept = promising(np.array(sizes), [np.frombuffer(p, np.uint8) for p in profiles], percent)
             if len(kept):
                 yield pd.DataFrame({"key": key, "node": np.array(nodes)[kept]})
 
@@ -244,13 +258,20 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: i
             pairs = linked([shingles(byte_words(text), hashes, size) for _, text in group], percent)
             yield pd.DataFrame({"a": [nodes[k] for k, _ in pairs], "b": [nodes[r] for _, r in pairs]})
 
-    places = _meeting(classes, block).join(classes.select("node", "n_shingles", "profile"), "node")
-    sifted = places.repartition("key").sortWithinPartitions("key").mapInPandas(sift, "key string, node long")
-    sifted = _without_repeats(sifted.checkpoint()).checkpoint()
-    nodes, texts = sifted.select("node").distinct(), texts.withColumnRenamed("doc_id", "node")
-    if nodes.count() <= MAX_SENT:  # else the join below moves all texts
-        texts = texts.join(F.broadcast(nodes), "node", "left_semi")
-    gathered = sifted.join(texts, "node")
+    def sifted(places: DataFrame) -> DataFrame:
+        by_place = places.repartition("key").sortWithinPartitions("key")
+        return by_place.mapInPandas(sift, "key string, node long").checkpoint()
+
+    def only(rows: DataFrame, places: DataFrame) -> DataFrame:
+        """Rows of the nodes in ``places``; if there are too many to send, the next join drops the others."""
+        nodes = places.select("node").distinct()
+        return rows.join(F.broadcast(nodes), "node", "left_semi") if nodes.count() <= MAX_SENT else rows
+
+    near = sifted(_meeting(classes, block).join(classes.select("node", "n_shingles", "profile"), "node"))
+    details = sets.select(F.col("doc_id").alias("node"), "n_shingles", F.coalesce("detail", "profile").alias("profile"))
+    near = _without_repeats(sifted(near.join(only(details, near), "node"))).checkpoint()
+    texts = only(texts.withColumnRenamed("doc_id", "node"), near)
+    gathered = near.join(texts, "node")
     links = gathered.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "a long, b long")
     groups = components(links)
     known = classes.select("content", "node").join(groups, "node", "left")
