@@ -1,5 +1,7 @@
 """Streams equal their batch jobs, whatever the batch split, and survive restarts."""
 
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -89,7 +91,12 @@ def test_compaction_between_triggers_keeps_the_table(spark, sf001, workdir):
     _land(obs, landing, 4, "descargado_en", only=[1, 2])
     out, ck = f"{workdir}/cv", f"{workdir}/cvck"
     jobs.current_values_stream(spark, landing, out, ck, max_files=1)
-    assert jobs.compact_current_values(spark, out) is not None
+    folded = jobs.compact_current_values(spark, out)
+    assert folded is not None and jobs.compact_current_values(spark, out) == folded
+    # A snapshot whose write never ended is not used.
+    before = jobs.read_current_values(spark, out).count()
+    os.makedirs(jobs.batch_dir(out, "compacted", folded + 1000))
+    assert jobs.read_current_values(spark, out).count() == before > 0
     _land(obs, landing, 4, "descargado_en", only=[3, 4])
     jobs.current_values_stream(spark, landing, out, ck, max_files=1)
     assert_same_rows(jobs.read_current_values(spark, out), sf001, streams.STREAM_LATEST_VINTAGE_SQL)

@@ -171,12 +171,12 @@ def compact_current_values(spark: SparkSession, out_dir: str) -> int | None:
 
     Reads then combine the snapshot with later batches only, so their cost
     follows the table, not the number of micro-batches. Run it between
-    triggers; a compaction interrupted midway leaves the previous snapshot
-    in use.
+    triggers. A compaction interrupted midway leaves the previous snapshot in
+    use, and one without new batches writes nothing.
     """
     last = latest_batch_before(spark, out_dir, "download_dates", ANY_BATCH)
-    if last is None:
-        return None
+    if last is None or last == latest_batch_before(spark, out_dir, "compacted", ANY_BATCH):
+        return last
     merged = _merge_download_dates(_download_date_rows(spark, out_dir))
     merged = merged.checkpoint(eager=True)
     write_batch(merged.select(*DOWNLOAD_DATE_SCHEMA.fieldNames()), out_dir, "compacted", last)
@@ -318,7 +318,7 @@ MARKS_SCHEMA = T.StructType(
 
 
 def latest_batch_before(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> int | None:
-    """Greatest micro-batch id below ``batch_id`` that wrote ``name``, from the folder listing."""
+    """Greatest micro-batch id below ``batch_id`` whose write of ``name`` was completed."""
     path = f"{out_dir.rstrip('/')}/{name}"
     if not path_exists(spark, path):
         return None
@@ -330,8 +330,10 @@ def latest_batch_before(spark: SparkSession, out_dir: str, name: str, batch_id:
         for st in fs.listStatus(hpath)
         if st.isDirectory() and st.getPath().getName().startswith("batch=")
     ]
-    earlier = [i for i in ids if i < batch_id]
-    return max(earlier) if earlier else None
+    for i in sorted((i for i in ids if i < batch_id), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(batch_dir(out_dir, name, i), "_SUCCESS")):
+            return i
+    return None
 
 
 def refresh_stream(
