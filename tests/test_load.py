@@ -144,7 +144,11 @@ def test_refresh_appends_once_and_reports_it(spark, sf001, workdir):
 def test_load_indicator_rerun_adds_nothing(spark, sf001, workdir):
     target = f"{workdir}/wh"
     _copy_tables(spark, sf001, target)
-    n1 = load_jobs.load_indicator(spark, sf001, target, "dolar_observado", lookback=True)
+    run_time = dt.datetime(2024, 1, 2, 3, 4, 5)
+    n1 = load_jobs.load_indicator(
+        spark, sf001, target, "dolar_observado", lookback=True, snapshot_root=target, run_time=run_time
+    )
+    assert spark.read.json(f"{target}/raw/dolar_observado/20240102_030405").count() >= n1 > 0
     n2 = load_jobs.load_indicator(spark, sf001, target, "dolar_observado", lookback=True)
     assert n1 == load_jobs.append_with_lookback(spark, sf001).count()
     assert n2 == 0

@@ -61,6 +61,11 @@ def gated_batch(obs: DataFrame, spec: IndicatorSpec) -> DataFrame:
     return clean.join(passing_downloads(clean), list(DOWNLOAD_KEYS), "left_semi")
 
 
+def transformed_batch(obs: DataFrame, catalog: DataFrame, spec: IndicatorSpec) -> DataFrame:
+    """Every transformed row of the newest passing downloads, new or not, with its territory."""
+    return with_territory(spec.transform(gated_batch(obs, spec), DOWNLOAD_KEYS), catalog)
+
+
 def incremental_delta(
     obs: DataFrame, catalog: DataFrame, stored: DataFrame, spec: IndicatorSpec
 ) -> DataFrame:
@@ -70,9 +75,7 @@ def incremental_delta(
     length (so warm-up nulls only appear at its start), tagged with the
     catalog territory and cut at the territory's mark.
     """
-    transformed = spec.transform(gated_batch(obs, spec), DOWNLOAD_KEYS)
-    tagged = with_territory(transformed, catalog)
-    return after_mark(tagged, territory_marks(stored)).select(*spec.columns)
+    return after_mark(transformed_batch(obs, catalog, spec), territory_marks(stored)).select(*spec.columns)
 
 
 def incremental_delta_with_lookback(

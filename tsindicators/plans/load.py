@@ -63,18 +63,29 @@ def append_with_lookback(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_indicator(
-    spark: SparkSession, base_dir: str, target_dir: str, indicador: str, lookback: bool = False
+    spark: SparkSession,
+    base_dir: str,
+    target_dir: str,
+    indicador: str,
+    lookback: bool = False,
+    snapshot_root: str | None = None,
+    run_time: dt.datetime | None = None,
 ) -> int:
     """Append one indicator's delta to its table under ``target_dir``; return rows appended.
 
     Observations and the catalog come from ``base_dir``; marks come from the
     target table itself, so a rerun after the append adds nothing. With
-    ``lookback`` the new rows' metrics continue the stored history.
+    ``lookback`` the new rows' metrics continue the stored history. With
+    ``snapshot_root`` all transformed rows, new or not, are first written there
+    as JSON under the time of the run.
     """
     spec = INDICATORS[indicador]
     stored = read_table(spark, target_dir, spec.table, missing_ok=True)
     obs = read_table(spark, base_dir, "observations")
     catalog = read_table(spark, base_dir, "series_catalog")
+    if snapshot_root:
+        rows = load.transformed_batch(obs, catalog, spec).select(*spec.columns)
+        sinks.json_snapshot(rows, snapshot_root, indicador, run_time or dt.datetime.now(dt.timezone.utc))
     if lookback:
         delta = load.incremental_delta_with_lookback(obs, catalog, stored, spec)
     else:
@@ -122,6 +133,11 @@ def _run_requests(requests: DataFrame, run_id: int | Column) -> DataFrame:
     return requests.where(F.col("run_id") == F.lit(run_id))
 
 
+def _answers_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The landed responses of some requests, so that no other body is parsed."""
+    return responses.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+
+
 def refresh_report(
     requests: DataFrame,
     responses: DataFrame,
@@ -136,6 +152,7 @@ def refresh_report(
     answer landed); then no_new_rows or loaded, with the rows appended.
     """
     req = _run_requests(requests, run_id)
+    responses = _answers_to(req, responses)
     status = resp.response_status(req, responses)
     marks = high_water_mark(stored).select("tabla", "territorio", "hwm")
     info = (
@@ -222,12 +239,13 @@ def execute_refresh(
     sinks.ensure_namespace(spark, target_dir)
     stored = curated(spark, target_dir)
     report = refresh_report(requests, responses, catalog, stored, run_id).checkpoint(eager=True)
+    asked = _run_requests(requests, run_id)
+    parsed = resp.parse_observations(asked, _answers_to(asked, responses)).persist()
     try:
         appended = {}
         accepted = report.where(F.col("status").isin("loaded", "no_new_rows")).select(
             "request_id", "indicador"
         )
-        parsed = resp.parse_observations(_run_requests(requests, run_id), responses).persist()
         for table in CURATED_TABLES:
             spec = SPECS_BY_TABLE[table]
             rows = parsed.join(
@@ -245,6 +263,8 @@ def execute_refresh(
         return {"status": "ok", "report": report, "appended": appended}
     except Exception as exc:  # the run stops at the first failed write
         return {"status": "error", "error": f"{type(exc).__name__}: {exc}", "report": report}
+    finally:
+        parsed.unpersist()
 
 
 def json_snapshot(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
