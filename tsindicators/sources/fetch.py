@@ -14,10 +14,14 @@ from tsindicators.sources.transport import Answer
 Transport = Callable[[dict], Answer]
 
 
+# Answers are handed on once their bodies hold this many characters.
+PIECE_CHARS = 8_000_000
+
+
 def _fetcher(transport: Transport):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
+            rows, chars = [], 0
             for req in pdf.to_dict("records"):
                 status, body, error = transport(req)
                 rows.append(
@@ -29,9 +33,15 @@ def _fetcher(transport: Transport):
                         "error": error,
                     }
                 )
-            out = pd.DataFrame(rows, columns=RESPONSES.fieldNames())
-            out["http_status"] = out["http_status"].astype("Int32")
-            yield out
+                chars += len(body or "")
+                if chars >= PIECE_CHARS:
+                    yield table(rows)
+                    rows, chars = [], 0
+            yield table(rows)
+
+    def table(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=RESPONSES.fieldNames())
+        return out.astype({"http_status": "Int32", "received_at": "datetime64[us, UTC]"})
 
     return fetch
 
