@@ -40,7 +40,7 @@ def quality_report(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     profile = series_profile(obs).drop("indicador")
     missing = (
         catalog.select("serie_id")
-        .join(obs.select("serie_id"), "serie_id", "left_anti")
+        .join(profile.select("serie_id").distinct(), "serie_id", "left_anti")
         .select(
             "serie_id",
             F.lit(None).cast("bigint").alias("run_id"),

@@ -166,14 +166,14 @@ def rebuild_uf(current: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
 def summary_from_current(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly cross-indicator summary of every territory straight from current values.
 
-    One window pass over every series' current values (one row per date)
-    computes the 12-row sum, the 12-row change and the month-end flag for all
-    rows; the four indicator branches are filters after it, so they share
-    one shuffle. Several series of one indicator in a territory multiply rows.
+    One window definition over every series' current values (one row per date)
+    gives the 12-row sum, the 12-row change and the month-end flag. The
+    indicator is one of its keys, so each of the four branches filters before
+    it sorts. Several series of one indicator in a territory multiply rows.
     """
     cat = catalog.select("serie_id", "territorio", F.col("indicador").alias("__ind"))
     cur = current.drop("indicador").join(cat, "serie_id").withColumnRenamed("__ind", "indicador")
-    w = series_window(("serie_id",))
+    w = series_window(("serie_id", "indicador"))
     ym = year_month_columns("fecha")
     metrics = with_exact_rolling_sum(cur, w, 12, "valor", "__s12").select(
         "serie_id",

@@ -10,7 +10,7 @@ from tsindicators.sources.tables import read_table
 
 def dolar_change_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate percentiles of the absolute daily dollar change per series."""
-    current = vintage.latest_vintage(read_table(spark, base_dir, "observations"))
+    current = vintage.current_values(read_table(spark, base_dir, "observations"))
     return sketches.change_quantiles(current, "dolar_observado")
 
 

@@ -16,7 +16,7 @@ from tsindicators.sources.tables import read_table
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vintage.latest_vintage(read_table(spark, base_dir, "observations"))
+    return vintage.current_values(read_table(spark, base_dir, "observations"))
 
 
 def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
