@@ -172,8 +172,8 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
 
     A suffix ends ``span`` bytes after its anchor; the bytes before the anchor go
     along. Where documents of the chunk have all of these in common, only the
-    smallest one's suffix goes on, and rows of negative buckets say that the
-    others' bytes occurred before.
+    suffixes of the smallest one go on, from every place where it has them, and
+    rows of negative buckets say that the others' bytes occurred before.
     """
     before = span - ANCHOR
     listed = [unpacked(g, np.uint64) for g in rows["values"]]
@@ -204,8 +204,8 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
         spans = np.stack([at[later] - left, at[later] + right], axis=1)
         known = shelved(keys[owners[later]], spans, buckets)
         yield known.assign(bucket=-1 - known["shelf"])
-    whole, owners, at, bucket = whole[leader], owners[leader], at[leader], bucket[leader]
-    common = np.minimum(common[leader], span)
+    whole, owners, at, bucket = whole[~later], owners[~later], at[~later], bucket[~later]
+    common = np.minimum(common[~later], span)
     ends = np.searchsorted(bucket, np.arange(buckets + 1))
     columns = np.arange(span)
     found = []
