@@ -26,7 +26,7 @@ TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Elements that run within a line; all others end the block before them.
 INLINE = frozenset(
@@ -39,6 +39,8 @@ HOLDERS = frozenset(
     "ol section span summary table tbody td tr ul".split()
 )
 NOISE_TAGS = frozenset("aside button dialog footer form menu nav".split())
+# Elements around the content itself: words in their class or id tell of the page's features.
+CONTENT_TAGS = frozenset("html body main article".split())
 # Words in class, id or role that name parts around the content.
 NOISE_WORDS = frozenset(
     "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
@@ -51,13 +53,14 @@ NOISE_WORDS = frozenset(
 def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in NOISE_TAGS or (tag == "header" and not in_article):
         return True
-    if not attributes or "=" not in attributes and "hidden" not in attributes:
+    if not attributes or "=" not in attributes and "hidden" not in attributes.lower():
         return False
+    naming = ("role",) if tag in CONTENT_TAGS else ("role", "class", "id")
     for name, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
+        if name in naming and not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
             return True
     return False
 
