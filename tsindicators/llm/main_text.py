@@ -2,8 +2,9 @@
 
 The markup tells what cannot be content, such as menus, forms and adverts, and
 often where the article is. What lies outside an article is judged by the other
-pages of its host: pages are compared by a suffix array over the words of many
-pages, and text that several of them repeat is taken for part of the layout.
+pages of its host: suffix arrays over the words of many pages count what these
+share, the counts are added up over all pages, and text that several pages
+repeat is taken for part of the layout.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsindicators.llm.corpus import WordHashes, read_corpus
+from tsindicators.llm.corpus import MIX, WordHashes, mix, read_corpus
 
 # Elements whose content is never text of the page.
 SKIPPED = "script|style|noscript|template|svg|iframe|object|canvas|textarea|select|math|head"
@@ -28,6 +29,9 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
+# Runs of words fall into 2**22 cells by the top bits of their hash.
+CELL_SHIFT = np.uint64(42)
+
 # Elements that run within a line; all others end the block before them.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -106,8 +110,17 @@ def blocks(html: str | None) -> list[tuple[str, bool]]:
     return found
 
 
-def repeated(tokens: np.ndarray, pages: np.ndarray, length: int, min_pages: int) -> np.ndarray:
-    """Which tokens lie in a run of ``length`` tokens that ``min_pages`` distinct pages hold.
+def run_codes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``length`` tokens, a power of two."""
+    codes, size = mix(tokens), 1
+    while size < length:
+        codes = mix(codes[:-size] * MIX + codes[size:])
+        size *= 2
+    return codes
+
+
+def shared_runs(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct run of ``length`` tokens, and how many pages hold the run.
 
     ``pages`` names the page of each token, in ascending order. The suffix array
     is built by doubling: suffixes ranked by their first k tokens are ranked by
@@ -118,40 +131,55 @@ def repeated(tokens: np.ndarray, pages: np.ndarray, length: int, min_pages: int)
     size = 1
     while size < length:
         later = np.full(n, -1, np.int64)
-        later[: n - size] = rank[size:]
+        later[: max(0, n - size)] = rank[size:]
         rank = np.unique(rank * (n + 1) + later + 1, return_inverse=True)[1].astype(np.int64)
         size *= 2
-    inside = np.zeros(n, bool)
-    inside[: max(0, n - length + 1)] = pages[: max(0, n - length + 1)] == pages[length - 1 :]
-    places = np.flatnonzero(inside)
+    places = np.flatnonzero(pages[: max(0, n - length + 1)] == pages[length - 1 :])
     order = places[np.argsort(rank[places], kind="stable")]
     ranks, held = rank[order], pages[order]
     new_rank = np.diff(ranks, prepend=-1) != 0
     new_page = new_rank | (np.diff(held, prepend=-1) != 0)
-    group = np.cumsum(new_rank) - 1
-    many = np.bincount(group, weights=new_page, minlength=1) >= min_pages
-    starts = order[many[group]]
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + length, -1)
-    return np.cumsum(change[:n]) > 0
-
-
-def kept_texts(pages: list[list[tuple[str, bool]]], hashes: WordHashes, length: int, min_pages: int) -> list[str]:
-    """Text of each page without the blocks that lie outside articles and are mostly repeated."""
-    listed = [(k, text, article) for k, page in enumerate(pages) for text, article in page]
-    words = [text.encode("utf-8", "surrogatepass").split() for _, text, _ in listed]
-    sizes = np.array([len(w) for w in words], np.int64)
-    tokens = np.fromiter((hashes[w] for block in words for w in block), np.uint64, int(sizes.sum()))
-    owner = np.repeat(np.array([k for k, *_ in listed], np.int64), sizes)
-    covered = np.concatenate([[0], np.cumsum(repeated(tokens, owner, length, min_pages))]) if len(tokens) else [0]
-    texts: list[list[str]] = [[] for _ in pages]
-    end = 0
-    for (k, text, article), size in zip(listed, sizes.tolist(), strict=True):
-        end += size
-        if article or 2 * (covered[end] - covered[end - size]) <= size:
-            texts[k].append(text)
-    return ["\n".join(t) for t in texts]
+    counts = np.bincount(np.cumsum(new_rank) - 1, weights=new_page).astype(np.int64) if len(order) else order
+    return order[new_rank], counts
+
+
+class PageWords:
+    """The words of some pages as hashes that differ between hosts, with their pages and runs."""
+
+    def __init__(self, batch: pd.DataFrame, hashes: WordHashes, length: int):
+        texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
+        words = [t.split() for t in texts]
+        sizes = np.array([len(w) for w in words], np.int64)
+        hosts = np.array([hashes[h.encode("utf-8", "surrogatepass")] for h in batch["host"]], np.uint64)
+        self.pages = np.repeat(np.arange(len(words)), sizes)
+        self.tokens = np.fromiter((hashes[w] for page in words for w in page), np.uint64, int(sizes.sum()))
+        self.tokens += mix(hosts)[self.pages]
+        # Words in each block, in page order, and whether the block lies outside articles.
+        self.blocks = [np.array([len(b.split()) for b in t.split(b"\n")], np.int64) for t in texts]
+        flags = [np.frombuffer(o, bool) if o else np.zeros(len(b), bool) for o, b in zip(batch["outside"], self.blocks, strict=True)]
+        outside = np.repeat(np.concatenate(flags), np.concatenate(self.blocks))
+        self.codes = run_codes(self.tokens, length)
+        inside = self.pages[: len(self.codes)] == self.pages[length - 1 :]
+        before = np.concatenate([[0], np.cumsum(outside)])
+        #: Places of the runs that do not cross pages, and of those that hold words outside articles.
+        self.places = np.flatnonzero(inside)
+        self.judged = np.flatnonzero(inside & (before[length:] > before[:-length])) if len(inside) else self.places
+
+
+def in_groups(batches: Iterator[pd.DataFrame], at_once: int, max_chars: int) -> Iterator[pd.DataFrame]:
+    """Pages in groups that fit into memory."""
+    for batch in batches:
+        group = np.cumsum(batch["text"].str.len().to_numpy(np.int64)) // max_chars + np.arange(len(batch)) // at_once
+        for _, rows in batch.groupby(group, sort=False):
+            yield rows
+
+
+def kept_text(text: str, outside: bytes, sizes: np.ndarray, covered: np.ndarray) -> str:
+    """A page's text without the blocks outside articles that repeated runs cover by more than half."""
+    ends = np.cumsum(sizes)
+    total = np.concatenate([[0], np.cumsum(covered)])
+    layout = np.frombuffer(outside, bool) & (2 * (total[ends] - total[ends - sizes]) > sizes)
+    return "\n".join(block for block, drop in zip(text.split("\n"), layout, strict=True) if not drop)
 
 
 def extract_main_text(
@@ -162,35 +190,83 @@ def extract_main_text(
     White space within a block becomes one space, and blocks are joined by line
     feeds in page order. Text inside an article is always kept; blocks outside
     are dropped if runs of ``length`` words that ``min_pages`` pages of the host
-    share cover more than half of them. Pages of a host are compared with up to
-    ``at_once`` of its pages at a time, so hosts of any size spread over tasks.
-    One row per input row; null and empty pages have an empty text.
+    share cover more than half of them. All pages of a host count, wherever they
+    are stored: tasks count the runs of up to ``at_once`` pages at a time, and
+    the counts are added up. Only runs that may occur outside an article are
+    counted. One row per input row; null and empty pages have an empty text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string"), "html")
-    rows = rows.withColumn("host", host)
+    rows = rows.withColumns({"host": host, "row": F.xxhash64("page_id", "url", "html")})
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            group: list[int] = []
-            chars = 0
-            hosts, html = batch["host"].tolist(), batch["html"].tolist()
-            for k in range(len(batch)):
-                if group and (hosts[k] != hosts[group[0]] or len(group) == at_once or chars > max_chars):
-                    yield result(batch, group, html, hashes)
-                    group, chars = [], 0
-                group.append(k)
-                chars += len(html[k] or "")
-            if group:
-                yield result(batch, group, html, hashes)
-
-    def result(batch: pd.DataFrame, group: list[int], html: list, hashes: WordHashes) -> pd.DataFrame:
-        texts = kept_texts([blocks(html[k]) for k in group], hashes, length, min_pages)
-        return batch.iloc[group][["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
-
-    by_host = rows.repartitionByRange("host", "page_id").sortWithinPartitions("host", "page_id")
-    return by_host.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+            found = [blocks(h) for h in batch["html"]]
+            # One byte a block; null where all text is kept.
+            outside = [bytes(not a for _, a in page) if not all(a for _, a in page) else None for page in found]
+            texts = ["\n".join(text for text, _ in page) for page in found]
+            yield batch[["page_id", "url", "host", "row"]].assign(text=texts, outside=outside)
+
+    def judged_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for group in in_groups(parse(batches), at_once, max_chars):
+            group = group[group["outside"].notna()]
+            if len(group):
+                words = PageWords(group, hashes, length)
+                yield pd.DataFrame({"cell": np.unique(words.codes[words.judged] >> CELL_SHIFT).astype(np.int64)})
+
+    parsed = rows.mapInPandas(parse, "page_id long, url string, host string, row long, text string, outside binary")
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 as int))")).alias("bits")
+    cells = rows.mapInPandas(judged_cells, "cell long").groupBy(F.expr("cell div 64").alias("at")).agg(bits).collect()
+    if not cells:
+        return parsed.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    words_of_bits = np.zeros(2 ** (64 - int(CELL_SHIFT)) // 64, "<i8")
+    words_of_bits[[c["at"] for c in cells]] = [c["bits"] for c in cells]
+    sent = pages.sparkSession.sparkContext.broadcast(words_of_bits.tobytes())
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, wanted = WordHashes(), np.unpackbits(np.frombuffer(sent.value, np.uint8), bitorder="little").view(bool)
+        for group in in_groups(batches, at_once, max_chars):
+            words = PageWords(group, hashes, length)
+            hits = words.places[wanted[words.codes[words.places] >> CELL_SHIFT]]
+            if len(hits):
+                chosen = np.isin(words.pages, words.pages[hits])
+                at, held = shared_runs(words.tokens[chosen], words.pages[chosen], length)
+                runs = words.codes[np.flatnonzero(chosen)[at]]
+                some = wanted[runs >> CELL_SHIFT]
+                yield pd.DataFrame({"run": runs[some].view(np.int64), "n": held[some]})
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in in_groups(batches, at_once, max_chars):
+            group = batch[batch["outside"].notna()]
+            if len(group):
+                words = PageWords(group, hashes, length)
+                keys = group["row"].to_numpy(np.int64)[words.pages[words.judged]]
+                yield pd.DataFrame({"run": words.codes[words.judged].view(np.int64), "row": keys}).drop_duplicates()
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in in_groups(batches, at_once, max_chars):
+            texts = batch["text"].tolist()
+            for k in np.flatnonzero(batch["runs"].notna()):
+                page = batch.iloc[k : k + 1]
+                words = PageWords(page, hashes, length)
+                runs = np.asarray(page["runs"].iloc[0], np.int64).view(np.uint64)
+                starts = words.judged[np.isin(words.codes[words.judged], runs)]
+                change = np.zeros(len(words.tokens) + 1, np.int64)
+                change[starts] += 1
+                change[starts + length] -= 1
+                texts[k] = kept_text(texts[k], page["outside"].iloc[0], words.blocks[0], np.cumsum(change[:-1]) > 0)
+            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
+
+    # All three readers take every column, so they share one exchange of the texts.
+    parsed = parsed.repartition("row")
+    common = parsed.mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    common = common.where(F.col("n") >= min_pages).select("run")
+    found = parsed.mapInPandas(judged, "run long, row long").join(common, "run")
+    found = found.groupBy("row").agg(F.collect_set("run").alias("runs"))
+    return parsed.join(found, "row", "left").mapInPandas(finish, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
