@@ -49,7 +49,8 @@ class SequenceWriter:
         self.waiting.append(ids)
         self.size += len(ids)
         if self.size >= self.full:
-            self._flush(self.size - self.size % self.length)
+            # Only the last batch of a file may be shorter, so that every sequence has a known place.
+            self._flush(self.size - self.size % self.full)
 
     def _flush(self, end: int) -> None:
         """Write the first ``end`` ids, padded to whole rows; the rest waits."""
