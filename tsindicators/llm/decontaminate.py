@@ -2,7 +2,8 @@
 
 A test item that occurs in a text with at most k edits leaves at least one of
 k + 1 pieces of it untouched. The pieces of many items are searched at once;
-around each piece found, the edit distance decides.
+around each piece found, the edit distance decides. Short items are searched as
+they are, between word borders, since a few edits turn them into other texts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from tsindicators.llm.corpus import read_corpus
 
 GAPS = re.compile(r"[\W_]+")
+# Scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, Kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+WITHIN_WORD = re.compile(f"[^ {UNSPACED}]{{2}}")
 
 
 def normal(text: str | None) -> str:
@@ -60,15 +64,24 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def at_borders(text: str, start: int, end: int) -> bool:
+    """Whether a part of a normalised text neither begins nor ends within a word."""
+    return not any(at and WITHIN_WORD.fullmatch(text[at - 1 : at + 1]) for at in (start, end))
+
+
 class PieceIndex:
-    """Search structure over the pieces of a block of test items."""
+    """Search structure over the pieces of a block of test items.
+
+    Items under ``min_chars`` characters are one piece.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
         self.error_rate = error_rate
+        self.min_chars = min_chars
         self.items = items
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, item) in enumerate(items):
-            for offset, piece in pieces(item, error_rate):
+            for offset, piece in pieces(item, error_rate if len(item) >= min_chars else 0):
                 places.setdefault(piece, []).append((k, offset))
         self.found = ahocorasick.Automaton()
         for piece, where in places.items():
@@ -78,9 +91,14 @@ class PieceIndex:
     def matches(self, text: str) -> list[tuple[int, int]]:
         """Items that the text holds within their error budget, with the least distance."""
         around: dict[int, list[list[int]]] = {}
+        exact: set[int] = set()
         for last, (length, where) in self.found.iter(text):
             for k, offset in where:
                 size = len(self.items[k][1])
+                if size < self.min_chars:
+                    if k not in exact and at_borders(text, last + 1 - length, last + 1):
+                        exact.add(k)
+                    continue
                 slack = int(size * self.error_rate)
                 start = last + 1 - length - offset
                 a, b = max(0, start - slack), start + size + slack
@@ -89,7 +107,7 @@ class PieceIndex:
                     spans[-1] = [min(a, spans[-1][0]), max(b, spans[-1][1])]
                 else:
                     spans.append([a, b])
-        result = []
+        result = [(self.items[k][0], 0) for k in exact]
         for k, spans in around.items():
             item_id, item = self.items[k]
             distance = 0 if item in text else min(best_match(item, text[a:b])[0] for a, b in spans)
@@ -105,8 +123,9 @@ def benchmark_matches(
 
     One row per distinct pair of ``doc_id`` and ``item_id``. Texts are compared
     by their letters and digits; an item matches where at most ``error_rate`` of
-    its characters are edited. Items under ``min_chars`` characters are too
-    common to prove anything and match nothing, nor do null and empty texts.
+    its characters are edited. Items under ``min_chars`` characters match only
+    as whole words without any edit. Items without letters and digits match
+    nothing, nor do null and empty texts.
     Test items are sent to the tasks in blocks of about ``block``, so any
     number of them can be used; each block reads the documents once.
     """
@@ -117,13 +136,13 @@ def benchmark_matches(
     found = None
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).distinct().collect()
-        chosen = sorted((r.item_id, n) for r in rows if r.item_id is not None and len(n := normal(r.text)) >= min_chars)
+        chosen = sorted((r.item_id, n) for r in rows if r.item_id is not None and (n := normal(r.text)))
         if not chosen:
             continue
         sent = spark.sparkContext.broadcast(chosen)
 
         def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            index = PieceIndex(sent.value, error_rate)
+            index = PieceIndex(sent.value, error_rate, min_chars)
             for batch in batches:
                 rows = [
                     (doc_id, *match)
