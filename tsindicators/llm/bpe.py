@@ -195,14 +195,14 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, part_chars: int
         for batch in batches:
             for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
                 found = cut(text, part_chars)
-                yield pd.DataFrame({"row": row, "doc_id": doc_id, "part": range(len(found)), "text": found})
+                borders = [False, *(bool(BORDER.match(a[-1] + b[0])) for a, b in zip(found, found[1:], strict=False))]
+                yield pd.DataFrame({"row": row, "doc_id": doc_id, "part": range(len(found)), "text": found, "border": borders})
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = load(file)
         for batch in batches:
             ids = [bpe.encode(t).astype(np.uint32).tobytes() for t in batch["text"]]
-            borders = [bool(t) and t[0].isspace() for t in batch["text"]]
-            yield batch[["row", "doc_id", "part"]].assign(ids=ids, border=borders)
+            yield batch[["row", "doc_id", "part", "border"]].assign(ids=ids)
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:
         bpe = load(file)
@@ -219,7 +219,7 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, part_chars: int
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     numbered = texts.where(is_long).withColumn("row", F.monotonically_increasing_id())
-    spread = numbered.mapInPandas(parts, "row long, doc_id long, part int, text string").repartition("row", "part")
+    spread = numbered.mapInPandas(parts, "row long, doc_id long, part int, text string, border boolean").repartition("row", "part")
     long_texts = (
         spread.mapInPandas(encoded, "row long, doc_id long, part int, ids binary, border boolean")
         .groupBy("row")
