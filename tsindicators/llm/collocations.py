@@ -32,8 +32,8 @@ BREAKS = b".,;:!?\x0A\x0B\x0C\x0D"
 READ = bytes(255 if b in BREAKS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 # Text whose edges are counted together before they are exchanged, and text for each group that they are added up in.
-CHUNK_BYTES = 32_000_000
-GROUP_BYTES = 32_000_000
+CHUNK_BYTES = 12_000_000
+GROUP_BYTES = 16_000_000
 
 # Text that is split into words at once.
 SLICE_BYTES = 4_000_000
