@@ -71,12 +71,11 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def lexicon(
-    counts: DataFrame, prior: float = 10.0, min_z: float = 3.0, min_odds: float = 2.5, limit: int = 100_000
-) -> dict[str, float]:
-    """Log-odds of the features that mark toxic texts; at most ``limit``, the surest first.
+def lexicon(counts: DataFrame, prior: float = 10.0, min_z: float = 3.0, min_odds: float = 2.5) -> dict[str, float]:
+    """Log-odds of the features that mark toxic texts.
 
     Common words lean to either class by no more than ``min_odds`` and stay out.
+    The features come from a bounded number of texts.
     """
     total = counts.where("feature = ''").select(F.col("clean").alias("all_clean"), F.col("toxic").alias("all_toxic"))
     share = (F.col("clean") + F.col("toxic")) / (F.col("all_clean") + F.col("all_toxic"))
@@ -87,8 +86,6 @@ def lexicon(
         .join(F.broadcast(total))
         .select("feature", odds.alias("odds"), (odds / F.sqrt(1 / in_toxic + 1 / in_clean)).alias("z"))
         .where((F.col("z") >= min_z) & (F.col("odds") >= min_odds))
-        .orderBy(F.desc("z"), "feature")
-        .limit(limit)
     )
     return {r.feature: r.odds for r in scored.collect()}
 
@@ -98,28 +95,31 @@ def maximal_segments(scores: list[tuple[int, float]], gap: float) -> list[tuple[
 
     ``scores`` lists positions and scores of the marked words; every other word
     scores ``-gap``. Candidates are kept with the summed score before and after
-    them; a new one is merged with the latest that starts lower and ends lower.
+    them, and with the place of the latest candidate that starts lower. A new one
+    is merged with that if it ends lower; those between the two are never looked at again.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in scores:
         total -= gap * (at - last - 1)
+        last = at
         if score <= 0:
-            total, last = total + score, at
+            total += score
             continue
         first, low, high = at, total, total + score
-        total, last = high, at
-        k = len(found)
-        while k:
-            while k and found[k - 1][2] >= low:
-                k -= 1
-            if not k or found[k - 1][3] >= high:
+        total = high
+        k = len(found) - 1
+        while k >= 0:
+            if found[k][2] >= low:
+                k = found[k][4]
+            elif found[k][3] < high:
+                first, _, low, _, lower = found[k]
+                del found[k:]
+                k = lower
+            else:
                 break
-            k -= 1
-            first, low = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, at, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+        found.append((first, at, low, high, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def passages(docs: DataFrame, words: dict[str, float], gap: float = 0.05) -> DataFrame:
@@ -144,7 +144,7 @@ def passages(docs: DataFrame, words: dict[str, float], gap: float = 0.05) -> Dat
     return texts.mapInPandas(scan, "doc_id long, n_tokens long, best double, n_passages long")
 
 
-def logistic(points: list[tuple[float, int, int]], steps: int = 50, ridge: float = 1e-3) -> tuple[float, float]:
+def logistic(points: list[tuple[float, float, float]], steps: int = 50, ridge: float = 1e-3) -> tuple[float, float]:
     """Slope and offset of a logistic curve through (value, others, toxic) counts."""
     slope, offset = 1.0, 0.0
     for _ in range(steps):
@@ -164,10 +164,12 @@ def logistic(points: list[tuple[float, int, int]], steps: int = 50, ridge: float
     return slope, offset
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, cutoff: float = 0.7) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, cutoff: float = 0.7, sample: int = 20_000) -> DataFrame:
     """Score (0 to 1) of every document, learned from a part of the labels.
 
-    Labels of documents whose ``crc32`` of the id leaves 1 modulo 3 are held
+    Of the toxic and of the other labelled documents, up to ``sample`` each are learned
+    from, chosen by a hash of their ids; that keeps what is learned from small
+    enough to send to all tasks. Labels of documents whose ``crc32`` of the id leaves 1 modulo 3 are held
     out; null labels and ids are not used. One row per input row. Null and
     empty texts hold no passage and score as such. With no toxic label at all
     every score is 0.
@@ -175,17 +177,23 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, cutoff: float = 0.7) ->
     shared_dir(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     known = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
-    training = docs.where(~held_out).select("doc_id", "text").join(known, "doc_id")
+    order = (F.xxhash64("doc_id"), "doc_id")
+    chosen = [known.where(F.col("toxic") == t).orderBy(*order).limit(sample) for t in (0, 1)]
+    chosen = chosen[0].unionAll(chosen[1]).checkpoint()
+    training = docs.where(~held_out).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     words = lexicon(feature_counts(training).checkpoint())
     found = passages(docs, words).checkpoint()
     # n words of harmless text reach a score of s by chance about n * exp(-s) times,
     # up to a factor that the curve's offset takes in; log-odds need no other scale.
     excess = F.col("best") - F.log(F.col("n_tokens") + F.lit(math.e))
     rated = found.withColumn("excess", F.round(excess * 2) / 2)
-    counts = (
-        rated.join(known, "doc_id").groupBy("excess").agg(F.count_if(F.col("toxic") == 0).alias("c"), F.sum("toxic").alias("t"))
+    counts = rated.join(F.broadcast(chosen), "doc_id").groupBy("excess").agg(
+        F.count_if(F.col("toxic") == 0).alias("c"), F.sum("toxic").alias("t")
     )
-    points = sorted((r.excess, r.c, r.t) for r in counts.collect())
+    # Each class weighs as much as it does among all labels.
+    labelled, learned = (dict(t.groupBy("toxic").count().collect()) for t in (known, chosen))
+    weights = [labelled.get(t, 0) / learned.get(t, 1) for t in (0, 1)]
+    points = sorted((r.excess, r.c * weights[0], r.t * weights[1]) for r in counts.collect())
     slope, offset = logistic(points) if any(t for *_, t in points) else (0.0, -50.0)
     score = 1 / (1 + F.exp(-(slope * excess + offset)))
     return found.select(
