@@ -27,7 +27,10 @@ from tsindicators.llm.corpus import MIX, mix, read_corpus
 ANCHOR = 24
 CHUNK_BYTES = 4_000_000
 CHUNK_ROWS = 60_000
-RUN = ["bucket", "shared", "rest", "left", "owners", "at", "ranks", "keys", "values"]
+RUN = ["bucket", "shared", "rest", "owners", "at", "ranks", "keys", "values"]
+
+# Text whose suffixes come together in one group.
+GROUP_BYTES = 16_000_000
 
 
 def packed(values: np.ndarray | bytes) -> bytes:
@@ -124,7 +127,7 @@ def by_document(shelf: pd.DataFrame) -> pd.DataFrame:
 
 
 def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame:
-    """The anchors of a chunk by bucket of their hash.
+    """The anchors of a chunk by bucket of their hash, in order, as differences from the one before.
 
     Of an anchor that several documents of the chunk hold, only the first is
     sent to its bucket. That the anchor is repeated is known already, which goes
@@ -147,7 +150,7 @@ def list_anchors(rows: pd.DataFrame, chunk: Chunk, buckets: int) -> pd.DataFrame
         for b in np.flatnonzero(np.diff(ends)):
             part = slice(ends[b], ends[b + 1])
             held, index = np.unique(kept_owners[part], return_inverse=True)
-            found.append((b, known, packed(keys[held]), packed(index.astype(np.uint16)), packed(kept_grams[part])))
+            found.append((b, known, packed(keys[held]), packed(index.astype(np.uint16)), packed(np.diff(kept_grams[part], prepend=np.uint64(0)))))
     return pd.DataFrame(found, columns=["bucket", "known", "keys", "owners", "grams"])
 
 
@@ -156,7 +159,7 @@ def repeated_anchors(bucket: pd.DataFrame, shelves: int) -> pd.DataFrame:
     holders, grams, known = [], [], []
     for row in bucket.itertuples():
         holders.append(unpacked(row.keys, np.int64)[unpacked(row.owners, np.uint16)])
-        grams.append(unpacked(row.grams, np.uint64))
+        grams.append(np.cumsum(unpacked(row.grams, np.uint64), dtype=np.uint64))
         known.append(np.full(len(grams[-1]), row.known))
     owner, gram, sure = np.concatenate(holders), np.concatenate(grams), np.concatenate(known)
     order = np.argsort(gram, kind="stable")
@@ -170,8 +173,8 @@ def repeated_anchors(bucket: pd.DataFrame, shelves: int) -> pd.DataFrame:
 def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> Iterator[pd.DataFrame]:
     """Front-coded sorted suffixes at the repeated anchors of a chunk, a run for each bucket.
 
-    A suffix ends ``span`` bytes after its anchor; the bytes before the anchor go
-    along. Where documents of the chunk have all of these in common, only the
+    A suffix ends ``span`` bytes after its anchor; the bytes before the anchor follow
+    in reverse and are front-coded with it. Where documents of the chunk have all of these in common, only the
     suffixes of the smallest one go on, from every place where it has them, and
     rows of negative buckets say that the others' bytes occurred before.
     """
@@ -205,18 +208,18 @@ def sorted_runs(rows: pd.DataFrame, chunk: Chunk, buckets: int, span: int) -> It
         known = shelved(keys[owners[later]], spans, buckets)
         yield known.assign(bucket=-1 - known["shelf"])
     whole, owners, at, bucket = whole[~later], owners[~later], at[~later], bucket[~later]
-    common = np.minimum(common[~later], span)
+    common = common[~later]
     ends = np.searchsorted(bucket, np.arange(buckets + 1))
-    columns = np.arange(span)
+    columns = np.arange(before + span)
     found = []
     for b in np.flatnonzero(np.diff(ends)):
         part = slice(ends[b], ends[b + 1])
         shared = common[part].copy()
         shared[0] = 0
-        rest = whole[part, :span][columns >= shared[:, None]]
+        rest = compress(whole[part][columns >= shared[:, None]].tobytes(), 5)
         held, index = np.unique(owners[part], return_inverse=True)
-        coded = (shared.astype(np.uint8), rest, whole[part, span:], index.astype(np.uint16), at[part].astype(np.uint32))
-        found.append((b, *map(packed, (*coded, ranks[held], keys[held]))))
+        coded = (index.astype(np.uint16), at[part].astype(np.uint32), ranks[held], keys[held])
+        found.append((b, packed(shared.astype(np.uint8)), rest, *map(packed, coded)))
     yield pd.DataFrame(found, columns=RUN[:-1])
 
 
@@ -281,20 +284,21 @@ def merge(runs: list[list[int]], shared: list[list[int]], size: int) -> tuple[li
 def earlier_passages(bucket: pd.DataFrame, span: int, shelves: int) -> pd.DataFrame:
     """Stretches of the suffixes of a bucket that occurred in a document with a smaller id."""
     before = span - ANCHOR
-    runs, shares = [], []
+    runs, shares, lefts = [], [], bytearray()
     for row in bucket.itertuples():
         run, at, last = [], 0, b""
         shared, rest = unpacked(row.shared, np.uint8).tolist(), decompress(row.rest)
         for share in shared:
-            last = last[:share] + rest[at : at + span - share]
-            at += span - share
-            run.append(int.from_bytes(last, "big"))
+            last = last[:share] + rest[at : at + before + span - share]
+            at += before + span - share
+            run.append(int.from_bytes(last[:span], "big"))
+            lefts += last[span:]
         runs.append(run)
-        shares.append(shared)
+        shares.append([min(share, span) for share in shared])
     from_run, from_place, common = merge(runs, shares, span)
     firsts = np.concatenate([[0], np.cumsum([len(r) for r in runs])])
     order = firsts[np.array(from_run)] + np.array(from_place)
-    left = np.frombuffer(b"".join(map(decompress, bucket["left"])), np.uint8).reshape(-1, before)[order]
+    left = np.frombuffer(lefts, np.uint8).reshape(-1, before)[order]
     at = np.concatenate([unpacked(a, np.uint32) for a in bucket["at"]]).astype(np.int64)[order]
     owners = [unpacked(o, np.uint16) for o in bucket["owners"]]
     docs, keys = (
@@ -337,7 +341,7 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     counts as empty. One row per input row. Rows of one ``doc_id`` do not remove
     anything from each other; rows without one come after all others. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))
     # Keys without nulls need no filter, so both joins read one exchange of the texts.
     texts = docs.select(
@@ -376,7 +380,7 @@ def remove_shared_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     repeated = repeated.groupBy("shelf").applyInPandas(by_document, "row long, values binary")
     runs = texts.join(repeated, "row").mapInPandas(
         coded,
-        "bucket long, shared binary, rest binary, left binary, owners binary, at binary, ranks binary, keys binary, "
+        "bucket long, shared binary, rest binary, owners binary, at binary, ranks binary, keys binary, "
         "values binary",
     )
     spans = runs.groupBy("bucket").applyInPandas(merged, back)
