@@ -16,13 +16,14 @@ BODY = '{"Series":{"Obs":[{"indexDateString":"1-1-2024","value":"1,5"}]}}'
 
 def test_only_one_whole_object_is_a_valid_body(spark):
     bodies = [BODY, BODY + " \n", BODY + " tail", BODY + BODY, BODY + "}", "[" + BODY + "]"]
+    bodies += [BODY + after for after in (',"x":1', ",1", "," + BODY, "] tail", ',"end":true} tail')]
     t = dt.datetime(2024, 1, 1)
     rows = [(i, t, 200, b, None) for i, b in enumerate(bodies)]
     columns = ["request_id", "received_at", "http_status", "body", "error"]
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp, http_status int, body string, error string")
     assert df.columns == columns and set(columns) == set(RESPONSES.names)
     got = {r.request_id: r.status for r in classify(df).collect()}
-    assert got == {0: "ok", 1: "ok", 2: "error", 3: "error", 4: "error", 5: "error"}
+    assert got == {i: "ok" if i < 2 else "error" for i in range(len(bodies))}
 
 
 def test_values_with_a_trailing_newline_are_no_values(spark):

@@ -75,17 +75,16 @@ def load_indicator(
 
     Observations and the catalog come from ``base_dir``; marks come from the
     target table itself, so a rerun after the append adds nothing. With
-    ``lookback`` the new rows' metrics continue the stored history. With
-    ``snapshot_root`` all transformed rows, new or not, are first written there
-    as JSON under the time of the run.
+    ``lookback`` the new rows' metrics continue the stored history. All
+    transformed rows, new or not, are first written as JSON under the time of the
+    run, in ``snapshot_root`` or else in the target.
     """
     spec = INDICATORS[indicador]
     stored = read_table(spark, target_dir, spec.table, missing_ok=True)
     obs = read_table(spark, base_dir, "observations")
     catalog = read_table(spark, base_dir, "series_catalog")
-    if snapshot_root:
-        rows = load.transformed_batch(obs, catalog, spec).select(*spec.columns)
-        sinks.json_snapshot(rows, snapshot_root, indicador, run_time or dt.datetime.now(dt.timezone.utc))
+    rows = load.transformed_batch(obs, catalog, spec).select(*spec.columns)
+    sinks.json_snapshot(rows, snapshot_root or target_dir, indicador, run_time or dt.datetime.now(dt.timezone.utc))
     if lookback:
         delta = load.incremental_delta_with_lookback(obs, catalog, stored, spec)
     else:
@@ -138,58 +137,65 @@ def _answers_to(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return responses.join(requests.select("request_id").distinct(), "request_id", "left_semi")
 
 
-def refresh_report(
-    requests: DataFrame,
-    responses: DataFrame,
-    catalog: DataFrame,
-    stored: dict[str, DataFrame],
-    run_id: int | Column,
-) -> DataFrame:
+def answers_of(requests: DataFrame, responses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each request of a run with the items of its answer, its series and the table that they belong to.
+
+    Every body is parsed once: a request has a row for each item, or a single one
+    without a date if it has no item. Without an answer the status is 'missing'.
+    """
+    asked = requests.select("request_id", "run_id", "serie_id").join(
+        catalog.select("serie_id", "indicador", "territorio"), "serie_id", "left"
+    )
+    items = resp.answer_items(_answers_to(requests, responses))
+    return asked.join(items, "request_id", "left").select(
+        "request_id",
+        "run_id",
+        "serie_id",
+        "indicador",
+        "territorio",
+        table_of("indicador").alias("tabla"),
+        F.coalesce("status", F.lit(resp.MISSING)).alias("status"),
+        F.col("received_at").alias("descargado_en"),
+        "fecha",
+        "valor",
+    )
+
+
+def refresh_report(answers: DataFrame, stored: dict[str, DataFrame], as_of: Column | None = None) -> DataFrame:
     """Outcome of every request of a run, judged against the marks before the run.
 
     First match wins: missing, error or empty answer; unknown series code;
-    unrouted indicator; rejected (nothing parsed, or a date after the day the
-    answer landed); then no_new_rows or loaded, with the rows appended.
+    unrouted indicator; rejected (nothing parsed, or a date after ``as_of``, by default the day
+    the answer landed); then no_new_rows or loaded, with the rows appended.
     """
-    req = _run_requests(requests, run_id)
-    responses = _answers_to(req, responses)
-    status = resp.response_status(req, responses)
     marks = high_water_mark(stored).select("tabla", "territorio", "hwm")
-    info = (
-        status.join(catalog.select("serie_id", "indicador", "territorio"), "serie_id", "left")
-        .withColumn("tabla", table_of("indicador"))
-        .join(marks, ["tabla", "territorio"], "left")
-    )
-    parsed = resp.parse_observations(req, responses)
-    per_request = (
-        parsed.join(info.select("request_id", "hwm"), "request_id")
-        .groupBy("request_id")
+    parsed = F.col("fecha").isNotNull() & F.col("valor").isNotNull()
+    keys = ("request_id", "serie_id", "indicador", "tabla", "territorio", "status", "descargado_en")
+    counted = (
+        answers.join(marks, ["tabla", "territorio"], "left")
+        .groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("n_parsed"),
-            F.max("fecha").alias("max_fecha"),
-            F.max("descargado_en").alias("received_at"),
-            F.count_if(F.col("hwm").isNull() | (F.col("fecha") > F.col("hwm"))).alias("n_new"),
+            F.count_if(parsed).alias("n_parsed"),
+            F.max(F.when(parsed, F.col("fecha"))).alias("max_fecha"),
+            F.count_if(parsed & (F.col("hwm").isNull() | (F.col("fecha") > F.col("hwm")))).alias("n_new"),
         )
     )
-    j = info.join(per_request, "request_id", "left")
-    n_parsed = F.coalesce(F.col("n_parsed"), F.lit(0).cast("bigint"))
+    last_day = utc_date("descargado_en") if as_of is None else as_of
     outcome = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("indicador").isNull(), F.lit("unknown_series"))
         .when(F.col("tabla").isNull(), F.lit("unrouted"))
-        .when(
-            (n_parsed == 0) | (F.col("max_fecha") > utc_date("received_at")), F.lit("rejected")
-        )
+        .when((F.col("n_parsed") == 0) | (F.col("max_fecha") > last_day), F.lit("rejected"))
         .when(F.col("n_new") > 0, F.lit("loaded"))
         .otherwise(F.lit("no_new_rows"))
     )
-    return j.select(
+    return counted.select(
         "request_id",
         "serie_id",
         "indicador",
         "tabla",
         outcome.alias("status"),
-        n_parsed.alias("n_parsed"),
+        "n_parsed",
         F.when(outcome == "loaded", F.col("n_new")).otherwise(F.lit(0)).cast("bigint").alias(
             "n_appended"
         ),
@@ -206,13 +212,12 @@ def refresh_run(spark: SparkSession, base_dir: str, run_id: int | Column | None
     """Report of a whole refresh of one run (default: the newest), without writing."""
     if run_id is None:
         run_id = latest_request_run(spark, base_dir)
-    return refresh_report(
-        read_table(spark, base_dir, "fetch_requests"),
+    answers = answers_of(
+        _run_requests(read_table(spark, base_dir, "fetch_requests"), run_id),
         read_table(spark, base_dir, "responses"),
         read_table(spark, base_dir, "series_catalog"),
-        curated(spark, base_dir),
-        run_id,
     )
+    return refresh_report(answers, curated(spark, base_dir))
 
 
 def execute_refresh(
@@ -222,40 +227,37 @@ def execute_refresh(
     run_id: int,
     snapshot_root: str | None = None,
     run_time: dt.datetime | None = None,
+    as_of: dt.date | None = None,
 ) -> dict[str, Any]:
     """Run one refresh: parse, tag, transform, gate, snapshot and append new dates.
 
     Landed tables come from ``base_dir``; curated tables live under
     ``target_dir`` (created if absent) and are the only load state, so a rerun
-    or a restart adds no duplicates. One failing series never stops the
+    or a restart adds no duplicates. Transformed rows, new or not, are first written as
+    JSON under ``snapshot_root``, by default the target. Answers with dates after ``as_of``
+    (by default the day they landed) are rejected. One failing series never stops the
     others (its outcome is a report row); a failed write stops the run, and
     tables already written stay. Returns ``{"status": "ok" | "error", ...}``
     with the report.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    requests = read_table(spark, base_dir, "fetch_requests")
+    requests = _run_requests(read_table(spark, base_dir, "fetch_requests"), run_id)
     responses = read_table(spark, base_dir, "responses")
     catalog = read_table(spark, base_dir, "series_catalog")
     sinks.ensure_namespace(spark, target_dir)
     stored = curated(spark, target_dir)
-    report = refresh_report(requests, responses, catalog, stored, run_id).checkpoint(eager=True)
-    asked = _run_requests(requests, run_id)
-    parsed = resp.parse_observations(asked, _answers_to(asked, responses)).persist()
+    # Parsed once, and kept where a lost executor does not take it along.
+    answers = answers_of(requests, responses, catalog).checkpoint()
+    last_day = None if as_of is None else F.lit(as_of)
+    report = refresh_report(answers, stored, last_day).checkpoint()
     try:
         appended = {}
-        accepted = report.where(F.col("status").isin("loaded", "no_new_rows")).select(
-            "request_id", "indicador"
-        )
+        accepted = report.where(F.col("status").isin("loaded", "no_new_rows")).select("request_id")
+        rows = answers.where("fecha is not null and valor is not null").join(accepted, "request_id", "left_semi")
         for table in CURATED_TABLES:
             spec = SPECS_BY_TABLE[table]
-            rows = parsed.join(
-                accepted.where(F.col("indicador") == spec.indicador), "request_id", "left_semi"
-            )
-            transformed = load.with_territory(
-                spec.transform(rows, ("request_id", "serie_id")), catalog
-            )
-            if snapshot_root:
-                sinks.json_snapshot(transformed, snapshot_root, spec.indicador, run_time)
+            transformed = spec.transform(rows.where(F.col("tabla") == table), ("request_id", "serie_id", "territorio"))
+            sinks.json_snapshot(transformed, snapshot_root or target_dir, spec.indicador, run_time)
             delta = load.after_mark(transformed, load.territory_marks(stored[table]))
             appended[table] = sinks.incremental_load(
                 spark, delta.select(*spec.columns), target_dir, table, spec.schema
@@ -263,8 +265,6 @@ def execute_refresh(
         return {"status": "ok", "report": report, "appended": appended}
     except Exception as exc:  # the run stops at the first failed write
         return {"status": "error", "error": f"{type(exc).__name__}: {exc}", "report": report}
-    finally:
-        parsed.unpersist()
 
 
 def json_snapshot(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ body only ever affects its own request.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,48 +20,51 @@ from tsindicators.functions.parsing import parse_day_first_date, parse_decimal_t
 OK, EMPTY, ERROR, MISSING = "ok", "empty", "error", "missing"
 
 
+# A text that no body holds.
+AFTER_BODY = uuid.uuid4().hex
+
+
 def _obs_variant(body: Column) -> Column:
     """``Series.Obs`` of a body as a variant: SQL null unless Series is an object holding Obs.
 
-    The parser stops after the first value. With the body as a member of another
-    object, anything that follows it in the text keeps that object from ending.
+    The parser stops after the first value. So the body is parsed as the first of
+    two elements: only if it is one whole value is the second where it belongs.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')))
-    ended = F.try_variant_get(whole, "$.end", "boolean")
-    return F.when(ended, F.try_variant_get(whole, "$.body.Series.Obs", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{AFTER_BODY}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == F.lit(AFTER_BODY)
+    return F.when(whole, F.try_variant_get(pair, "$[0].Series.Obs", "variant"))
 
 
-def classify(responses: DataFrame) -> DataFrame:
-    """Status and item count of every landed response row.
+def _judged(responses: DataFrame) -> DataFrame:
+    """Every landed response row with its status and its items, parsed once.
 
     'error': transport failure, status other than 200, no body, a body that
     is not one JSON object, no object member ``Series`` or no member ``Obs``
-    in it; 'empty': ``Obs`` is JSON null or an empty array; 'ok' otherwise,
-    with the number of items.
+    in it; 'empty': ``Obs`` is JSON null or an empty array; 'ok' otherwise.
     """
-    obs = _obs_variant(F.col("body"))
-    items = F.try_variant_get(obs, "$", "array<variant>")
-    usable = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    usable = F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False))
+    obs, items = F.col("__obs"), F.col("__items")
     status = (
-        F.when(~F.coalesce(usable, F.lit(False)) | obs.isNull(), F.lit(ERROR))
+        F.when(obs.isNull(), F.lit(ERROR))
         .when(F.is_variant_null(obs) | (F.size(items) == 0), F.lit(EMPTY))
         .when(items.isNotNull(), F.lit(OK))
         .otherwise(F.lit(ERROR))
     )
     return (
-        responses
-        .select("request_id", "received_at", status.alias("status"), items.alias("__i"))
-        .select(
-            "request_id",
-            "received_at",
-            "status",
-            F.when(F.col("status") == OK, F.size("__i").cast("bigint"))
-            .when(F.col("status") == EMPTY, F.lit(0).cast("bigint"))
-            .alias("n_items"),
-        )
+        responses.select("request_id", "received_at", F.when(usable, _obs_variant(F.col("body"))).alias("__obs"))
+        .withColumn("__items", F.try_variant_get("__obs", "$", "array<variant>"))
+        .select("request_id", "received_at", status.alias("status"), items.alias("items"))
     )
 
 
+def classify(responses: DataFrame) -> DataFrame:
+    """Status of every landed response row: 'ok' with its number of items, 'empty' or 'error'."""
+    n_items = F.when(F.col("status") == OK, F.size("items").cast("bigint")).when(
+        F.col("status") == EMPTY, F.lit(0).cast("bigint")
+    )
+    return _judged(responses).select("request_id", "received_at", "status", n_items.alias("n_items"))
+
+
 def response_status(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Status of every request: its landed answer's class, or 'missing'."""
     landed = classify(responses).groupBy("request_id").agg(
@@ -73,16 +78,14 @@ def response_status(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def response_items(responses: DataFrame) -> DataFrame:
-    """Every ``Obs`` item of every 'ok' response, with its raw text and parsed fields.
+def answer_items(responses: DataFrame) -> DataFrame:
+    """Every response with its status, and its items with their raw text and parsed fields.
 
-    ``value_text`` is a JSON string's content, a number's JSON text, or null;
-    only strings are parsed as values.
+    A response without items is one row without a position. ``value_text`` is a JSON
+    string's content, a number's JSON text, or null; only strings are parsed as values.
     """
-    items = F.try_variant_get(_obs_variant(F.col("body")), "$", "array<variant>")
-    usable = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    exploded = usable.select(
-        "request_id", "received_at", F.posexplode(items).alias("pos", "item")
+    exploded = _judged(responses).select(
+        "request_id", "received_at", "status", F.posexplode_outer("items").alias("pos", "item")
     )
     value = F.try_variant_get("item", "$.value", "variant")
     kind = F.schema_of_variant(value)
@@ -98,6 +101,7 @@ def response_items(responses: DataFrame) -> DataFrame:
     parsed = exploded.select(
         "request_id",
         "received_at",
+        "status",
         "pos",
         F.try_variant_get("item", "$.indexDateString", "string").alias("date_text"),
         value_text.alias("value_text"),
@@ -118,6 +122,11 @@ def response_items(responses: DataFrame) -> DataFrame:
     )
 
 
+def response_items(responses: DataFrame) -> DataFrame:
+    """Every ``Obs`` item of every 'ok' response, with its raw text and parsed fields."""
+    return answer_items(responses).where(F.col("pos").isNotNull()).drop("status")
+
+
 def observations_from_items(items: DataFrame, requests: DataFrame) -> DataFrame:
     """Typed observations of parsed items whose date and value both parse."""
     req = requests.select("request_id", "run_id", "serie_id")

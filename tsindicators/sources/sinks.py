@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tsindicators.session import shared_dir
-from tsindicators.sources.tables import table_path
+from tsindicators.sources.tables import (
+    new_folder,
+    newest_pointer,
+    point_to,
+    table_folders,
+    table_path,
+)
 
 
 def ensure_namespace(spark: SparkSession, warehouse: str) -> str:
@@ -36,8 +42,31 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def typed_append(df: DataFrame, warehouse: str, table: str, schema: T.StructType) -> None:
-    """Append rows under the table's declared schema; the first append creates the table."""
-    conform(df, schema).write.mode("append").parquet(table_path(warehouse, table))
+    """Append rows under the table's declared schema; the first append creates the table.
+
+    A table that was replaced before, or that lies elsewhere, gets a further folder.
+    """
+    spark, rows = spark_of(df), conform(df, schema)
+    pointer = newest_pointer(spark, warehouse, table)
+    if not pointer:
+        rows.write.mode("append").parquet(table_path(warehouse, table))
+        return
+    part = new_folder(warehouse, table)
+    rows.write.parquet(part)
+    point_to(spark, warehouse, table, [*table_folders(spark, warehouse, table), part], pointer)
+
+
+def replace_table(df: DataFrame, warehouse: str, table: str, schema: T.StructType) -> None:
+    """Replace all rows of a stored table, which the new rows may be computed from.
+
+    The rows go to a folder of their own, and the table is switched over when they
+    are complete: stopped at any step, it still has all of its earlier rows. Their
+    folder stays, so that readers that have begun can end.
+    """
+    spark = spark_of(df)
+    pointer, folder = newest_pointer(spark, warehouse, table), new_folder(warehouse, table)
+    conform(df, schema).write.parquet(folder)
+    point_to(spark, warehouse, table, [folder], pointer)
 
 
 def incremental_load(
