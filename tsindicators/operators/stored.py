@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import year_month_columns
 from tsindicators.functions.numeric import round_half_even
-from tsindicators.operators.indicators import table_of
+from tsindicators.operators.indicators import SPECS_BY_TABLE, IndicatorSpec, table_of
+from tsindicators.operators.quality import quality_gate
 from tsindicators.operators.views import TABLE_VALUES
 from tsindicators.operators.windows import (
     change_column,
+    clean_observations,
     month_end_column,
     series_window,
     with_exact_rolling_sum,
@@ -227,3 +231,56 @@ def summary_from_current(current: DataFrame, catalog: DataFrame) -> DataFrame:
             "dolar_fin_mes",
         )
     )
+
+
+def rebuilt_values(downloads: DataFrame, catalog: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """One value for each date of every curated table, from everything downloaded and stored.
+
+    The newest download that passes the gate and holds the date decides; dates that no
+    download holds keep their greatest stored value. NaN is no value. One
+    aggregation, combined on each executor before rows are exchanged.
+    """
+    found = routed_current(quality_gate(downloads), catalog).select(
+        "tabla", "territorio", "fecha", F.struct(F.lit(1).alias("source"), "descargado_en", "run_id", "valor").alias("v")
+    )
+    never = F.lit(None)
+    kept = clean_observations(stacked_dates(tables)).select(
+        "tabla",
+        "territorio",
+        "fecha",
+        F.struct(
+            F.lit(0).alias("source"), never.cast("timestamp").alias("descargado_en"), never.cast("long").alias("run_id"), "valor"
+        ).alias("v"),
+    )
+    newest = found.unionByName(kept).groupBy("tabla", "territorio", "fecha").agg(F.max("v").alias("v"))
+    return newest.select("tabla", "territorio", "fecha", "v.valor")
+
+
+def rebuilt_table(values: DataFrame, spec: IndicatorSpec) -> DataFrame:
+    """A curated table computed anew, each territory's values being one series."""
+    return spec.transform(values.where(F.col("tabla") == spec.table), ("territorio",)).select(*spec.columns)
+
+
+def rebuild_report(values: DataFrame) -> DataFrame:
+    """The rows of all four rebuilt tables in common columns; metrics that a table lacks are null."""
+    parts = []
+    for table, spec in SPECS_BY_TABLE.items():
+        change = next(c for c in spec.columns if c.startswith("variacion_") and c != spec.value_column)
+        metrics = {"promedio_30d": "double", "es_fin_de_mes": "boolean"}
+        parts.append(
+            rebuilt_table(values, spec).select(
+                F.lit(table).alias("tabla"),
+                "territorio",
+                "fecha",
+                F.col(spec.value_column).alias("valor"),
+                F.col(change).alias("variacion"),
+                *((F.col(m) if m in spec.columns else F.lit(None)).cast(t).alias(m) for m, t in metrics.items()),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_rebuilt_territories(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stored rows with those of each rebuilt territory replaced."""
+    others = stored.join(rebuilt.select("territorio").distinct(), "territorio", "left_anti")
+    return others.select(*stored.columns).unionByName(rebuilt.select(*stored.columns))

@@ -9,7 +9,7 @@ picks broadcast joins only for sides its measured sizes allow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import month_start
@@ -271,3 +271,39 @@ def cross_territory_spread(tables: dict[str, DataFrame]) -> DataFrame:
         )
         .withColumn("spread", F.col("max_valor") - F.col("min_valor"))
     )
+
+
+def daily_conversion_rates(uf: DataFrame, dolar: DataFrame) -> DataFrame:
+    """UF and dollar value of every calendar day of a territory, without gaps.
+
+    A day without a stored value has that of the latest earlier day, however long
+    ago, and ``fecha_uf`` or ``fecha_dolar`` tell which day that was. Nothing is taken from later
+    days or other territories. Of several values of a day the greatest counts; NaN is ignored.
+    """
+    nothing = F.lit(None).cast("double")
+    rows = uf.select("territorio", "fecha", F.nanvl("valor_uf", nothing).alias("uf"), nothing.alias("dolar")).unionByName(
+        dolar.select("territorio", "fecha", nothing.alias("uf"), F.nanvl("valor_dolar", nothing).alias("dolar"))
+    )
+    days = (
+        rows.where("fecha is not null and (uf is not null or dolar is not null)")
+        .groupBy("territorio", "fecha")
+        .agg(F.max("uf").alias("uf"), F.max("dolar").alias("dolar"))
+    )
+    order = Window.partitionBy("territorio").orderBy("fecha")
+
+    def latest(value: str) -> Column:
+        return F.last(F.when(F.col(value).isNotNull(), F.struct("fecha", value)), ignorenulls=True).over(order)
+
+    # Each stored day stands for itself and the days until the next stored one.
+    until = F.coalesce(F.date_sub(F.lead("fecha").over(order), 1), F.col("fecha"))
+    filled = days.select("territorio", "fecha", until.alias("until"), latest("uf").alias("u"), latest("dolar").alias("d"))
+    uf_value, dolar_value = F.col("u.uf"), F.col("d.dolar")
+    return filled.select("territorio", F.explode(F.sequence("fecha", "until")).alias("fecha"), "u", "d").select(
+        "territorio",
+        "fecha",
+        uf_value.alias("valor_uf"),
+        F.col("u.fecha").alias("fecha_uf"),
+        dolar_value.alias("valor_dolar"),
+        F.col("d.fecha").alias("fecha_dolar"),
+        F.when(dolar_value != 0, uf_value / dolar_value).alias("uf_en_dolares"),
+    )

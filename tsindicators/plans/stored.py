@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import utc_date
 from tsindicators.operators import stored, vintage
-from tsindicators.plans.sqlparts import pct, round_even
+from tsindicators.operators.indicators import SPECS_BY_TABLE
+from tsindicators.plans.ingest import PARSE_OBSERVATIONS_SQL
+from tsindicators.plans.sqlparts import CLEAN, pct, round_even, utc_day
 from tsindicators.plans.vintage import CURRENT_VALUES_SQL
 from tsindicators.plans.views import curated
+from tsindicators.schemas import UF_DIARIO
+from tsindicators.session import shared_dir
+from tsindicators.sources import sinks
+from tsindicators.sources.responses import parse_observations
 from tsindicators.sources.tables import read_table
 
 
@@ -67,6 +73,42 @@ def rebuild_uf_from_vintage(
     return stored.rebuild_uf(_current(spark, base_dir), _catalog(spark, base_dir), as_of)
 
 
+def replace_uf_from_vintage(
+    spark: SparkSession, base_dir: str, target_dir: str, as_of: dt.date | str | Column | None = None
+) -> None:
+    """Replace the stored UF rows of each rebuilt territory; stopped at any step, no row is lost."""
+    rebuilt = rebuild_uf_from_vintage(spark, base_dir, as_of)
+    uf = read_table(spark, target_dir, "uf_diario", missing_ok=True)
+    sinks.replace_table(stored.with_rebuilt_territories(uf, rebuilt), target_dir, "uf_diario", UF_DIARIO)
+
+
+def _everything_landed(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
+    """Newest value of each date in all downloads, landed answers and stored tables."""
+    columns = ("serie_id", "run_id", "descargado_en", "fecha", "valor")
+    answers = parse_observations(
+        read_table(spark, base_dir, "fetch_requests"), read_table(spark, base_dir, "responses")
+    )
+    downloads = read_table(spark, base_dir, "observations").select(*columns).unionByName(answers.select(*columns))
+    return stored.rebuilt_values(downloads, _catalog(spark, base_dir), curated(spark, target_dir))
+
+
+def rebuild_stored_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows that all four curated tables have once everything landed is processed again."""
+    return stored.rebuild_report(_everything_landed(spark, base_dir, base_dir))
+
+
+def replace_stored_tables(spark: SparkSession, base_dir: str, target_dir: str) -> None:
+    """Rebuild the curated tables under ``target_dir`` from everything landed in ``base_dir``.
+
+    Each table is switched to its new rows once these are complete. A run that was stopped
+    leaves every table whole, old or new, and the next run changes nothing that is done.
+    """
+    shared_dir(spark)
+    values = _everything_landed(spark, base_dir, target_dir).checkpoint()
+    for table, spec in SPECS_BY_TABLE.items():
+        sinks.replace_table(stored.rebuilt_table(values, spec), target_dir, table, spec.schema)
+
+
 def monthly_summary_from_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly cross-indicator summary straight from current downloaded values."""
     return stored.summary_from_current(_current(spark, base_dir), _catalog(spark, base_dir))
@@ -173,3 +215,35 @@ LEFT JOIN im ON im.territorio = ipc.territorio AND im.fecha = ipc.fecha
 LEFT JOIN uf ON uf.territorio = ipc.territorio AND uf.anio = ipc.anio AND uf.mes = ipc.mes
 LEFT JOIN d ON d.territorio = ipc.territorio AND d.anio = ipc.anio AND d.mes = ipc.mes
 """
+
+REBUILD_STORED_TABLES_SQL = f"""
+WITH o AS (
+  SELECT serie_id, run_id, descargado_en, fecha, valor FROM observations WHERE {CLEAN}
+  UNION ALL SELECT serie_id, run_id, descargado_en, fecha, valor FROM ({PARSE_OBSERVATIONS_SQL})),
+ok AS (SELECT serie_id, run_id, descargado_en FROM o GROUP BY ALL HAVING max(fecha) <= {utc_day('descargado_en')}),
+r AS (
+  SELECT c.territorio, o.*, CASE c.indicador WHEN 'ipc_variacion_mensual' THEN 'ipc_mensual'
+    WHEN 'uf_diario' THEN 'uf_diario' WHEN 'dolar_observado' THEN 'dolar_diario'
+    WHEN 'imacec_mensual' THEN 'imacec_mensual' END AS tabla
+  FROM o SEMI JOIN ok USING (serie_id, run_id, descargado_en) JOIN series_catalog c ON c.serie_id = o.serie_id),
+n AS (
+  SELECT tabla, territorio, fecha, arg_max(valor, (descargado_en, run_id, valor)) AS valor
+  FROM r WHERE tabla IS NOT NULL GROUP BY ALL),
+s AS (SELECT tabla, territorio, fecha, max(valor) AS valor FROM ({_STACKED}) WHERE NOT isnan(valor) GROUP BY ALL),
+v AS (
+  SELECT tabla, territorio, fecha, coalesce(n.valor, s.valor) AS valor
+  FROM n FULL JOIN s USING (tabla, territorio, fecha)),
+w AS (
+  SELECT *, row_number() OVER o AS rn, lag(valor) OVER o AS prev, lag(valor, 12) OVER o AS prev12,
+    lead(fecha) OVER o AS nxt,
+    CAST(sum(CAST(valor::VARCHAR AS DECIMAL(38,18))) OVER (o ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS DOUBLE) AS s12,
+    CAST(sum(CAST(valor::VARCHAR AS DECIMAL(38,18))) OVER (o ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS DOUBLE) AS s30
+  FROM v WINDOW o AS (PARTITION BY tabla, territorio ORDER BY fecha))
+SELECT tabla, territorio, fecha, valor,
+  CASE tabla WHEN 'ipc_mensual' THEN CASE WHEN rn >= 12 THEN {round_even('s12', 2)} END
+    WHEN 'imacec_mensual' THEN {pct('valor', 'prev12', 2)} ELSE {pct('valor', 'prev', 4)} END AS variacion,
+  CASE WHEN tabla = 'dolar_diario' AND rn >= 30 THEN {round_even('s30 / 30.0', 2)} END AS promedio_30d,
+  CASE WHEN tabla = 'uf_diario'
+    THEN nxt IS NULL OR date_trunc('month', nxt) <> date_trunc('month', fecha) END AS es_fin_de_mes
+FROM w
+"""

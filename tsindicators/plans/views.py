@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tsindicators.operators import views
 from tsindicators.schemas import CURATED_TABLES
+from tsindicators.sources import sinks
 from tsindicators.sources.tables import read_table
 
 
@@ -78,6 +79,18 @@ def latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.publish(views.latest_values(curated(spark, base_dir)), "vw_kpis_actuales")
 
 
+def daily_conversion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """UF and dollar value of every calendar day per territory, weekends and holidays included."""
+    t = curated(spark, base_dir)
+    return views.daily_conversion_rates(t["uf_diario"], t["dolar_diario"])
+
+
+def write_conversion_rates(spark: SparkSession, base_dir: str, target_dir: str) -> str:
+    """Write the daily conversion rates, clustered by territory and sorted by day."""
+    rates = daily_conversion_rates(spark, base_dir)
+    return sinks.write_table(rates, target_dir, "conversion_rates", ("territorio",), ("territorio", "fecha"))
+
+
 def dolar_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change of the monthly dollar mean against the previous calendar month."""
     dolar = read_table(spark, base_dir, "dolar_diario", missing_ok=True)
@@ -216,3 +229,16 @@ SELECT indicador, mes_inicio, count(*) AS n_territorios, min(v) AS min_valor,
   max(v) AS max_valor, max(v) - min(v) AS spread
 FROM l GROUP BY ALL
 """
+
+DAILY_CONVERSION_RATES_SQL = """
+WITH u AS (SELECT territorio, fecha, max(valor_uf) AS valor_uf FROM uf_diario WHERE NOT isnan(valor_uf) GROUP BY ALL),
+d AS (SELECT territorio, fecha, max(valor_dolar) AS valor_dolar FROM dolar_diario WHERE NOT isnan(valor_dolar) GROUP BY ALL),
+r AS (
+  SELECT territorio, min(fecha) AS a, max(fecha) AS b
+  FROM (SELECT territorio, fecha FROM u UNION ALL SELECT territorio, fecha FROM d) GROUP BY ALL),
+c AS (SELECT territorio, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS fecha FROM r)
+SELECT c.territorio, c.fecha, u.valor_uf, u.fecha AS fecha_uf, d.valor_dolar, d.fecha AS fecha_dolar,
+  CASE WHEN d.valor_dolar <> 0 THEN u.valor_uf / d.valor_dolar END AS uf_en_dolares
+FROM c ASOF LEFT JOIN u ON c.territorio = u.territorio AND c.fecha >= u.fecha
+ASOF LEFT JOIN d ON c.territorio = d.territorio AND c.fecha >= d.fecha
+"""
