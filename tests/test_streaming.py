@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tsindicators.plans import streams, views
-from tsindicators.sources.tables import read_table
+from tsindicators.schemas import CURATED_TABLES, TABLE_SCHEMAS
+from tsindicators.sources import sinks
+from tsindicators.sources.tables import read_table, share_tables
 from tsindicators.streaming import jobs
 
 STREAMS = [
@@ -65,24 +67,38 @@ def test_current_values_independent_of_arrival(spark, sf001, workdir):
     assert_same_rows(jobs.read_alerts(spark, f"{workdir}/qa"), sf001, streams.STREAM_QUALITY_ALERTS_SQL)
 
 
-def test_refresh_stream_split_in_time_order_matches_one_batch(spark, sf001, workdir):
-    landing = f"{workdir}/resp"
-    _land(read_table(spark, sf001, "responses"), landing, 4, "received_at")
-    out, ck = f"{workdir}/rf", f"{workdir}/rfck"
-    jobs.refresh_stream(
-        spark,
-        landing,
-        read_table(spark, sf001, "fetch_requests"),
-        read_table(spark, sf001, "series_catalog"),
-        views.curated(spark, sf001),
-        out,
-        ck,
-        max_files=1,
-    )
-    assert_same_rows(jobs.read_refresh_rows(spark, out), sf001, streams.STREAMING_REFRESH_SQL)
-    appended = jobs.read_batches(spark, out, "appended/dolar_diario", read_table(spark, sf001, "dolar_diario").schema)
-    n_rows = jobs.read_refresh_rows(spark, out).where("tabla = 'dolar_diario'").count()
-    assert appended.count() == n_rows
+def _refresh(spark, base, landing, warehouse, root, **options):
+    """Run the refresh stream over what has landed, from the given tables, and publish its rows."""
+    requests, catalog = read_table(spark, base, "fetch_requests"), read_table(spark, base, "series_catalog")
+    stored = views.curated(spark, warehouse)
+    jobs.refresh_stream(spark, landing, requests, catalog, stored, f"{root}/out", f"{root}/ck", **options)
+    jobs.publish_refreshed_tables(spark, warehouse, f"{root}/out")
+    return f"{root}/out"
+
+
+def test_refresh_does_not_depend_on_arrival(spark, odd, workdir):
+    responses = read_table(spark, odd, "responses")
+    newest_first, warehouse = f"{workdir}/resp", f"{workdir}/warehouse"
+    _land(responses, newest_first, 3, F.col("received_at").desc(), only=[1])
+    share_tables(spark, odd, warehouse, CURATED_TABLES)
+    _refresh(spark, odd, newest_first, warehouse, workdir)
+    # The older responses land later, with copies of some that were seen, and the stream starts again.
+    _land(responses, newest_first, 3, F.col("received_at").desc(), only=[2, 3])
+    _land(responses, newest_first, 3, "received_at", only=[3])
+    out = _refresh(spark, odd, newest_first, warehouse, workdir, max_files=1)
+    assert_same_rows(jobs.read_refresh_rows(spark, out), odd, streams.STREAMING_REFRESH_SQL)
+    rows = jobs.read_refresh_rows(spark, out).groupBy("tabla").count().collect()
+    added = {r.tabla: r["count"] for r in rows}
+    assert added
+    for table, df in views.curated(spark, odd).items():
+        assert read_table(spark, warehouse, table).count() == df.count() + added.get(table, 0)
+    # Reports over the warehouse see the streamed rows; the given tables are unchanged.
+    last = lambda base: views.latest_values(spark, base).agg(F.max("fecha")).first()[0]
+    assert last(warehouse) >= last(odd)
+    table = next(iter(added))
+    sinks.typed_append(read_table(spark, warehouse, table).withColumn("fecha", F.date_add("fecha", 5000)).limit(1), warehouse, table, TABLE_SCHEMAS[table])
+    with pytest.raises(RuntimeError, match="another job"):
+        jobs.publish_refreshed_tables(spark, warehouse, out)
 
 
 def test_compaction_between_triggers_keeps_the_table(spark, sf001, workdir):
@@ -102,25 +118,3 @@ def test_compaction_between_triggers_keeps_the_table(spark, sf001, workdir):
     assert_same_rows(jobs.read_current_values(spark, out), sf001, streams.STREAM_LATEST_VINTAGE_SQL)
     jobs.compact_current_values(spark, out)
     assert_same_rows(jobs.read_current_values(spark, out), sf001, streams.STREAM_LATEST_VINTAGE_SQL)
-
-
-def test_refreshed_tables_grow_by_exactly_the_appended_rows(spark, sf001, workdir):
-    out, ck = f"{workdir}/rf2", f"{workdir}/rf2ck"
-    stored = views.curated(spark, sf001)
-    jobs.refresh_stream(
-        spark,
-        streams.landing_glob(sf001, "responses"),
-        read_table(spark, sf001, "fetch_requests"),
-        read_table(spark, sf001, "series_catalog"),
-        stored,
-        out,
-        ck,
-    )
-    rows = jobs.read_refresh_rows(spark, out)
-    for table, df in stored.items():
-        refreshed = jobs.read_refreshed_table(spark, df, out, table)
-        assert refreshed.count() == df.count() + rows.where(F.col("tabla") == table).count()
-        # nothing appended lies at or before the territory's stored mark
-        marks = df.groupBy("territorio").agg(F.max("fecha").alias("hwm"))
-        late = refreshed.exceptAll(df.select(*refreshed.columns)).join(marks, "territorio").where("fecha <= hwm")
-        assert late.count() == 0

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tsindicators.plans import ingest, quality, vintage
 from tsindicators.plans.sqlparts import CLEAN, utc_day
 from tsindicators.plans.views import curated
+from tsindicators.schemas import CURATED_TABLES
 from tsindicators.session import scratch_path
-from tsindicators.sources.tables import read_table
+from tsindicators.sources.tables import read_table, share_tables
 from tsindicators.streaming import jobs
 
 
@@ -57,22 +58,31 @@ def stream_quality_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_alerts(spark, out)
 
 
-def streaming_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows the streaming refresh appends to the curated tables as responses land."""
+def streaming_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append what landed responses bring to the curated tables; return the appended rows.
+
+    The tables are read from ``base_dir``. With ``warehouse`` the streamed rows become
+    part of the tables there, which may be the same folder. Otherwise they become part
+    of tables in the shared checkpoint folder that share all other rows with
+    the given ones, which stay as they are.
+    """
     out, ck = _dirs(spark, "stream-refresh")
+    if warehouse is None:
+        warehouse = scratch_path(spark, "refreshed")
+        share_tables(spark, base_dir, warehouse, CURATED_TABLES)
     jobs.refresh_stream(
         spark,
         landing_glob(base_dir, "responses"),
         read_table(spark, base_dir, "fetch_requests"),
         read_table(spark, base_dir, "series_catalog"),
-        curated(spark, base_dir),
+        curated(spark, warehouse),
         out,
         ck,
     )
+    jobs.publish_refreshed_tables(spark, warehouse, out)
     return jobs.read_refresh_rows(spark, out)
 
 
-
 STREAM_PARSE_RESPONSES_SQL = ingest.PARSE_OBSERVATIONS_SQL
 STREAM_LATEST_VINTAGE_SQL = vintage.LATEST_VINTAGE_SQL
 STREAM_QUALITY_ALERTS_SQL = quality.FUTURE_DATED_DOWNLOADS_SQL

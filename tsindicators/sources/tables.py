@@ -10,6 +10,7 @@ a change, never some of each, and a change that is stopped midway loses nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,14 @@ def new_folder(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parts/{uuid.uuid4().hex}"
 
 
+def share_tables(spark: SparkSession, base_dir: str, warehouse: str, names: Iterable[str]) -> None:
+    """Begin a warehouse with the rows of other tables, without copying or ever changing these."""
+    for name in names:
+        folders = table_folders(spark, base_dir, name)
+        if folders:
+            point_to(spark, warehouse, name, folders, newest_pointer(spark, warehouse, name))
+
+
 def read_table(
     spark: SparkSession, base_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,16 +14,26 @@ from tsindicators.functions.calendar import utc_date
 from tsindicators.functions.numeric import is_clean_value
 from tsindicators.operators import vintage
 from tsindicators.operators.indicators import SPECS_BY_TABLE, table_of
+from tsindicators.operators.load import after_mark
 from tsindicators.operators.stored import high_water_mark
 from tsindicators.schemas import CURATED_TABLES, DOWNLOAD_KEYS, OBSERVATIONS, RESPONSES
 from tsindicators.sources import responses as resp
-from tsindicators.sources.tables import path_exists
+from tsindicators.sources.tables import (
+    new_folder,
+    newest_pointer,
+    path_exists,
+    point_to,
+    table_folders,
+)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 # Upper bound for "the latest micro-batch so far" lookups.
 ANY_BATCH = sys.maxsize
 
+# Ending of the folders that hold the streamed rows of a curated table.
+STREAMED = "-streamed"
+
 
 def batch_dir(out_dir: str, name: str, batch_id: int) -> str:
     """Folder of one micro-batch's output of one stream."""
@@ -296,23 +307,21 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-APPENDED_SCHEMA = T.StructType(
+MARKS_SCHEMA = T.StructType(
     [
         T.StructField("tabla", T.StringType()),
         T.StructField("territorio", T.StringType()),
-        T.StructField("serie_id", T.StringType()),
-        T.StructField("fecha", T.DateType()),
-        T.StructField("valor", T.DoubleType()),
-        T.StructField("request_id", T.LongType()),
+        T.StructField("mark", T.DateType()),
     ]
 )
 
-
-MARKS_SCHEMA = T.StructType(
+ANSWER_SCHEMA = T.StructType(
     [
+        T.StructField("request_id", T.LongType()),
         T.StructField("tabla", T.StringType()),
         T.StructField("territorio", T.StringType()),
-        T.StructField("mark", T.DateType()),
+        T.StructField("descargado_en", T.TimestampType()),
+        T.StructField("max_fecha", T.DateType()),
     ]
 )
 
@@ -336,6 +345,17 @@ def latest_batch_before(spark: SparkSession, out_dir: str, name: str, batch_id:
     return None
 
 
+def _logged_rows(table: str) -> T.StructType:
+    """Schema of a curated table's rows as the stream logs them, with the request that brought them."""
+    origin = [T.StructField("request_id", T.LongType()), T.StructField("serie_id", T.StringType())]
+    return T.StructType([*SPECS_BY_TABLE[table].schema.fields, *origin])
+
+
+def _first_marks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The marks of the stored tables when the stream was first started."""
+    return spark.read.schema(MARKS_SCHEMA).parquet(batch_dir(out_dir, "first_marks", 0))
+
+
 def refresh_stream(
     spark: SparkSession,
     landing: str,
@@ -346,87 +366,105 @@ def refresh_stream(
     checkpoint: str,
     max_files: int | None = None,
 ) -> None:
-    """Keep the curated tables current as responses land.
-
-    Each micro-batch parses its (de-duplicated) responses; every response is
-    one series, routed, gated and transformed alone. The marks a batch starts
-    from are a small table (one row per table and territory) written by the
-    previous batch, or the stored tables' marks for the first one; inside a
-    batch a running maximum over responses in (received_at, request_id) order
-    plays the role of applying them one at a time. Appended rows go to
-    ``appended/<table>/batch=<id>`` with the table's full schema, the new
-    marks to ``marks/batch=<id>``; a replayed batch rewrites both from the
-    same previous marks.
+    """Log what landed responses bring to the curated tables.
+
+    Every response is one series, parsed, routed, gated and transformed alone. A micro-batch
+    logs one summary row per response, and the transformed rows after the marks that the stored
+    tables had when the stream was first started; earlier dates are never appended. Which
+    of the logged rows count is decided over the whole log (``streamed_rows``), so the
+    order and the batches in which responses arrive change nothing. The log also
+    tells which responses were seen: the stream keeps no state of its own, and a
+    copy that lands months later still counts once.
     """
-    stream = _source(spark, landing, RESPONSES, max_files).dropDuplicates(["request_id"])
-    base_marks = high_water_mark(stored).select("tabla", "territorio", F.col("hwm").alias("mark"))
     cat = catalog.select("serie_id", "territorio", "indicador")
+    if latest_batch_before(spark, out_dir, "first_marks", ANY_BATCH) is None:
+        marks = high_water_mark(stored).select("tabla", "territorio", F.col("hwm").alias("mark"))
+        write_batch(marks, out_dir, "first_marks", 0)
+    first = _first_marks(spark, out_dir)
 
     def writer(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_batch_before(spark, out_dir, "marks", batch_id)
-        if previous is None:
-            start = base_marks
-        else:
-            start = spark.read.schema(MARKS_SCHEMA).parquet(batch_dir(out_dir, "marks", previous))
         parsed = (
             resp.parse_observations(requests, batch)
             .join(cat, "serie_id")
             .withColumn("tabla", table_of("indicador"))
             .where(F.col("tabla").isNotNull())
-            .persist()
+            .checkpoint()
         )
-        summary = (
+        answers = (
             parsed.groupBy("request_id", "tabla", "territorio", "descargado_en")
             .agg(F.max("fecha").alias("max_fecha"))
             .where(F.col("max_fecha") <= utc_date("descargado_en"))
         )
-        before = (
-            Window.partitionBy("tabla", "territorio")
-            .orderBy("descargado_en", "request_id")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        marks = (
-            summary.withColumn("__prev", F.max("max_fecha").over(before))
-            .join(start.withColumnRenamed("mark", "__start"), ["tabla", "territorio"], "left")
-            .select("request_id", F.greatest("__prev", "__start").alias("mark"))
-        )
-        rows = parsed.join(marks, "request_id").where(
-            F.col("mark").isNull() | (F.col("fecha") > F.col("mark"))
-        )
-        rows = rows.checkpoint(eager=True)
-        write_batch(rows.select(*APPENDED_SCHEMA.fieldNames()), out_dir, "rows", batch_id)
-        reached = rows.groupBy("tabla", "territorio").agg(F.max("fecha").alias("mark"))
-        new_marks = (
-            start.unionByName(reached).groupBy("tabla", "territorio").agg(F.max("mark").alias("mark"))
-        )
-        write_batch(new_marks, out_dir, "marks", batch_id)
-        # at most four table names come back to the driver
-        touched = {r.tabla for r in rows.select("tabla").distinct().collect()}
+        accepted = parsed.join(answers.select("request_id"), "request_id", "left_semi")
         for table in CURATED_TABLES:
-            if table not in touched:
-                continue
             spec = SPECS_BY_TABLE[table]
-            mine = rows.where(F.col("tabla") == table)
-            accepted = parsed.join(mine.select("request_id").distinct(), "request_id", "left_semi")
-            full = spec.transform(accepted, ("request_id", "serie_id", "territorio"))
-            new = full.join(
-                mine.select("request_id", "fecha").distinct(), ["request_id", "fecha"], "left_semi"
-            )
-            write_batch(new.select(*spec.columns), out_dir, f"appended/{table}", batch_id)
-        parsed.unpersist()
+            rows = spec.transform(accepted.where(F.col("tabla") == table), ("request_id", "serie_id", "territorio"))
+            marks = first.where(F.col("tabla") == table).select("territorio", F.col("mark").alias("hwm"))
+            write_batch(after_mark(rows, marks).select(*_logged_rows(table).names), out_dir, f"rows/{table}", batch_id)
+        write_batch(answers.select(*ANSWER_SCHEMA.names), out_dir, "answers", batch_id)
+
+    run_until_caught_up(_source(spark, landing, RESPONSES, max_files), writer, checkpoint)
 
-    run_until_caught_up(stream, writer, checkpoint)
+
+def streamed_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rows that the logged responses append to a curated table, as if they had come in time order.
+
+    A response that landed in several batches counts once. Each response meets the mark
+    that earlier ones, by time and request, have reached. One that lands late can
+    so withdraw rows that later ones had brought.
+    """
+    answers = (
+        read_batches(spark, out_dir, "answers", ANSWER_SCHEMA)
+        .where(F.col("tabla") == table)
+        .groupBy(*ANSWER_SCHEMA.names)
+        .agg(F.min("batch").alias("batch"))
+    )
+    earlier = (
+        Window.partitionBy("territorio")
+        .orderBy("descargado_en", "request_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # Only rows after the first marks are logged, so these need no look-up here.
+    marks = answers.select("request_id", "batch", F.max("max_fecha").over(earlier).alias("mark"))
+    logged = read_batches(spark, out_dir, f"rows/{table}", _logged_rows(table))
+    rows = logged.join(marks, ["request_id", "batch"])
+    return rows.where(F.col("mark").isNull() | (F.col("fecha") > F.col("mark"))).drop("mark", "batch")
 
 
 def read_refresh_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every row the streaming refresh appended, with the request that brought it."""
-    return read_batches(spark, out_dir, "rows", APPENDED_SCHEMA).drop("batch")
+    """Every row that the streaming refresh appends, with the request that brought it."""
+    parts = [
+        streamed_rows(spark, out_dir, table).select(
+            F.lit(table).alias("tabla"),
+            "territorio",
+            "serie_id",
+            "fecha",
+            F.col(SPECS_BY_TABLE[table].value_column).alias("valor"),
+            "request_id",
+        )
+        for table in CURATED_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def read_refreshed_table(
-    spark: SparkSession, stored: DataFrame, out_dir: str, table: str
-) -> DataFrame:
-    """A curated table as the streaming refresh keeps it: stored rows plus every append."""
-    spec = SPECS_BY_TABLE[table]
-    appended = read_batches(spark, out_dir, f"appended/{table}", spec.schema).drop("batch")
-    return stored.select(*spec.columns).unionByName(appended)
+def publish_refreshed_tables(spark: SparkSession, warehouse: str, out_dir: str) -> None:
+    """Make the streamed rows part of the curated tables under ``warehouse``.
+
+    They form a folder of each table, which is written anew and switched over as a
+    whole. So rows that a late response withdrew are gone, nothing is appended
+    twice after a stop, and the other rows of the table are not touched.
+    While a stream keeps the tables, no other job may add rows; if one did, this
+    raises an error, and a new stream has to be started from the tables as they are.
+    """
+    for table in CURATED_TABLES:
+        spec, pointer = SPECS_BY_TABLE[table], newest_pointer(spark, warehouse, table)
+        others = [f for f in table_folders(spark, warehouse, table) if not f.endswith(STREAMED)]
+        marks = _first_marks(spark, out_dir).where(F.col("tabla") == table)
+        if others:
+            now = spark.read.schema(spec.schema).parquet(*others).groupBy("territorio").agg(F.max("fecha").alias("hwm"))
+            moved = now.join(marks, "territorio", "left").where(~F.col("mark").eqNullSafe(F.col("hwm")))
+            if not moved.isEmpty():
+                raise RuntimeError(f"another job added rows to {table} since the stream was first started")
+        folder = new_folder(warehouse, table) + STREAMED
+        streamed_rows(spark, out_dir, table).select(*spec.columns).write.parquet(folder)
+        point_to(spark, warehouse, table, [*others, folder], pointer)
