@@ -1,7 +1,7 @@
 import datetime as dt
 
 from tsindicators.schemas import FETCH_REQUESTS
-from tsindicators.sources.fetch import fetch_series
+from tsindicators.sources.fetch import fetch_series, record_answers
 from tsindicators.sources.transport import HttpTransport, RecordedTransport
 
 
@@ -32,15 +32,14 @@ def test_every_request_gets_one_answer(spark):
     }
 
 
-def test_recorded_transport_reads_its_layout(workdir):
-    import os
-
-    os.makedirs(f"{workdir}/request_id=5")
-    with open(f"{workdir}/request_id=5/part-0.json", "w") as fh:
-        fh.write('{"http_status":200,"body":"{}","error":null}\n')
-    replay = RecordedTransport(workdir)
-    assert replay({"request_id": 5}) == (200, "{}", None)
-    assert replay({"request_id": 6}) == (None, None, "no recorded answer")
+def test_recorded_answers_are_found_by_their_key(spark, workdir):
+    rows = [(n, f"S{n}", 200, f"{n}" * 5000, None) for n in range(300)] + [(300, "DOWN", None, None, "timeout")]
+    answers = spark.createDataFrame(rows, "request_id long, serie_id string, http_status int, body string, error string")
+    for key, there, absent in (("request_id", 7, 999), ("serie_id", "S7", "s7")):
+        replay = RecordedTransport(record_answers(answers, f"{workdir}/{key}", key), key)
+        assert replay({key: there}) == (200, "7" * 5000, None)
+        assert replay({key: rows[-1][key == "serie_id"]}) == (None, None, "timeout")
+        assert replay({key: absent}) == (None, None, "no recorded answer")
 
 
 def test_http_errors_never_carry_credentials():

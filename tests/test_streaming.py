@@ -48,7 +48,7 @@ def test_split_batches_and_restart_match_one_batch(spark, sf001, workdir):
     # the rest lands (including copies of responses already seen); restart on the same checkpoint
     _land(responses, landing, 2, "received_at")
     jobs.parse_response_stream(spark, landing, requests, out, ck, max_files=1)
-    got = jobs.read_batches(spark, out, "observations", jobs.PARSED_SCHEMA).drop("batch")
+    got = jobs.read_parsed(spark, out)
     assert jobs.read_batches(spark, out, "observations", jobs.PARSED_SCHEMA).select("batch").distinct().count() >= 2
     assert_same_rows(got, sf001, streams.STREAM_PARSE_RESPONSES_SQL)
 

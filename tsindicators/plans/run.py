@@ -9,11 +9,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tsindicators.plans.load import execute_refresh
-from tsindicators.schemas import FETCH_REQUESTS
+from tsindicators.schemas import FETCH_REQUESTS, RESPONSES
 from tsindicators.sources import requests as req
-from tsindicators.sources.fetch import Transport, fetch_series, land_responses
-from tsindicators.sources.sinks import conform, ensure_namespace
-from tsindicators.sources.tables import read_table, table_path
+from tsindicators.sources.fetch import Transport, fetch_series
+from tsindicators.sources.sinks import conform, ensure_namespace, typed_append
+from tsindicators.sources.tables import read_table
 
 
 def scheduled_run(
@@ -35,8 +35,8 @@ def scheduled_run(
     before anything reads them (the provider is called exactly once per
     request). A run that is started again after a failure records no request twice
     and sends only those without a landed answer. The landed run is then parsed, gated, snapshotted and appended
-    to the tables under ``warehouse``. Returns the refresh result with its
-    per-request report.
+    to the tables under ``warehouse``; answers with dates after ``as_of`` are rejected. Returns the
+    refresh result with its report: one row per request, with the range asked for and the outcome.
     """
     ensure_namespace(spark, landing_dir)
     now = dt.datetime.now(dt.timezone.utc)
@@ -51,17 +51,14 @@ def scheduled_run(
     )
     recorded = read_table(spark, landing_dir, "fetch_requests", missing_ok=True).select("request_id")
     new = conform(requests, FETCH_REQUESTS).join(recorded, "request_id", "left_anti")
-    conform(new, FETCH_REQUESTS).checkpoint().write.mode("append").parquet(
-        table_path(landing_dir, "fetch_requests")
-    )
+    typed_append(new.select(*FETCH_REQUESTS.names).checkpoint(), landing_dir, "fetch_requests", FETCH_REQUESTS)
     answered = read_table(spark, landing_dir, "responses", missing_ok=True).select("request_id")
-    sent = (
-        read_table(spark, landing_dir, "fetch_requests")
-        .where(F.col("run_id") == run_id)
-        .join(answered, "request_id", "left_anti")
-        .checkpoint()
-    )
-    land_responses(fetch_series(sent, transport, partitions), table_path(landing_dir, "responses"))
-    return execute_refresh(
-        spark, landing_dir, warehouse, run_id, snapshot_root=snapshot_root, run_time=now
+    asked = read_table(spark, landing_dir, "fetch_requests").where(F.col("run_id") == run_id)
+    sent = asked.join(answered, "request_id", "left_anti").checkpoint()
+    typed_append(fetch_series(sent, transport, partitions), landing_dir, "responses", RESPONSES)
+    result = execute_refresh(
+        spark, landing_dir, warehouse, run_id, snapshot_root=snapshot_root, run_time=now, as_of=as_of
     )
+    columns = ("request_id", "serie_id", "indicador", "date_start", "date_end", "tabla", "status", "n_parsed", "n_appended")
+    ranges = asked.select("request_id", "date_start", "date_end")
+    return result | {"report": result["report"].join(ranges, "request_id").select(*columns)}

@@ -34,7 +34,7 @@ def stream_parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-parse")
     requests = read_table(spark, base_dir, "fetch_requests")
     jobs.parse_response_stream(spark, landing_glob(base_dir, "responses"), requests, out, ck)
-    return jobs.read_batches(spark, out, "observations", jobs.PARSED_SCHEMA).drop("batch")
+    return jobs.read_parsed(spark, out)
 
 
 def stream_latest_vintage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def fetch_series(requests: DataFrame, transport: Transport, partitions: int | No
     return req.repartition(n, "request_id").mapInPandas(_fetcher(transport), RESPONSES)
 
 
-def land_responses(responses: DataFrame, path: str) -> None:
-    """Append fetched answers to the landed responses folder."""
-    responses.write.mode("append").parquet(path)
+def record_answers(answers: DataFrame, directory: str, key: str = "request_id") -> str:
+    """Write answers, one for each ``key``, for a ``RecordedTransport``; return the folder.
+
+    A few files sorted by the key, in small row groups, serve as an index.
+    """
+    rows = answers.select(key, "http_status", "body", "error")
+    rows.repartitionByRange(key).sortWithinPartitions(key).write.option("parquet.block.size", 1 << 20).parquet(directory)
+    return directory

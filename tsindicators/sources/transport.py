@@ -7,12 +7,13 @@ the transport object, never in DataFrame columns, plans or error text.
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass, field
+from functools import lru_cache
 
+import pyarrow.dataset as ds
 import pyarrow.fs as pafs
 
 Answer = tuple[int | None, str | None, str | None]
@@ -62,29 +63,28 @@ class HttpTransport:
             return None, None, _scrub(f"{type(exc).__name__}: {exc}", secrets)
 
 
+@lru_cache(maxsize=4)
+def _recordings(directory: str) -> ds.Dataset:
+    """Recorded answers as this process reads them, with what it has learned about their files."""
+    uri = f"/{directory[5:].lstrip('/')}" if directory.startswith("file:") else directory
+    fs, root = pafs.FileSystem.from_uri(uri)
+    return ds.dataset(root, filesystem=fs, format="parquet")
+
+
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Replay answers recorded earlier, one folder per request id.
+    """Replay answers recorded earlier (see ``record_answers``).
 
-    Layout: ``<directory>/request_id=<id>/*.json`` holding one JSON object
-    with ``http_status``, ``body`` and ``error``; ``directory`` may be any
-    URI Arrow can open (local, HDFS, S3, GCS), so every executor reads the
-    same recordings. A request with no recording gets a transport error, as
-    an unreachable provider would give.
+    ``key`` names the field of a request that its answer was recorded under. The
+    recordings are sorted by it, so only the part of a file that may hold an answer is
+    read. ``directory`` may be any URI Arrow can open (local, HDFS, S3, GCS). A request with no
+    recording gets a transport error, as an unreachable provider would give.
     """
 
     directory: str
+    key: str = "request_id"
 
     def __call__(self, request: dict) -> Answer:
-        fs, root = pafs.FileSystem.from_uri(self.directory)
-        folder = f"{root.rstrip('/')}/request_id={request['request_id']}"
-        infos = fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
-        for info in sorted(infos, key=lambda i: i.path):
-            if info.type != pafs.FileType.File or not info.path.endswith(".json"):
-                continue
-            with fs.open_input_stream(info.path) as fh:
-                for line in fh.read().decode("utf-8").splitlines():
-                    if line.strip():
-                        rec = json.loads(line)
-                        return rec.get("http_status"), rec.get("body"), rec.get("error")
-        return None, None, "no recorded answer"
+        mine = ds.field(self.key) == request[self.key]
+        found = _recordings(self.directory).to_table(["http_status", "body", "error"], filter=mine).to_pylist()
+        return tuple(found[0].values()) if found else (None, None, "no recorded answer")

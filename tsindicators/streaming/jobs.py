@@ -113,10 +113,10 @@ def parse_response_stream(
 ) -> None:
     """Parse responses as they land into typed observations and quarantined items.
 
-    A response landed twice is dropped by a stateful de-duplication on its
-    request id, even when the copies arrive in different micro-batches.
+    The stream keeps no state: copies that land in different micro-batches, however
+    far apart, are left out when the rows are read (``read_parsed``).
     """
-    stream = _source(spark, landing, RESPONSES, max_files).dropDuplicates(["request_id"])
+    stream = _source(spark, landing, RESPONSES, max_files)
 
     def writer(batch: DataFrame, batch_id: int) -> None:
         items = resp.response_items(batch).persist()
@@ -129,6 +129,17 @@ def parse_response_stream(
     run_until_caught_up(stream, writer, checkpoint)
 
 
+def read_parsed(spark: SparkSession, out_dir: str, name: str = "observations") -> DataFrame:
+    """The stream's typed observations, or its ``rejected`` items; each response counts once.
+
+    Copies of a response are identical, so the rows of the first batch that had it are kept.
+    """
+    schema = {"observations": PARSED_SCHEMA, "rejected": REJECTED_SCHEMA}[name]
+    rows = read_batches(spark, out_dir, name, schema)
+    first = rows.groupBy("request_id").agg(F.min("batch").alias("batch"))
+    return rows.join(first, ["request_id", "batch"], "left_semi").drop("batch")
+
+
 DOWNLOAD_DATE_SCHEMA = T.StructType(
     [
         T.StructField("serie_id", T.StringType()),
