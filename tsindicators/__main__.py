@@ -22,6 +22,7 @@ MODULES = (
     "stored",
     "ingest",
     "load",
+    "reports",
     "sketches",
     "streams",
 )

@@ -98,6 +98,40 @@ IMACEC_MENSUAL = _struct(
     ("variacion_anual_pct", DB),
 )
 
+# Months whose rows changed since the stored reports were last brought up to date.
+PENDING_MONTHS = _struct(("territorio", S), ("anio", L), ("mes", L))
+
+REPORT_SCHEMAS = {
+    "monthly_summary": _struct(
+        ("territorio", S),
+        ("fecha", D),
+        ("anio", L),
+        ("mes", L),
+        ("mes_nombre", S),
+        ("ipc_variacion_mensual", DB),
+        ("ipc_variacion_anual", DB),
+        ("indice_imacec", DB),
+        ("imacec_variacion_anual", DB),
+        ("uf_fin_mes", DB),
+        ("dolar_fin_mes", DB),
+    ),
+    "uf_monthly_stats": _struct(
+        ("territorio", S),
+        ("anio", L),
+        ("mes", L),
+        ("uf_promedio_mes", DB),
+        ("uf_min_mes", DB),
+        ("uf_max_mes", DB),
+        ("uf_rango_mes", DB),
+    ),
+    "ipc_yearly_inflation": _struct(
+        ("territorio", S), ("anio", L), ("inflacion_anual_pct", DB), ("meses_con_dato", L)
+    ),
+    "dolar_monthly": _struct(
+        ("territorio", S), ("fecha", D), ("dolar_promedio", DB), ("dolar_min", DB), ("dolar_max", DB)
+    ),
+}
+
 TABLE_SCHEMAS = {
     "series_catalog": SERIES_CATALOG,
     "fetch_requests": FETCH_REQUESTS,
@@ -107,6 +141,8 @@ TABLE_SCHEMAS = {
     "uf_diario": UF_DIARIO,
     "dolar_diario": DOLAR_DIARIO,
     "imacec_mensual": IMACEC_MENSUAL,
+    "pending_months": PENDING_MONTHS,
+    **REPORT_SCHEMAS,
 }
 
 CURATED_TABLES = ("ipc_mensual", "uf_diario", "dolar_diario", "imacec_mensual")
