@@ -15,7 +15,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -150,13 +150,20 @@ def load(path: str) -> Bpe:
     return Bpe(path)
 
 
-def cut(text: str, size: int) -> list[str]:
-    """Parts of about ``size`` characters, cut at a border near their end where there is one."""
+def cut(text: str, size: int, special: Iterable[str] = ()) -> list[str]:
+    """Parts of about ``size`` characters, cut at a border near their end where there is one.
+
+    Special tokens are never cut.
+    """
     parts, at = [], 0
     while len(text) - at > size:
         end = at + size
         near = [m.end() for m in BORDER.finditer(text, max(at + 1, end - 1000), end)]
         end = near[-1] if near else end
+        for token in special:
+            found = text.find(token, max(at, end - len(token) + 1), end + len(token) - 1)
+            if 0 <= found < end:
+                end = found if found > at else found + len(token)
         parts.append(text[at:end])
         at = end
     return [*parts, text[at:]]
@@ -192,9 +199,10 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, part_chars: int
             yield out
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        special = load(file).special
         for batch in batches:
             for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
-                found = cut(text, part_chars)
+                found = cut(text, part_chars, special)
                 borders = [False, *(bool(BORDER.match(a[-1] + b[0])) for a, b in zip(found, found[1:], strict=False))]
                 yield pd.DataFrame({"row": row, "doc_id": doc_id, "part": range(len(found)), "text": found, "border": borders})
 

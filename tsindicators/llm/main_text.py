@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tsindicators.llm.corpus import MIX, WordHashes, mix, read_corpus
 
 # Elements whose content is never text of the page.
-SKIPPED = "script|style|noscript|template|svg|iframe|object|canvas|textarea|select|math|head"
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
-    re.DOTALL | re.IGNORECASE,
-)
+SKIPPED = frozenset("script style noscript template svg iframe object canvas textarea select math head".split())
+
+# A tag whose quoted values may hold '>', and one that ends at the next '>' in any case.
+TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>")
+MARKUP = re.compile(r"<(?=[a-zA-Z!?]|/[a-zA-Z])")
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Runs of words fall into 2**22 cells by the top bits of their hash.
@@ -37,74 +37,133 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that hold others, so that their ends matter.
+# Elements whose ends matter, as they may be parts around the content or hold such parts.
 HOLDERS = frozenset(
-    "article aside blockquote body button details dialog div dl fieldset figure footer form header html main menu nav "
-    "ol section span summary table tbody td tr ul".split()
+    "address article aside blockquote body button dd details dialog div dl dt fieldset figure footer form h1 h2 h3 h4 h5 "
+    "h6 header html li main menu nav ol p pre section span summary table tbody td tr ul".split()
 )
+# Elements that end where one of the given ones begins, if their own end is left out.
+ENDED_BY = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"])}
 NOISE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 # Elements around the content itself: words in their class or id tell of the page's features.
 CONTENT_TAGS = frozenset("html body main article".split())
 # Words in class, id or role that name parts around the content.
 NOISE_WORDS = frozenset(
-    "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
-    "cookie cookies disclaimer disqus footer gdpr menu modal nav navbar navigation newsletter notice notices "
+    "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments consent "
+    "contentinfo cookie cookies disclaimer disqus footer gdpr menu modal nav navbar navigation newsletter notice notices "
     "notification pagination popup promo promotion related reply replies search share sharing sidebar social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
+# Words that only tell the form or the place of a part.
+FORM_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons card container content first form group header icon "
+    "icons inner item items last left link links list main media module outer page post posts right row section site "
+    "slot text thread title top unit wrap wrapper".split()
+)
 
+# How sure it is that an element is a part around the content.
+CONTENT, PERHAPS, NOISE = range(3)
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
+
+def _judge(tag: str, attributes: str, in_article: bool) -> int:
+    """``NOISE`` if the names of an element say nothing else, ``PERHAPS`` if they have other words as well."""
     if tag in NOISE_TAGS or (tag == "header" and not in_article):
-        return True
+        return NOISE
+    found = CONTENT
     if not attributes or "=" not in attributes and "hidden" not in attributes.lower():
-        return False
+        return found
     naming = ("role",) if tag in CONTENT_TAGS else ("role", "class", "id")
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name in naming and not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return NOISE
+        for part in value.split() if name in naming else ():
+            words = set(filter(None, re.split(r"[^a-z]+", part)))
+            if not NOISE_WORDS.isdisjoint(words):
+                if words <= NOISE_WORDS | FORM_WORDS:
+                    return NOISE
+                found = PERHAPS
+    return found
+
+
+def tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start and end of each piece of markup, whether it ends an element, and its name and attributes.
+
+    Comments, declarations and elements whose content is never text are one piece without a
+    name. The scan only moves forward: where a quote is never closed, tags end at the next
+    '>' from there on, and text without a further '>' has no more tags.
+    """
+    tag, at = TAG, 0
+    while found := MARKUP.search(html, at):
+        start = found.start()
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, False, "", ""
+            continue
+        if html[start + 1] in "!?":
+            close = "]]>" if html.startswith("<![CDATA[", start) else ">"
+            end = html.find(close, start)
+            if end < 0:
+                return
+            at = end + len(close)
+            yield start, at, False, "", ""
+            continue
+        m = tag.match(html, start)
+        if not m:
+            tag = BROKEN_TAG
+            m = tag.match(html, start)
+            if not m:
+                return
+        at, name = m.end(), m[2].lower()
+        if name in SKIPPED and not m[1]:
+            end = re.compile(rf"</{name}\s*+>", re.IGNORECASE).search(html, at)
+            at, name = end.end() if end else len(html), ""
+        yield start, at, bool(m[1]), name, m[3]
 
 
 def blocks(html: str | None) -> list[tuple[str, bool]]:
-    """The blocks of text that the markup does not rule out, and whether an article holds them."""
+    """The blocks of text that the markup does not rule out, and whether they surely are part of an article."""
     found: list[tuple[str, bool]] = []
     parts: list[str] = []
-    # Open elements: name, whether it is ruled out, whether it is or lies in an article.
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: name, how sure it is that they are noise, whether they are or lie in an article.
+    open_: list[tuple[str, int, bool]] = [("", CONTENT, False)]
     html = html or ""
     at = 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append((text, open_[-1][2]))
+            found.append((text, open_[-1][2] and open_[-1][1] == CONTENT))
         parts.clear()
 
-    for m in TOKEN.finditer(html):
-        if m.start() > at and not open_[-1][1]:
-            parts.append(html[at : m.start()])
-        at = m.end()
-        tag = (m[3] or "").lower()
+    for start, end, ends, tag, attributes in tags(html):
+        if start > at and open_[-1][1] != NOISE:
+            parts.append(html[at:start])
+        at = end
         if not tag:
             continue
         if tag not in INLINE:
             end_block()
+            if not ends and (open_[-1][0] == "p" or tag in ENDED_BY.get(open_[-1][0], ())):
+                open_.pop()
+                if tag in ENDED_BY.get(open_[-1][0], ()):
+                    open_.pop()
         elif tag == "br":
             parts.append(" ")
-        if tag not in HOLDERS or m[4].endswith("/"):
+        if tag not in HOLDERS or attributes.endswith("/"):
             continue
-        if not m[2]:
+        if not ends:
             _, noise, article = open_[-1]
-            noise = noise or _is_noise(tag, m[4], article)
+            if noise != NOISE:
+                judged = _judge(tag, attributes, article)
+                # Other pages judge whole blocks, so a hint within a line does not count.
+                noise = noise if judged == PERHAPS and tag in INLINE else max(noise, judged)
             open_.append((tag, noise, article or tag in ("article", "main")))
         elif any(name == tag for name, *_ in open_):
             while open_.pop()[0] != tag:
                 pass
-    if not open_[-1][1]:
+    if open_[-1][1] != NOISE:
         parts.append(html[at:])
     end_block()
     return found
@@ -188,7 +247,8 @@ def extract_main_text(
     """Main text of every page and its number of characters.
 
     White space within a block becomes one space, and blocks are joined by line
-    feeds in page order. Text inside an article is always kept; blocks outside
+    feeds in page order. Text inside an article is kept; blocks outside, and those in
+    parts whose class or id only hints at something else than content,
     are dropped if runs of ``length`` words that ``min_pages`` pages of the host
     share cover more than half of them. All pages of a host count, wherever they
     are stored: tasks count the runs of up to ``at_once`` pages at a time, and

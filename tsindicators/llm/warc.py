@@ -23,6 +23,8 @@ from tsindicators.session import scratch_path
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Kinds of records that hold pages, or parts of them.
+PAGE_RECORDS = ("response", "revisit", "continuation")
 COLUMNS = ["page_id", "record_id", "kind", "refers_to", "segment", "total", "size", "digest", "block"]
 SCHEMA = (
     "page_id long, record_id string, kind string, refers_to string, segment int, total long, size long, "
@@ -66,7 +68,7 @@ def records(page: tuple, segment_bytes: int) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response with its continuations."""
     page_id, url, html, digest, first = page
     name = f"<urn:page:{page_id}:{digest[:32]}>"
-    shared = {"WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}"}
+    shared = {"X-Page-ID": page_id, "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}"}
     shared = {k: None if v is None else "".join(str(v).splitlines()) for k, v in shared.items()}
     if first is not None and first != page_id:
         original = f"<urn:page:{first}:{digest[:32]}>"
@@ -147,9 +149,9 @@ def parsed(fields: dict[str, str], block: bytes) -> tuple:
     """A row for a record; the block is kept only where other segments belong to it."""
     kind = fields["warc-type"]
     name = fields.get("warc-segment-origin-id", fields["warc-record-id"])
-    page = name.split(":")[2]
+    page = fields.get("x-page-id")
     total = fields.get("warc-segment-total-length")
-    row = [None if page == "None" else int(page), name, kind, fields.get("warc-refers-to")]
+    row = [page and int(page), name, kind, fields.get("warc-refers-to")]
     if "warc-segment-number" in fields:
         return (*row, int(fields["warc-segment-number"]), total and int(total), None, None, block)
     if kind == "revisit":
@@ -175,7 +177,11 @@ def reassemble(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_archives(spark: SparkSession, target: str, files: list[str]) -> DataFrame:
-    """Every page of the archives with size and digest of its payload, read from the records."""
+    """Every page of the archives with size and digest of its payload, read from the records.
+
+    Records about the archive or the requests are passed over. Pages that other
+    tools have stored have no ``page_id``.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, place = folder(target)
@@ -184,7 +190,8 @@ def read_archives(spark: SparkSession, target: str, files: list[str]) -> DataFra
                 with store.open_input_stream(f"{place}/{name}", compression=None) as source:
                     rows = []
                     for fields, block in read_records(BufferedReader(gzip.GzipFile(fileobj=source), 1 << 20)):
-                        rows.append(parsed(fields, block))
+                        if fields["warc-type"] in PAGE_RECORDS:
+                            rows.append(parsed(fields, block))
                         if len(rows) == 1000:
                             yield pd.DataFrame(rows, columns=COLUMNS)
                             rows = []
