@@ -97,9 +97,10 @@ def failed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return resp.failed_requests(*_tables(spark, base_dir, "fetch_requests", "responses"))
 
 
-def latest_run(spark: SparkSession, base_dir: str) -> Column:
-    """Greatest run id among the requests, as a scalar subquery: the default run."""
-    return read_table(spark, base_dir, "fetch_requests").agg(F.max("run_id")).scalar()
+def latest_request_run(spark: SparkSession, base_dir: str) -> Column:
+    """Run id of the newest request, as a scalar subquery: the default run of jobs on one run."""
+    newest = F.max(F.struct("requested_at", "run_id"))["run_id"]
+    return read_table(spark, base_dir, "fetch_requests").agg(newest).scalar()
 
 
 def unrequested_series(
@@ -108,7 +109,7 @@ def unrequested_series(
     """Active catalog series a run (default: the latest) never requested exactly."""
     catalog, requests = _tables(spark, base_dir, "series_catalog", "fetch_requests")
     if run_id is None:
-        run_id = latest_run(spark, base_dir)
+        run_id = latest_request_run(spark, base_dir)
     return req.unrequested_series(catalog, requests, run_id)
 
 
@@ -197,7 +198,7 @@ UNREQUESTED_SERIES_SQL = """
 SELECT serie_id, indicador, territorio FROM series_catalog c
 WHERE activa AND NOT EXISTS (
   SELECT 1 FROM fetch_requests q
-  WHERE q.serie_id = c.serie_id AND q.run_id = (SELECT max(run_id) FROM fetch_requests))
+  WHERE q.serie_id = c.serie_id AND q.run_id = (SELECT arg_max(run_id, (requested_at, run_id)) FROM fetch_requests))
 """
 
 PLAN_REQUESTS_SQL = """

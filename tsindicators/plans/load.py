@@ -13,6 +13,7 @@ from tsindicators.operators import indicators, load
 from tsindicators.operators.indicators import INDICATORS, SPECS_BY_TABLE, table_of
 from tsindicators.operators.stored import high_water_mark
 from tsindicators.plans import ingest as ingest_sql
+from tsindicators.plans.ingest import latest_request_run
 from tsindicators.plans.sqlparts import CLEAN, DOWNLOAD, utc_day
 from tsindicators.plans.transforms import curated_rows_sql
 from tsindicators.plans.views import curated
@@ -202,12 +203,6 @@ def refresh_report(answers: DataFrame, stored: dict[str, DataFrame], as_of: Colu
     )
 
 
-def latest_request_run(spark: SparkSession, base_dir: str) -> Column:
-    """Run id of the newest request, as a scalar subquery: the default run of a refresh."""
-    newest = F.max(F.struct("requested_at", "run_id"))["run_id"]
-    return read_table(spark, base_dir, "fetch_requests").agg(newest).scalar()
-
-
 def refresh_run(spark: SparkSession, base_dir: str, run_id: int | Column | None = None) -> DataFrame:
     """Report of a whole refresh of one run (default: the newest), without writing."""
     if run_id is None:
