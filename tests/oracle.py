@@ -59,3 +59,20 @@ def assert_same_rows(spark_df, base_dir: str, sql: str) -> int:
     mismatches = [(x, y) for x, y in zip(a, b) if x != y]
     assert not mismatches, (len(mismatches), mismatches[:5])
     return len(a)
+
+
+def assert_close_rows(spark_df, base_dir: str, sql: str, keys: int) -> int:
+    """Like ``assert_same_rows``, but doubles may differ in their last digits.
+
+    The first ``keys`` columns name a row.
+    """
+    columns, want_raw = duckdb_rows(base_dir, sql)
+    assert columns == spark_df.columns
+    found = {r[:keys]: r[keys:] for r in spark_rows(spark_df)}
+    want = {r[:keys]: r[keys:] for r in (tuple(norm(x) for x in r) for r in want_raw)}
+    assert found.keys() == want.keys() and len(want) == len(want_raw)
+    for key, row in want.items():
+        for a, b in zip(found[key], row):
+            close = isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+            assert a == b or close, (key, found[key], row)
+    return len(want)

@@ -23,6 +23,7 @@ MODULES = (
     "ingest",
     "load",
     "reports",
+    "analysis",
     "sketches",
     "streams",
 )

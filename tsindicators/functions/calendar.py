@@ -40,6 +40,17 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(_col(d), "MM")
 
 
+def month_number(d: str | Column) -> Column:
+    """Months since year 0, so that consecutive months have consecutive numbers."""
+    return F.year(_col(d)) * 12 + F.month(_col(d)) - 1
+
+
+def month_date(number: str | Column) -> Column:
+    """First day of the month with this number."""
+    n = _col(number)
+    return F.make_date(F.floor(n / 12).cast("int"), (n % 12 + 1).cast("int"), F.lit(1))
+
+
 def month_name(d: str | Column) -> Column:
     """Full English month name of a date, e.g. 'September'."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import utc_date
@@ -195,3 +195,41 @@ def series_freshness(
             (F.col("last_fecha").isNull() | (days > grace)).alias("stale"),
         )
     )
+
+
+# A stray value stands this many typical steps away from both of its neighbours.
+STRAY_STEPS = 20
+
+
+def implausible_values(obs: DataFrame, steps: float = STRAY_STEPS) -> DataFrame:
+    """Single values that stand far away from both neighbours in their download.
+
+    ``salto`` is the smaller distance to the values before and after (at an end of the
+    download, to the next two inwards), ``salto_tipico`` the median distance between
+    consecutive values. A lasting change of level therefore stays, as do the good values
+    beside a stray one. Repeated rows count once; downloads of fewer than three values have none.
+    """
+    values = clean_observations(obs).select(*DOWNLOAD_KEYS, "fecha", "valor").distinct()
+    download = Window.partitionBy(*DOWNLOAD_KEYS)
+    order = download.orderBy("fecha", "valor")
+
+    def distance(rows: int) -> Column:
+        return F.abs(F.col("valor") - F.lag("valor", rows).over(order))
+
+    near = values.select("*", *(distance(n).alias(name) for name, n in (("b1", 1), ("b2", 2), ("a1", -1), ("a2", -2))))
+    inner, last, first = (
+        F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.least(x, y))
+        for x, y in (("b1", "a1"), ("b1", "b2"), ("a1", "a2"))
+    )
+    return (
+        near.withColumn("salto", F.coalesce(inner, F.when(F.col("a1").isNull(), last).otherwise(first)))
+        .withColumn("salto_tipico", F.median("b1").over(download))
+        .where(F.col("salto") > F.col("salto_tipico") * steps)
+        .select(*DOWNLOAD_KEYS, "fecha", "valor", "salto", "salto_tipico")
+    )
+
+
+def without_values(obs: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Observations without the quarantined values; all other rows of their downloads stay."""
+    keys = [*DOWNLOAD_KEYS, "fecha", "valor"]
+    return obs.join(quarantine.select(*keys), keys, "left_anti").select(*obs.columns)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tsindicators.functions.calendar import utc_date
 from tsindicators.operators import quality
 from tsindicators.plans.sqlparts import CLEAN, DOWNLOAD, utc_day
+from tsindicators.session import scratch_path
 from tsindicators.sources import sinks
-from tsindicators.sources.tables import read_table
+from tsindicators.sources.tables import read_table, table_folders
 
 
 def series_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,6 +38,32 @@ def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def implausible_values(
+    spark: SparkSession, base_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Write single stray values of the downloads to the ``implausible_values`` table and return it.
+
+    The table goes to ``target_dir``, or to a folder of its own under the shared
+    checkpoint folder. ``plausible_observations`` reads the downloads without it.
+    """
+    found = quality.implausible_values(read_table(spark, base_dir, "observations"))
+    target = target_dir or scratch_path(spark, "quarantine")
+    sinks.ensure_namespace(spark, target)
+    sinks.replace_table(found, target, "implausible_values", found.schema)
+    return quarantined_values(spark, target)
+
+
+def quarantined_values(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The stray values that the latest complete quarantine run wrote."""
+    return spark.read.parquet(*table_folders(spark, quarantine_dir, "implausible_values"))
+
+
+def plausible_observations(spark: SparkSession, base_dir: str, quarantine_dir: str) -> DataFrame:
+    """The observations without the values in the quarantine table of ``quarantine_dir``."""
+    obs = read_table(spark, base_dir, "observations")
+    return quality.without_values(obs, quarantined_values(spark, quarantine_dir))
+
+
 def future_dated_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Downloads holding dates after their own download day."""
     return quality.future_dated_downloads(read_table(spark, base_dir, "observations"))
@@ -147,3 +174,17 @@ SELECT c.serie_id, c.indicador, c.territorio, c.frecuencia, s.last_download, s.l
 FROM series_catalog c LEFT JOIN s USING (serie_id) CROSS JOIN a
 WHERE c.activa
 """
+
+IMPLAUSIBLE_VALUES_SQL = f"""
+WITH v AS (SELECT DISTINCT {DOWNLOAD}, fecha, valor FROM observations WHERE {CLEAN}),
+n AS (
+  SELECT *, row_number() OVER w AS i, count(*) OVER (PARTITION BY {DOWNLOAD}) AS n,
+    abs(valor - lag(valor) OVER w) AS b1, abs(valor - lag(valor, 2) OVER w) AS b2,
+    abs(valor - lead(valor) OVER w) AS a1, abs(valor - lead(valor, 2) OVER w) AS a2
+  FROM v WINDOW w AS (PARTITION BY {DOWNLOAD} ORDER BY fecha, valor)),
+t AS (SELECT {DOWNLOAD}, median(b1) AS salto_tipico FROM n GROUP BY ALL)
+SELECT {DOWNLOAD}, fecha, valor,
+  CASE i WHEN 1 THEN least(a1, a2) WHEN n THEN least(b1, b2) ELSE least(b1, a1) END AS salto, salto_tipico
+FROM n JOIN t USING ({DOWNLOAD})
+WHERE n >= 3 AND salto > 20 * salto_tipico
+"""

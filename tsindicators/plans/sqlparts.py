@@ -49,3 +49,11 @@ def month_name(d: str) -> str:
 def utc_day(ts: str) -> str:
     """UTC calendar date of a timestamp."""
     return f"CAST(timezone('UTC', {ts}) AS DATE)"
+
+
+def month_values(table: str, value: str, where: str = "true", keys: str = "territorio") -> str:
+    """Value ``v`` on the greatest date of each month ``k`` (months since year 0), without NaN."""
+    return (
+        f"SELECT {keys}, year(fecha) * 12 + month(fecha) - 1 AS k, arg_max({value}, (fecha, {value})) AS v "
+        f"FROM {table} WHERE {value} IS NOT NULL AND NOT isnan({value}) AND {where} GROUP BY ALL"
+    )
