@@ -116,13 +116,15 @@ def measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def thresholds(measured: DataFrame, min_docs: int = 200, reach: float = 3.0) -> DataFrame:
+def thresholds(measured: DataFrame, lang_weight: int = 200, reach: float = 3.0) -> DataFrame:
     """Upper fence of every ratio per language and source.
 
     A fence lies ``reach`` interquartile ranges above the upper quartile, and
-    at least the ratio's own tolerance above it. Sources with fewer than
-    ``min_docs`` documents take the fence of their language, whose sketch is
-    merged from those of its sources.
+    at least the ratio's own tolerance above it. Each source's own fence is
+    averaged with that of its language, whose sketch is merged from those of its
+    sources. The source's fence weighs as much as the source has documents, the
+    language's as much as ``lang_weight`` documents, so small sources lean on
+    their language and large ones on themselves.
     """
     sketch = {r: F.kll_sketch_agg_double(r).alias(r) for r in RATIOS}
     by_source = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch.values())
@@ -131,11 +133,14 @@ def thresholds(measured: DataFrame, min_docs: int = 200, reach: float = 3.0) ->
     )
     both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
 
+    def above(sketched: str, tolerance: float) -> Column:
+        low = F.kll_sketch_get_quantile_double(sketched, F.lit(0.25))
+        high = F.kll_sketch_get_quantile_double(sketched, F.lit(0.75))
+        return high + F.greatest(reach * (high - low), F.lit(tolerance))
+
     def fence(ratio: str) -> Column:
-        used = F.when(F.col("n") >= min_docs, F.col(ratio)).otherwise(F.col(f"lang_{ratio}"))
-        low = F.kll_sketch_get_quantile_double(used, F.lit(0.25))
-        high = F.kll_sketch_get_quantile_double(used, F.lit(0.75))
-        return (high + F.greatest(reach * (high - low), F.lit(RATIOS[ratio]))).alias(f"max_{ratio}")
+        own, shared = above(ratio, RATIOS[ratio]), above(f"lang_{ratio}", RATIOS[ratio])
+        return ((F.col("n") * own + lang_weight * shared) / (F.col("n") + lang_weight)).alias(f"max_{ratio}")
 
     return both.select(F.col("lang").alias("t_lang"), F.col("source").alias("t_source"), *map(fence, RATIOS))
 
