@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import utc_date
 from tsindicators.functions.numeric import is_clean_value
+from tsindicators.operators.dealing import deal
 from tsindicators.operators.windows import clean_observations
 from tsindicators.schemas import DOWNLOAD_KEYS
 
@@ -97,12 +98,11 @@ def future_dated_downloads(obs: DataFrame, keys: Sequence[str] = DOWNLOAD_KEYS)
 def duplicate_dates(obs: DataFrame, keys: Sequence[str] = DOWNLOAD_KEYS) -> DataFrame:
     """Dates held more than once inside one download, with their distinct values.
 
-    Two aggregation levels instead of a distinct aggregate: copies collapse
-    map-side in the first, so a date repeated many times never piles up in
-    one task.
+    Two aggregation levels instead of a distinct aggregate, both in the tasks
+    that the download's dates are dealt to.
     """
     per_value = (
-        clean_observations(obs)
+        deal(clean_observations(obs), *keys, "fecha")
         .groupBy(*keys, "fecha", "valor")
         .agg(F.count(F.lit(1)).alias("n"))
     )
