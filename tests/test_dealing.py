@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tsindicators.operators import quality
+from tsindicators.operators import quality, vintage
 from tsindicators.operators.dealing import TASKS_PER_READ
 from tsindicators.schemas import OBSERVATIONS
 
@@ -18,5 +18,9 @@ def obs(spark):
     return spark.createDataFrame(rows * 2, OBSERVATIONS).coalesce(1)
 
 
+def test_value_history(obs):
+    assert vintage.value_history(obs).rdd.getNumPartitions() == TASKS_PER_READ
+
+
 def test_duplicate_dates(obs):
     assert quality.duplicate_dates(obs).rdd.getNumPartitions() == TASKS_PER_READ
