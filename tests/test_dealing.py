@@ -4,9 +4,9 @@ import datetime as dt
 
 import pytest
 
-from tsindicators.operators import quality, vintage
+from tsindicators.operators import quality, stored, vintage
 from tsindicators.operators.dealing import TASKS_PER_READ
-from tsindicators.schemas import OBSERVATIONS
+from tsindicators.schemas import OBSERVATIONS, UF_DIARIO
 
 DAYS = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(40)]
 
@@ -24,3 +24,8 @@ def test_value_history(obs):
 
 def test_duplicate_dates(obs):
     assert quality.duplicate_dates(obs).rdd.getNumPartitions() == TASKS_PER_READ
+
+
+def test_duplicate_stored_rows(spark):
+    uf = spark.createDataFrame([("A", d, 2024, 1, 1.0, None, True) for d in DAYS] * 2, UF_DIARIO).coalesce(1)
+    assert stored.duplicate_stored_rows({"uf_diario": uf}).rdd.getNumPartitions() == TASKS_PER_READ

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import year_month_columns
 from tsindicators.functions.numeric import round_half_even
+from tsindicators.operators.dealing import deal
 from tsindicators.operators.indicators import SPECS_BY_TABLE, IndicatorSpec, table_of
 from tsindicators.operators.quality import quality_gate
 from tsindicators.operators.views import TABLE_VALUES
@@ -55,11 +56,11 @@ def duplicate_stored_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Dates stored more than once per territory, with the number of distinct versions.
 
     Rows are first grouped by all their columns (nulls equal), which collapses
-    exact copies map-side; the second level counts versions per date.
+    exact copies; the second level counts versions per date in the same tasks.
     """
     parts = []
     for name, df in tables.items():
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        versions = deal(df, "territorio", "fecha").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
             versions.groupBy("territorio", "fecha")
             .agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
