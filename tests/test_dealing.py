@@ -7,6 +7,7 @@ import pytest
 from tsindicators.operators import quality, stored, vintage
 from tsindicators.operators.dealing import TASKS_PER_READ
 from tsindicators.schemas import OBSERVATIONS, UF_DIARIO
+from tsindicators.streaming import jobs
 
 DAYS = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(40)]
 
@@ -29,3 +30,11 @@ def test_duplicate_dates(obs):
 def test_duplicate_stored_rows(spark):
     uf = spark.createDataFrame([("A", d, 2024, 1, 1.0, None, True) for d in DAYS] * 2, UF_DIARIO).coalesce(1)
     assert stored.duplicate_stored_rows({"uf_diario": uf}).rdd.getNumPartitions() == TASKS_PER_READ
+
+
+def test_streamed_current_values(spark, obs, workdir):
+    rows = vintage.download_date_values(obs).select(*jobs.DOWNLOAD_DATE_SCHEMA.names).coalesce(1)
+    jobs.write_batch(rows, workdir, "download_dates", 0)
+    current = jobs.read_current_values(spark, workdir)
+    assert current.rdd.getNumPartitions() == TASKS_PER_READ
+    assert current.where("valor = 2 and n_downloads = 2").count() == 2 * len(DAYS)

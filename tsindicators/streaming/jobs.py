@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tsindicators.functions.calendar import utc_date
 from tsindicators.functions.numeric import is_clean_value
 from tsindicators.operators import vintage
+from tsindicators.operators.dealing import deal
 from tsindicators.operators.indicators import SPECS_BY_TABLE, table_of
 from tsindicators.operators.load import after_mark
 from tsindicators.operators.stored import high_water_mark
@@ -183,7 +184,7 @@ def _download_date_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _merge_download_dates(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("serie_id", "fecha", "run_id", "descargado_en").agg(
+    return deal(rows, *vintage.SERIES_DATE).groupBy(*vintage.SERIES_DATE, "run_id", "descargado_en").agg(
         F.max("valor").alias("valor"), F.max("indicador").alias("indicador")
     )
 
