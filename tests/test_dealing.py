@@ -32,6 +32,15 @@ def test_duplicate_stored_rows(spark):
     assert stored.duplicate_stored_rows({"uf_diario": uf}).rdd.getNumPartitions() == TASKS_PER_READ
 
 
+def test_rebuilt_values(spark, obs):
+    catalog = spark.createDataFrame([("A", "T", "uf_diario")], "serie_id string, territorio string, indicador string")
+    uf = spark.createDataFrame([("T", d, 2024, 1, 9.0, None, True) for d in DAYS], UF_DIARIO)
+    downloads = obs.select("serie_id", "run_id", "descargado_en", "fecha", "valor")
+    values = stored.rebuilt_values(downloads, catalog, {"uf_diario": uf}, 8)
+    assert values.rdd.getNumPartitions() == 8
+    assert sorted(r.fecha for r in values.where("valor = 2").collect()) == DAYS
+
+
 def test_streamed_current_values(spark, obs, workdir):
     rows = vintage.download_date_values(obs).select(*jobs.DOWNLOAD_DATE_SCHEMA.names).coalesce(1)
     jobs.write_batch(rows, workdir, "download_dates", 0)

@@ -234,12 +234,14 @@ def summary_from_current(current: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def rebuilt_values(downloads: DataFrame, catalog: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def rebuilt_values(
+    downloads: DataFrame, catalog: DataFrame, tables: dict[str, DataFrame], tasks: int
+) -> DataFrame:
     """One value for each date of every curated table, from everything downloaded and stored.
 
     The newest download that passes the gate and holds the date decides; dates that no
     download holds keep their greatest stored value. NaN is no value. One
-    aggregation, combined on each executor before rows are exchanged.
+    aggregation in ``tasks`` tasks.
     """
     found = routed_current(quality_gate(downloads), catalog).select(
         "tabla", "territorio", "fecha", F.struct(F.lit(1).alias("source"), "descargado_en", "run_id", "valor").alias("v")
@@ -253,7 +255,8 @@ def rebuilt_values(downloads: DataFrame, catalog: DataFrame, tables: dict[str, D
             F.lit(0).alias("source"), never.cast("timestamp").alias("descargado_en"), never.cast("long").alias("run_id"), "valor"
         ).alias("v"),
     )
-    newest = found.unionByName(kept).groupBy("tabla", "territorio", "fecha").agg(F.max("v").alias("v"))
+    keys = ("tabla", "territorio", "fecha")
+    newest = deal(found.unionByName(kept), *keys, tasks=tasks).groupBy(*keys).agg(F.max("v").alias("v"))
     return newest.select("tabla", "territorio", "fecha", "v.valor")
 
 

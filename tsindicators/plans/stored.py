@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tsindicators.functions.calendar import utc_date
 from tsindicators.operators import stored, vintage
+from tsindicators.operators.dealing import grouping_tasks
 from tsindicators.operators.indicators import SPECS_BY_TABLE
 from tsindicators.plans.ingest import PARSE_OBSERVATIONS_SQL
 from tsindicators.plans.sqlparts import CLEAN, pct, round_even, utc_day
@@ -85,11 +86,12 @@ def replace_uf_from_vintage(
 def _everything_landed(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
     """Newest value of each date in all downloads, landed answers and stored tables."""
     columns = ("serie_id", "run_id", "descargado_en", "fecha", "valor")
-    answers = parse_observations(
-        read_table(spark, base_dir, "fetch_requests"), read_table(spark, base_dir, "responses")
-    )
-    downloads = read_table(spark, base_dir, "observations").select(*columns).unionByName(answers.select(*columns))
-    return stored.rebuilt_values(downloads, _catalog(spark, base_dir), curated(spark, target_dir))
+    obs, responses = read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "responses")
+    answers = parse_observations(read_table(spark, base_dir, "fetch_requests"), responses)
+    downloads = obs.select(*columns).unionByName(answers.select(*columns))
+    tables = curated(spark, target_dir)
+    tasks = grouping_tasks(obs, responses)
+    return stored.rebuilt_values(downloads, _catalog(spark, base_dir), tables, tasks)
 
 
 def rebuild_stored_tables(spark: SparkSession, base_dir: str) -> DataFrame:
