@@ -27,6 +27,10 @@ def test_duplicate_dates(obs):
     assert quality.duplicate_dates(obs).rdd.getNumPartitions() == TASKS_PER_READ
 
 
+def test_implausible_values(obs):
+    assert quality.implausible_values(obs).rdd.getNumPartitions() == TASKS_PER_READ
+
+
 def test_duplicate_stored_rows(spark):
     uf = spark.createDataFrame([("A", d, 2024, 1, 1.0, None, True) for d in DAYS] * 2, UF_DIARIO).coalesce(1)
     assert stored.duplicate_stored_rows({"uf_diario": uf}).rdd.getNumPartitions() == TASKS_PER_READ

@@ -209,7 +209,7 @@ def implausible_values(obs: DataFrame, steps: float = STRAY_STEPS) -> DataFrame:
     consecutive values. A lasting change of level therefore stays, as do the good values
     beside a stray one. Repeated rows count once; downloads of fewer than three values have none.
     """
-    values = clean_observations(obs).select(*DOWNLOAD_KEYS, "fecha", "valor").distinct()
+    values = deal(clean_observations(obs).select(*DOWNLOAD_KEYS, "fecha", "valor"), *DOWNLOAD_KEYS).distinct()
     download = Window.partitionBy(*DOWNLOAD_KEYS)
     order = download.orderBy("fecha", "valor")
 
