@@ -23,6 +23,10 @@ def test_value_history(obs):
     assert vintage.value_history(obs).rdd.getNumPartitions() == TASKS_PER_READ
 
 
+def test_values_of_downloads(obs):
+    assert vintage.download_date_values(obs).rdd.getNumPartitions() == TASKS_PER_READ
+
+
 def test_duplicate_dates(obs):
     assert quality.duplicate_dates(obs).rdd.getNumPartitions() == TASKS_PER_READ
 
