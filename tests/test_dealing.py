@@ -24,7 +24,7 @@ def test_value_history(obs):
 
 
 def test_values_of_downloads(obs):
-    assert vintage.download_date_values(obs).rdd.getNumPartitions() == TASKS_PER_READ
+    assert vintage.dealt_download_values(obs).rdd.getNumPartitions() == TASKS_PER_READ
 
 
 def test_duplicate_dates(obs):

@@ -167,7 +167,7 @@ def current_values_stream(
     stream = _source(spark, landing, OBSERVATIONS, max_files)
 
     def writer(batch: DataFrame, batch_id: int) -> None:
-        reduced = vintage.download_date_values(batch).select(*DOWNLOAD_DATE_SCHEMA.fieldNames())
+        reduced = vintage.dealt_download_values(batch).select(*DOWNLOAD_DATE_SCHEMA.fieldNames())
         write_batch(reduced, out_dir, "download_dates", batch_id)
 
     run_until_caught_up(stream, writer, checkpoint)
