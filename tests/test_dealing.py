@@ -19,6 +19,13 @@ def obs(spark):
     return spark.createDataFrame(rows * 2, OBSERVATIONS).coalesce(1)
 
 
+def test_reading_tasks_need_not_hold_their_rows(obs):
+    def tasks(reads):
+        return vintage.dealt_download_values(obs.repartition(reads)).rdd.getNumPartitions()
+
+    assert [tasks(reads) for reads in (12, 13, 49, 50)] == [192, 200, 200, 800]
+
+
 def test_value_history(obs):
     assert vintage.value_history(obs).rdd.getNumPartitions() == TASKS_PER_READ
 

@@ -9,8 +9,15 @@ TASKS_PER_READ = 16
 
 
 def grouping_tasks(*tables: DataFrame) -> int:
-    """In how many tasks the rows of stored tables are grouped; it grows with their files."""
-    return TASKS_PER_READ * max(1, sum(t.rdd.getNumPartitions() for t in tables))
+    """In how many tasks the rows of stored tables are grouped; it grows with their files.
+
+    Rows for up to ``spark.shuffle.sort.bypassMergeThreshold`` tasks go straight to disk. For more,
+    each reading task first holds all its rows in memory, so the number stays there until
+    four times as many tasks are due.
+    """
+    due = TASKS_PER_READ * max(1, sum(t.rdd.getNumPartitions() for t in tables))
+    direct = int(tables[0].sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return direct if direct < due < 4 * direct else due
 
 
 def deal(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
